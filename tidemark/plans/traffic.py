@@ -207,3 +207,40 @@ def sample_behavior_bernoulli_job(spark, tables_dir):
 
 def sample_behavior_poisson_job(spark, tables_dir):
     return sample_poisson(_behavior(spark, tables_dir))
+
+
+# --- DuckDB statements of the same results, used by the tests ---------------
+
+HOURLY_PAGE_VIEWS_SQL = """
+SELECT make_timestamp(b) AS window_start, make_timestamp(b + 3600000000) AS window_end, count(*) AS pv
+FROM (SELECT epoch_us(ts) // 3600000000 * 3600000000 AS b FROM user_behavior WHERE behavior = 'pv') GROUP BY b
+"""
+
+HOURLY_UNIQUE_VISITORS_SQL = """
+SELECT make_timestamp(b) AS window_start, make_timestamp(b + 3600000000) AS window_end, count(DISTINCT user_id) AS uv
+FROM (SELECT user_id, epoch_us(ts) // 3600000000 * 3600000000 AS b FROM user_behavior WHERE behavior = 'pv') GROUP BY b
+"""
+
+HOURLY_VISITOR_SLOTS_SQL = """
+SELECT make_timestamp(b) AS window_start, make_timestamp(b + 3600000000) AS window_end, count(DISTINCT h) AS slots
+FROM (SELECT epoch_us(ts) // 3600000000 * 3600000000 AS b,
+             list_reduce(list_transform(string_split(CAST(user_id AS VARCHAR), ''), lambda c: ascii(c)),
+                         lambda h, c: (h * 61 + c) % 1073741824, 0) AS h
+      FROM user_behavior WHERE behavior = 'pv') GROUP BY b
+"""
+
+EARLY_FIRING_VISITOR_COUNTS_SQL = """
+WITH v AS (SELECT user_id, ts, epoch_us(ts) // 3600000000 * 3600000000 AS b FROM user_behavior WHERE behavior = 'pv'),
+f AS (SELECT b, user_id, min(ts) AS ts FROM v GROUP BY b, user_id),
+t AS (SELECT DISTINCT b, ts FROM v)
+SELECT make_timestamp(t.b + 3600000000) AS window_end, t.ts,
+       (SELECT count(*) FROM f WHERE f.b = t.b AND f.ts <= t.ts) AS uv_so_far
+FROM t
+"""
+
+BEHAVIOR_TYPE_COUNTS_SQL = "SELECT behavior, count(*) AS count FROM user_behavior GROUP BY behavior"
+
+INGEST_USER_BEHAVIOR_SQL = """
+SELECT user_id, item_id, category_id, behavior, ts, CAST(ts AS DATE) AS day FROM user_behavior
+WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL AND behavior IN ('pv', 'cart', 'fav', 'buy')
+"""
