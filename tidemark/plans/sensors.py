@@ -562,6 +562,58 @@ def sensor_alarm_repeated_job(spark, tables_dir):
     return alarm_repeated(_readings(spark, tables_dir))
 
 
+def sensor_level_upsert_job(spark, tables_dir):
+    """Write the last level per (sensor, time) as the store snapshot; a rerun writes the same contents."""
+    store = os.path.join(new_work_dir(spark, "sensor_level_store"), "store")
+    latest_per_key(_readings(spark, tables_dir)).write.mode("overwrite").parquet(store)
+    return spark.read.parquet(store)
+
+
+def sensor_export_delimited_job(spark, tables_dir):
+    from tidemark.sinks.files import insert_delimited
+
+    location = os.path.join(new_work_dir(spark, "sensor_export"), "table")
+    return insert_delimited(spark, _readings(spark, tables_dir).select("sensor_id", "ts", "level"), location,
+                            "sensor_id string, ts timestamp, level int")
+
+
+def sensor_sequence_file_roundtrip_job(spark, tables_dir):
+    from tidemark.sinks.files import read_sequence_file, write_sequence_file
+
+    path = os.path.join(new_work_dir(spark, "sensor_sequence_files"), "pairs")
+    pairs = _readings(spark, tables_dir).select(
+        F.col("sensor_id").alias("key"), F.coalesce(F.col("level").cast("string"), F.lit("")).alias("value"))
+    write_sequence_file(pairs, path, "key", "value")
+    return read_sequence_file(spark, path)
+
+
+def window_levels(readings: DataFrame, size="5 seconds") -> DataFrame:
+    """Median and spread of levels per sensor and window, computed by a user function on each window's rows."""
+    from tidemark.operators.udf import window_apply
+
+    def summarize(pdf):
+        import pandas as pd
+
+        lv = pdf["level"].dropna()
+        return pd.DataFrame({
+            "sensor_id": [pdf["sensor_id"].iloc[0]],
+            "window_start": [pdf["window_start"].iloc[0]],
+            "window_end": [pdf["window_end"].iloc[0]],
+            "readings": [len(pdf)],
+            "median_level": [float(lv.median()) if len(lv) else None],
+            "level_range": [int(lv.max() - lv.min()) if len(lv) else None],
+        })
+
+    return window_apply(
+        readings.select("sensor_id", "ts", "level"), "sensor_id", "ts", size, summarize,
+        "sensor_id string, window_start timestamp, window_end timestamp, readings bigint, "
+        "median_level double, level_range int")
+
+
+def window_user_function_job(spark, tables_dir):
+    return window_levels(_readings(spark, tables_dir))
+
+
 def reading_global_totals_job(spark, tables_dir):
     return write_with_totals(spark, _readings(spark, tables_dir), new_work_dir(spark, "reading_totals"))
 
@@ -678,6 +730,14 @@ SELECT reading_id, sensor_id, ts, level FROM sensor_readings a WHERE feed = 'a'
   AND b.ts IS NOT DISTINCT FROM a.ts AND b.level IS NOT DISTINCT FROM a.level)
 """
 
+SENSOR_LEVEL_UPSERT_SQL = """
+SELECT sensor_id, ts, arg_max(level, reading_id) AS level FROM sensor_readings WHERE level IS NOT NULL GROUP BY sensor_id, ts
+"""
+
+SENSOR_EXPORT_DELIMITED_SQL = "SELECT sensor_id, ts, level FROM sensor_readings"
+
+SENSOR_SEQUENCE_FILE_ROUNDTRIP_SQL = "SELECT sensor_id AS key, coalesce(CAST(level AS VARCHAR), '') AS value FROM sensor_readings"
+
 SENSOR_LEVEL_STATS_SQL = """
 SELECT sensor_id, count(*) AS rows, count(level) AS readings, CAST(sum(level) AS BIGINT) AS level_sum,
        CAST(trunc(sum(level) / nullif(count(level), 0)) AS BIGINT) AS mean_level
