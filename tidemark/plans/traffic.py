@@ -244,3 +244,7 @@ INGEST_USER_BEHAVIOR_SQL = """
 SELECT user_id, item_id, category_id, behavior, ts, CAST(ts AS DATE) AS day FROM user_behavior
 WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL AND behavior IN ('pv', 'cart', 'fav', 'buy')
 """
+
+RUNNING_PAGE_VIEWS_SQL = "SELECT count(*) AS pv FROM user_behavior WHERE behavior = 'pv'"
+
+RUNNING_UNIQUE_VISITORS_SQL = "SELECT count(DISTINCT user_id) AS uv FROM user_behavior WHERE behavior = 'pv'"

@@ -44,3 +44,17 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job: ``<shared root>/<name>/<uuid>``."""
     return os.path.join(shared_root(spark), "tidemark", name, uuid.uuid4().hex)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers unpickle this package's classes without having it installed.
+
+    Stateful stream processors are classes of this package; pickling the
+    package by value sends their code with the query, so executors (and the
+    planning-time worker of stateful processors) need only PySpark itself.
+    """
+    from pyspark import cloudpickle
+
+    import tidemark
+
+    cloudpickle.register_pickle_by_value(tidemark)
