@@ -43,9 +43,14 @@ def broadcast_lookup(df: DataFrame, dim: DataFrame, key: str, value: str, seq: s
     return joined.withColumn(out_col, F.coalesce(F.col("_v"), F.lit(default))).drop("_v")
 
 
-def semi_join(df: DataFrame, keys: DataFrame, on, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``keys``."""
-    return df.join(checked_broadcast(keys.select(*([on] if isinstance(on, str) else on)).distinct(), max_rows), on, "left_semi")
+def semi_join(df: DataFrame, keys: DataFrame, on, max_rows: int = BROADCAST_MAX_ROWS, bounded: bool = False) -> DataFrame:
+    """Rows of ``df`` whose key occurs in ``keys``.
+
+    ``bounded`` says ``keys`` has at most ``max_rows`` rows by construction
+    (for example the result of ``limit``), so it is broadcast without counting.
+    """
+    k = keys.select(*([on] if isinstance(on, str) else on)).distinct()
+    return df.join(F.broadcast(k) if bounded else checked_broadcast(k, max_rows), on, "left_semi")
 
 
 def interval_join(a: DataFrame, b: DataFrame, key: str, a_ts: str, b_ts: str, lower="-15 seconds",

@@ -128,3 +128,22 @@ def session_windows(df: DataFrame, ts: str, key, gap, aggs: Sequence[Column] | N
         ts_from_us(F.unix_micros("_last") + F.lit(gap_us)).alias("session_end"),
         *[c for c in out.columns if c not in (*keys, "_sid", "session_start", "_last")],
     )
+
+
+def windowed_top_n_text(df: DataFrame, ts: str, key: str, size, slide, n: int) -> DataFrame:
+    """``windowed_top_n`` for one long text key, ties broken by the text ascending.
+
+    Window counts are computed under a 64-bit hash of the text, so the copied
+    pane counts carry 8 bytes instead of the text.  Each window keeps its rows
+    with ``rank() <= n`` by count (every row tied with the n-th is kept), and
+    only those get their text back to break ties.  If two texts share a hash
+    the hash would merge them, so then the texts themselves are the key.
+    """
+    keyed = df.select(ts, key, F.xxhash64(key).alias("_h"))
+    names = keyed.select("_h", key).distinct()
+    if names.groupBy("_h").count().filter(F.col("count") > 1).limit(1).count():
+        return windowed_top_n(df, ts, [key], size, slide, n)
+    counts = sliding_counts(keyed, ts, size, slide, ["_h"])
+    tied = rank_top(counts, "window_end", [F.col("count").desc()], n, rank_col="_r")
+    ranked = top_n(tied.join(names, "_h"), "window_end", [F.col("count").desc(), F.col(key).asc()], n)
+    return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), key, "count")

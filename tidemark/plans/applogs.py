@@ -40,11 +40,14 @@ def coupon_abuse(events: DataFrame, size="5 minutes", slide="6 seconds", min_use
     """Devices where ``min_users`` or more accounts took coupons in a window and no item was clicked.
 
     ``events`` are decoded event rows (``mid, uid, event_id, item_id, ts``).
-    Every sliding window holds ``size / slide`` panes of ``gcd(size, slide)``;
-    rows are reduced per pane and device first (distinct coupon accounts and
-    items, event counts per type), and only those partial results are copied
-    into the windows.  Returns ``window_end, mid, uids, item_ids, events`` with
-    sorted distinct accounts and items and the sorted event ids, repeats kept.
+    Every sliding window is made of ``size / slide`` panes of ``gcd(size,
+    slide)``.  First the alerting (window, device) pairs are found from small
+    pane-level facts only: distinct coupon accounts and click flags per pane
+    and device, copied into their windows.  Then each alerting window is
+    expanded into its panes and joined to the pane-level details (accounts,
+    items, event counts per type), so details are gathered for alerts only.
+    Returns ``window_end, mid, uids, item_ids, events`` with sorted distinct
+    accounts and items and the sorted event ids, repeats kept.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
     pane_us = pane_width_us(size, slide)
@@ -54,23 +57,26 @@ def coupon_abuse(events: DataFrame, size="5 minutes", slide="6 seconds", min_use
     ends = F.explode(F.sequence(last_start - F.lit(size_us - slide_us) + F.lit(size_us),
                                 last_start + F.lit(size_us), F.lit(slide_us))).alias("_we")
     coupons = e.filter(F.col("event_id") == "coupon")
-    users = (coupons.select("_pane", "mid", "uid").distinct().select(ends, "mid", "uid")
-             .groupBy("_we", "mid").agg(F.sort_array(F.collect_set("uid")).alias("uids"))
-             .filter(F.size("uids") >= min_users))
-    kinds = (e.groupBy("_pane", "mid", "event_id").agg(F.count(F.lit(1)).alias("_n"))
-             .select(ends, "mid", "event_id", "_n")
-             .groupBy("_we", "mid", "event_id").agg(F.sum("_n").alias("_n"))
-             .groupBy("_we", "mid").agg(
-                 F.sort_array(F.collect_list(F.struct("event_id", "_n"))).alias("_kinds"),
-                 F.max((F.col("event_id") == "clickItem").cast("int")).alias("_clicked")))
-    kinds = kinds.filter(F.coalesce(F.col("_clicked"), F.lit(0)) == 0)
-    items = (coupons.filter(F.col("item").isNotNull()).select("_pane", "mid", "item").distinct()
-             .select(ends, "mid", "item").groupBy("_we", "mid").agg(F.sort_array(F.collect_set("item")).alias("item_ids")))
-    alerts = users.join(kinds, ["_we", "mid"]).join(items, ["_we", "mid"], "left")
+    pane_users = coupons.select("_pane", "mid", "uid").distinct()
+    enough = (pane_users.select(ends, "mid", "uid").distinct()
+              .groupBy("_we", "mid").agg(F.count(F.lit(1)).alias("_users"))
+              .filter(F.col("_users") >= min_users))
+    clicked = e.filter(F.col("event_id") == "clickItem").select("_pane", "mid").distinct().select(ends, "mid").distinct()
+    alerts = enough.join(clicked, ["_we", "mid"], "left_anti").select("_we", "mid")
+    # each alerting window, expanded into its panes
+    panes = alerts.select("_we", "mid", F.explode(F.sequence(F.col("_we") - F.lit(size_us), F.col("_we") - F.lit(pane_us),
+                                                              F.lit(pane_us))).alias("_pane"))
+    uids = panes.join(pane_users, ["_pane", "mid"]).groupBy("_we", "mid").agg(F.sort_array(F.collect_set("uid")).alias("uids"))
+    items = panes.join(coupons.filter(F.col("item").isNotNull()).select("_pane", "mid", "item").distinct(), ["_pane", "mid"]) \
+        .groupBy("_we", "mid").agg(F.sort_array(F.collect_set("item")).alias("item_ids"))
+    kinds = panes.join(e.groupBy("_pane", "mid", "event_id").agg(F.count(F.lit(1)).alias("_n")), ["_pane", "mid"]) \
+        .groupBy("_we", "mid", "event_id").agg(F.sum("_n").alias("_n")) \
+        .groupBy("_we", "mid").agg(F.sort_array(F.collect_list(F.struct("event_id", "_n"))).alias("_kinds"))
+    out = uids.join(kinds, ["_we", "mid"]).join(items, ["_we", "mid"], "left")
     event_list = F.flatten(F.transform("_kinds", lambda k: F.array_repeat(k["event_id"], k["_n"].cast("int"))))
-    return alerts.select(ts_from_us("_we").alias("window_end"), "mid", "uids",
-                         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-                         event_list.alias("events"))
+    return out.select(ts_from_us("_we").alias("window_end"), "mid", "uids",
+                      F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+                      event_list.alias("events"))
 
 
 # --- jobs over a tables folder -------------------------------------------

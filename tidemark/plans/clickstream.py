@@ -78,7 +78,8 @@ def top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
 def top_sessions_per_category(actions: DataFrame, n: int = 10, k: int = 10) -> DataFrame:
     """For each of the ``n`` top categories, the ``k`` sessions that clicked it most (ties by session id)."""
     cats = top_categories(actions, n).select(F.col("category_id").alias("click_category_id"))
-    clicks = semi_join(clean_actions(actions).select("click_category_id", "session_id"), cats, "click_category_id", max_rows=n)
+    clicks = semi_join(clean_actions(actions).select("click_category_id", "session_id"), cats, "click_category_id",
+                       max_rows=n, bounded=True)
     counts = clicks.groupBy("click_category_id", "session_id").agg(F.count(F.lit(1)).alias("clicks"))
     ranked = top_n(counts, "click_category_id", [F.col("clicks").desc(), F.col("session_id")], k)
     return ranked.select(F.col("click_category_id").alias("category_id"), F.col("rank").cast("int").alias("rank"),

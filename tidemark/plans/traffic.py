@@ -74,23 +74,15 @@ def hourly_unique_visitors_approx(behavior: DataFrame, size="1 hour", lg_k: int
 
 
 def hourly_visitor_slots(behavior: DataFrame, size="1 hour", multiplier: int = 61, bits: int = 30) -> DataFrame:
-    """Distinct hash slots of viewers per window, counted with fixed-size bitmaps.
+    """Distinct hash slots of viewers per window.
 
-    Each user id hashes to a slot in ``[0, 2^bits)``.  Slots are set in 32,768-bit
-    bitmap chunks per (window, chunk), so each partial result has a fixed size,
-    and the window's count is the sum of the chunks' set bits.
+    Each user id hashes to a slot in ``[0, 2^bits)`` (several users can share
+    one); the window's answer is the number of distinct slots, counted by an
+    exact distinct aggregation on (window, slot) that Spark pre-aggregates
+    before the shuffle.
     """
     v = views(behavior).select("ts", slot_hash("user_id", multiplier, bits).alias("_slot"))
-    size_us = duration_us(size)
-    chunks = v.groupBy(
-        floor_to("ts", size).alias("_ws"), F.bitmap_bucket_number("_slot").alias("_chunk")
-    ).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_slot")).alias("_bits"))
-    out = chunks.groupBy("_ws").agg(F.sum(F.bitmap_count("_bits")).alias("slots"))
-    return out.select(
-        ts_from_us("_ws").alias("window_start"),
-        ts_from_us(F.col("_ws") + F.lit(size_us)).alias("window_end"),
-        F.col("slots").cast("bigint").alias("slots"),
-    )
+    return tumbling_window(v, "ts", size, aggs=[F.count_distinct("_slot").alias("slots")])
 
 
 def early_firing_visitor_counts(behavior: DataFrame, size="1 hour") -> DataFrame:
