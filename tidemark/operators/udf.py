@@ -57,7 +57,8 @@ def typed_aggregate(df: DataFrame, key: str, value: str, zero, add: Callable, me
         for b in batches:
             for k, g in b.groupby(key, dropna=False, sort=False):
                 accs[k] = add(accs.get(k, zero), g[value])
-        yield pd.DataFrame({key: list(accs.keys()), "_acc": [pickle.dumps(a) for a in accs.values()]})
+        if accs:
+            yield pd.DataFrame({key: list(accs.keys()), "_acc": [pickle.dumps(a) for a in accs.values()]})
 
     key_type = df.schema[key].dataType.simpleString()
     part = df.select(key, value).mapInPandas(partials, f"{key} {key_type}, _acc binary")

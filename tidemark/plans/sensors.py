@@ -25,7 +25,8 @@ from tidemark.operators.sequences import (
     sequence_positions,
     with_previous,
 )
-from tidemark.operators.windows import session_windows, top_n, tumbling_window
+from tidemark.operators.patterns import match_followed_by, match_followed_by_any, match_next, match_repeated
+from tidemark.operators.windows import top_n, tumbling_window
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
@@ -301,55 +302,34 @@ def _alarms(readings: DataFrame) -> DataFrame:
     return distinct_readings(readings).filter(F.col("level") >= ALARM_LEVEL)
 
 
+def _alarm() -> Column:
+    return F.col("level") >= ALARM_LEVEL
+
+
 def alarm_next(readings: DataFrame, within="3 seconds") -> DataFrame:
     """Alarm readings immediately followed (no reading between) by another alarm, strictly within ``within``."""
-    r = with_previous(distinct_readings(readings), "sensor_id", "ts", _order(), ["level", "ts", "reading_id"])
-    hit = ((F.col("level") >= ALARM_LEVEL) & (F.col("prev_level") >= ALARM_LEVEL)
-           & (F.unix_micros("ts") - F.unix_micros("prev_ts") < F.lit(duration_us(within))))
-    return r.filter(hit).select("sensor_id", F.col("prev_reading_id").alias("first_reading_id"),
-                                F.col("reading_id").alias("second_reading_id"))
+    m = match_next(distinct_readings(readings), "sensor_id", "ts", _order(), _alarm(), _alarm(), ["reading_id"], within)
+    return m.select("sensor_id", "first_reading_id", "second_reading_id")
 
 
 def alarm_followed_by(readings: DataFrame, within="3 seconds") -> DataFrame:
     """Each alarm reading with the first later alarm reading of its sensor, strictly within ``within``."""
-    r = with_previous(_alarms(readings), "sensor_id", "ts", _order(), ["ts", "reading_id"])
-    hit = F.col("prev_ts").isNotNull() & (F.unix_micros("ts") - F.unix_micros("prev_ts") < F.lit(duration_us(within)))
-    return r.filter(hit).select("sensor_id", F.col("prev_reading_id").alias("first_reading_id"),
-                                F.col("reading_id").alias("second_reading_id"))
-
-
-def alarm_pairs_within(readings: DataFrame, within="3 seconds") -> DataFrame:
-    """Every pair (x, y) of alarm readings of a sensor, y after x and strictly within ``within``.
-
-    A band join: readings are bucketed by ``within``; x meets y in its own and
-    the next bucket only, so work grows with the pairs that can match, not with
-    the square of a sensor's readings.  Returns ``sensor_id, first_reading_id,
-    second_reading_id, first_ts, second_ts``.
-    """
-    w_us = duration_us(within)
-    a = _alarms(readings).select("sensor_id", "ts", "reading_id", F.floor(F.unix_micros("ts") / F.lit(w_us)).alias("_b"))
-    x = a.select("sensor_id", F.col("ts").alias("first_ts"), F.col("reading_id").alias("first_reading_id"),
-                 F.explode(F.array(F.col("_b"), F.col("_b") + 1)).alias("_b"))
-    y = a.select("sensor_id", F.col("ts").alias("second_ts"), F.col("reading_id").alias("second_reading_id"), "_b")
-    after = (F.col("second_ts") > F.col("first_ts")) | (
-        (F.col("second_ts") == F.col("first_ts")) & (F.col("second_reading_id") > F.col("first_reading_id")))
-    close = F.unix_micros("second_ts") - F.unix_micros("first_ts") < F.lit(w_us)
-    return x.join(y, ["sensor_id", "_b"]).filter(after & close).select(
-        "sensor_id", "first_reading_id", "second_reading_id", "first_ts", "second_ts")
+    m = match_followed_by(distinct_readings(readings), "sensor_id", "ts", _order(), _alarm(), _alarm(), ["reading_id"], within)
+    return m.select("sensor_id", "first_reading_id", "second_reading_id")
 
 
 def alarm_followed_by_any(readings: DataFrame, within="3 seconds") -> DataFrame:
-    return alarm_pairs_within(readings, within).select("sensor_id", "first_reading_id", "second_reading_id")
+    """Every pair of alarm readings of a sensor, the second after the first and strictly within ``within``."""
+    m = match_followed_by_any(distinct_readings(readings), "sensor_id", "ts", _order(), _alarm(), _alarm(),
+                              ["reading_id"], within)
+    return m.select("sensor_id", "first_reading_id", "second_reading_id")
 
 
 def alarm_repeated(readings: DataFrame, times=(1, 3), within="3 seconds") -> DataFrame:
     """For each alarm reading, one match per repeat count k in ``times``: the k-th later alarm within ``within``."""
-    lo, hi = times
-    pairs = alarm_pairs_within(readings, within)
-    ranked = top_n(pairs, "first_reading_id", [F.col("second_ts"), F.col("second_reading_id")], hi, rank_col="repeats")
-    return ranked.filter(F.col("repeats") >= lo).select(
-        "sensor_id", "first_reading_id", F.col("repeats").cast("int").alias("repeats"),
-        F.col("second_reading_id").alias("last_reading_id"))
+    m = match_repeated(distinct_readings(readings), "sensor_id", "ts", _order(), _alarm(), _alarm(), ["reading_id"],
+                       times, within)
+    return m.select("sensor_id", "first_reading_id", "repeats", "last_reading_id")
 
 
 # --- statistics -----------------------------------------------------------
