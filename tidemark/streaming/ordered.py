@@ -4,7 +4,8 @@ A stateful processor sees each micro-batch's rows unsorted, and rows can
 arrive out of order within the watermark delay.  ``OrderedProcessor`` keeps a
 key's rows in list state until the watermark passes them; then no earlier row
 can still arrive (Spark drops rows behind the watermark), so it hands them to
-``process`` sorted, together with the watermark.  Subclasses keep their own
+``process`` sorted, together with the watermark.  Rows that arrive already
+behind the watermark are dropped as late.  Subclasses keep their own
 state and say through ``due_us`` when they next need a timer (a deadline, a
 day end, an expiry) even without buffered rows.  One event-time timer per key
 is kept at the earliest moment anything is due.
@@ -82,6 +83,10 @@ class OrderedProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         frames = [f[self.columns] for f in rows]
         new = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=self.columns)
+        # Rows behind the watermark are late: rows after them in time may already have been replayed.
+        wm_ms = timerValues.getCurrentWatermarkInMs()
+        if wm_ms is not None and wm_ms > 0:
+            new = new[new["t_us"] >= wm_ms * 1000]
         if len(new):
             self.buffer.appendList(self._tuples(new))
             first = int(new["t_us"].min())
