@@ -41,42 +41,42 @@ def coupon_abuse(events: DataFrame, size="5 minutes", slide="6 seconds", min_use
 
     ``events`` are decoded event rows (``mid, uid, event_id, item_id, ts``).
     Every sliding window is made of ``size / slide`` panes of ``gcd(size,
-    slide)``.  First the alerting (window, device) pairs are found from small
-    pane-level facts only: distinct coupon accounts and click flags per pane
-    and device, copied into their windows.  Then each alerting window is
-    expanded into its panes and joined to the pane-level details (accounts,
-    items, event counts per type), so details are gathered for alerts only.
+    slide)``.  The events are reduced once, per pane and device (coupon
+    accounts and items, click count, event ids).  The alerting (window,
+    device) pairs are found from that pane table: distinct accounts and click
+    flags copied into their windows.  Then each alerting window is expanded
+    into its panes and joined back to the pane table for its details, so the
+    lists are built for alerts only.
     Returns ``window_end, mid, uids, item_ids, events`` with sorted distinct
     accounts and items and the sorted event ids, repeats kept.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
     pane_us = pane_width_us(size, slide)
-    e = events.select("mid", "uid", "event_id", F.col("item_id").cast("string").alias("item"),
-                      floor_to("ts", pane_us / 1e6).alias("_pane"))
+    is_coupon = F.col("event_id") == "coupon"
+    # One pass over the events: everything later steps need, per pane and device.
+    panes = events.groupBy(floor_to("ts", pane_us / 1e6).alias("_pane"), "mid").agg(
+        F.collect_set(F.when(is_coupon, F.col("uid"))).alias("_uids"),
+        F.collect_set(F.when(is_coupon, F.col("item_id").cast("string"))).alias("_items"),
+        F.count_if(F.col("event_id") == "clickItem").alias("_clicks"),
+        F.collect_list("event_id").alias("_events"),
+    )
     last_start = F.col("_pane") - F.pmod(F.col("_pane"), F.lit(slide_us))
     ends = F.explode(F.sequence(last_start - F.lit(size_us - slide_us) + F.lit(size_us),
                                 last_start + F.lit(size_us), F.lit(slide_us))).alias("_we")
-    coupons = e.filter(F.col("event_id") == "coupon")
-    pane_users = coupons.select("_pane", "mid", "uid").distinct()
-    enough = (pane_users.select(ends, "mid", "uid").distinct()
+    enough = (panes.select("_pane", "mid", F.explode("_uids").alias("uid")).select(ends, "mid", "uid").distinct()
               .groupBy("_we", "mid").agg(F.count(F.lit(1)).alias("_users"))
               .filter(F.col("_users") >= min_users))
-    clicked = e.filter(F.col("event_id") == "clickItem").select("_pane", "mid").distinct().select(ends, "mid").distinct()
+    clicked = panes.filter(F.col("_clicks") > 0).select(ends, "mid").distinct()
     alerts = enough.join(clicked, ["_we", "mid"], "left_anti").select("_we", "mid")
-    # each alerting window, expanded into its panes
-    panes = alerts.select("_we", "mid", F.explode(F.sequence(F.col("_we") - F.lit(size_us), F.col("_we") - F.lit(pane_us),
-                                                              F.lit(pane_us))).alias("_pane"))
-    uids = panes.join(pane_users, ["_pane", "mid"]).groupBy("_we", "mid").agg(F.sort_array(F.collect_set("uid")).alias("uids"))
-    items = panes.join(coupons.filter(F.col("item").isNotNull()).select("_pane", "mid", "item").distinct(), ["_pane", "mid"]) \
-        .groupBy("_we", "mid").agg(F.sort_array(F.collect_set("item")).alias("item_ids"))
-    kinds = panes.join(e.groupBy("_pane", "mid", "event_id").agg(F.count(F.lit(1)).alias("_n")), ["_pane", "mid"]) \
-        .groupBy("_we", "mid", "event_id").agg(F.sum("_n").alias("_n")) \
-        .groupBy("_we", "mid").agg(F.sort_array(F.collect_list(F.struct("event_id", "_n"))).alias("_kinds"))
-    out = uids.join(kinds, ["_we", "mid"]).join(items, ["_we", "mid"], "left")
-    event_list = F.flatten(F.transform("_kinds", lambda k: F.array_repeat(k["event_id"], k["_n"].cast("int"))))
-    return out.select(ts_from_us("_we").alias("window_end"), "mid", "uids",
-                      F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-                      event_list.alias("events"))
+    # each alerting window, expanded into its panes and joined to their details
+    members = alerts.select("_we", "mid", F.explode(F.sequence(F.col("_we") - F.lit(size_us), F.col("_we") - F.lit(pane_us),
+                                                                F.lit(pane_us))).alias("_pane"))
+    out = members.join(panes, ["_pane", "mid"]).groupBy("_we", "mid").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_uids")))).alias("uids"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_items")))).alias("item_ids"),
+        F.array_sort(F.flatten(F.collect_list("_events"))).alias("events"),
+    )
+    return out.select(ts_from_us("_we").alias("window_end"), "mid", "uids", "item_ids", "events")
 
 
 # --- jobs over a tables folder -------------------------------------------
