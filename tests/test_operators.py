@@ -193,3 +193,18 @@ def test_search_index_and_key_value_clients(spark, scratch):
     store = os.path.join(scratch, "store.txt")
     upsert_key_value(kv, ["sensor_id", "t"], "level", "seq", functools.partial(_FakeStore, store))
     assert sorted(open(store, encoding="utf-8").read().splitlines()) == ["s|1|6", "s|2|7"]
+
+
+def test_pruned_window_counts_rank_like_plain_counts(spark, sf001):
+    from tidemark.operators.windows import windowed_top_n
+    from tidemark.plans.traffic import views
+    from tidemark.sources.tables import read_table
+
+    beh = views(read_table(spark, sf001, "user_behavior"))
+    plain = sorted(map(tuple, windowed_top_n(beh, "ts", ["item_id"], "1 hour", "5 minutes", 3).collect()))
+    pruned = sorted(map(tuple, windowed_top_n(beh, "ts", ["item_id"], "1 hour", "5 minutes", 3, prune=True).collect()))
+    assert plain == pruned and plain
+    clicks = read_table(spark, sf001, "ad_clicks")
+    plain = sorted(map(tuple, windowed_top_n(clicks, "ts", ["province", "ad_id"], "20 minutes", "30 seconds", 2).collect()))
+    pruned = sorted(map(tuple, windowed_top_n(clicks, "ts", ["province", "ad_id"], "20 minutes", "30 seconds", 2, prune=True).collect()))
+    assert plain == pruned and plain

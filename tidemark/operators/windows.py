@@ -92,18 +92,91 @@ def rank_top(df: DataFrame, group, order: Sequence[Column], n: int, rank_col: st
     return df.withColumn(rank_col, F.rank().over(w)).filter(F.col(rank_col) <= n)
 
 
-def windowed_top_n(df: DataFrame, ts: str, keys, size, slide, n: int, tie_order: Sequence[Column] | None = None) -> DataFrame:
+def windowed_top_n(df: DataFrame, ts: str, keys, size, slide, n: int, tie_order: Sequence[Column] | None = None,
+                   prune: bool = False) -> DataFrame:
     """Top ``n`` keys by row count per sliding window, ties broken by ``tie_order`` (default: keys ascending).
 
-    Returns ``window_end, rank, <keys>, count``.
+    Returns ``window_end, rank, <keys>, count``.  With ``prune`` (and
+    overlapping windows) only keys that can reach a window's top ``n`` are
+    counted per window; see ``pruned_window_counts``.  Pruning pays off when
+    a few heavy keys dominate every window; with a long tail of keys of equal
+    weight nothing can be pruned and the extra passes cost more, so it is off
+    by default.
     """
     keys = _keys(keys)
-    counts = sliding_counts(df, ts, size, slide, keys)
+    if prune and duration_us(size) != duration_us(slide):
+        counts = pruned_window_counts(df, ts, keys, size, slide, n)
+    else:
+        counts = sliding_counts(df, ts, size, slide, keys)
     order = [F.col("count").desc()] + (list(tie_order) if tie_order else [F.col(k).asc() for k in keys])
     ranked = top_n(counts, "window_end", order, n)
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), *keys, "count")
 
 
+def pruned_window_counts(df: DataFrame, ts: str, keys, size, slide, n: int) -> DataFrame:
+    """Exact window counts of every key that can be among the top ``n`` of a sliding window.
+
+    Copying every pane count into all ``size / slide`` windows is wasteful
+    when most keys are rare.  Time is cut into aligned *blocks* one window
+    long, so a window overlaps at most two blocks and a key's count in it is at
+    most the sum of its two block counts.
+
+    1. Seeds: the top ``n`` keys of each block.  Their exact counts in each
+       window give ``L``, the n-th largest seed count: a lower bound on the
+       count the window's n-th key has (1 when fewer than ``n`` seeds occur).
+    2. A key reaching ``L`` in a window has at least ``L / 2`` in one of its
+       two blocks, so only (block, key) pairs with ``2 * count >= min L`` over
+       the windows touching the block are candidates.
+    3. Exact counts are computed for the candidates only, from their pane
+       counts.
+
+    Every key tied with a window's n-th count is a candidate, so ranking the
+    candidates gives exactly the top ``n``.  Returns ``window_start,
+    window_end, <keys>, count`` for the candidate keys.
+    """
+    keys = _keys(keys)
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    if size_us % slide_us:
+        raise ValueError("window size must be a whole multiple of the slide")
+    pane_us = pane_width_us(size, slide)
+    panes = df.groupBy(floor_to(ts, pane_us / 1e6).alias("_p"), *keys).agg(F.count(F.lit(1)).alias("_n"))
+    block_of = lambda c: F.floor(c / F.lit(size_us))
+    blocks = panes.groupBy(block_of(F.col("_p")).alias("_b"), *keys).agg(F.sum("_n").alias("_bn"))
+
+    def windows_touching_block():
+        # window ends e with (e - size, e) overlapping [b * size, (b + 1) * size)
+        start = F.col("_b") * F.lit(size_us) + F.lit(slide_us)
+        return F.explode(F.sequence(start, start + F.lit(2 * size_us - 2 * slide_us), F.lit(slide_us))).alias("_e")
+
+    def blocks_of_window():
+        return F.explode(F.array_distinct(F.array(block_of(F.col("_e") - F.lit(size_us)),
+                                                  block_of(F.col("_e") - F.lit(1))))).alias("_b")
+
+    def exact(pairs: DataFrame) -> DataFrame:
+        """Exact counts for (window end, keys) pairs, from the pane counts of their blocks."""
+        needed = pairs.select(blocks_of_window(), *keys).distinct()
+        rows = panes.join(needed, [block_of(panes["_p"]) == needed["_b"], *[panes[k].eqNullSafe(needed[k]) for k in keys]],
+                          "left_semi")
+        last_start = F.col("_p") - F.pmod(F.col("_p"), F.lit(slide_us))
+        spread = rows.select(F.explode(F.sequence(last_start + F.lit(slide_us), last_start + F.lit(size_us),
+                                                  F.lit(slide_us))).alias("_e"), *keys, "_n")
+        joined = spread.join(pairs, ["_e", *keys], "left_semi")
+        return joined.groupBy("_e", *keys).agg(F.sum("_n").alias("count"))
+
+    seeds = top_n(blocks, "_b", [F.col("_bn").desc(), *[F.col(k) for k in keys]], n, rank_col="_r")
+    seed_pairs = seeds.select(windows_touching_block(), *keys).distinct()
+    nth = top_n(exact(seed_pairs), "_e", [F.col("count").desc()], n, rank_col="_r").filter(F.col("_r") == n)
+    bound = (seed_pairs.select("_e").distinct()
+             .join(nth.select("_e", F.col("count").alias("_L")), "_e", "left")
+             .select("_e", F.coalesce("_L", F.lit(1)).alias("_L")))
+    block_bound = bound.select(blocks_of_window(), "_L").groupBy("_b").agg(F.min("_L").alias("_minL"))
+    heavy = blocks.join(block_bound, "_b").filter(F.col("_bn") * 2 >= F.col("_minL"))
+    candidates = heavy.select(windows_touching_block(), *keys).distinct()
+    counts = exact(candidates)
+    return counts.select(ts_from_us(F.col("_e") - F.lit(size_us)).alias("window_start"), ts_from_us("_e").alias("window_end"),
+                         *keys, "count")
+
+
 def session_windows(df: DataFrame, ts: str, key, gap, aggs: Sequence[Column] | None = None) -> DataFrame:
     """Sessions of rows per key whose times are at most ``gap`` apart, directly or through a chain.
 
