@@ -102,7 +102,7 @@ def test_windows_sliding_equals_builtin(spark):
     tw = sorted((r.window_start, r["count"]) for r in tumbling_window(ev, "ts", "30 seconds").collect())
     assert tw == [(at(0), 5), (at(30), 1), (at(60), 1)]
     sess = sorted((r.session_start, r.readings) for r in session_windows(ev, "ts", "k", "10 seconds").collect())
-    assert sess == [(at(0), 3), (at(29), 2), (at(61), 1)] or sess == [(at(0), 4), (at(29), 2), (at(61), 1)]
+    assert sess == [(at(0), 4), (at(29), 2), (at(61), 1)]
 
 
 def test_udf_hooks(spark):

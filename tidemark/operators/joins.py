@@ -1,10 +1,8 @@
-"""Joins: size-checked broadcast lookups, semi joins, interval joins, cogroup and one-to-one matching."""
+"""Joins: size-checked broadcast lookups, semi joins, interval joins and cogroup."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import duration_us
@@ -80,24 +78,3 @@ def cogroup(a: DataFrame, b: DataFrame, key: str, a_value: str, b_value: str,
         F.sort_array(F.collect_list(F.when(F.col("_side") == 1, F.col("_v")))).alias(b_name),
     )
     return out
-
-
-def match_in_order(a: DataFrame, b: DataFrame, key: str, a_order: list[str], b_order: list[str]) -> DataFrame:
-    """One-to-one matching per key: the i-th row of ``a`` with the i-th row of ``b``, each in its order.
-
-    Rows get their occurrence number within the key, and a full outer join on
-    (key, occurrence) pairs them; unmatched rows keep nulls on the other side.
-    Both inputs must use distinct column names except for ``key``.
-    """
-    na = a.withColumn("_occ", F.row_number().over(Window.partitionBy(key).orderBy(*a_order)))
-    nb = b.withColumn("_occ", F.row_number().over(Window.partitionBy(key).orderBy(*b_order)))
-    cond = (na[key] == nb[key]) & (na["_occ"] == nb["_occ"])
-    j = na.join(nb, cond, "full_outer")
-    return j.select(F.coalesce(na[key], nb[key]).alias(key), *[na[c] for c in a.columns if c != key],
-                    *[nb[c] for c in b.columns if c != key],
-                    F.when(na["_occ"].isNotNull() & nb["_occ"].isNotNull(), F.lit("matched"))
-                    .when(na["_occ"].isNotNull(), F.lit("left_only")).otherwise(F.lit("right_only")).alias("_match"))
-
-
-def null_safe_on(a: DataFrame, b: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in cols])

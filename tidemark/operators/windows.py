@@ -177,29 +177,32 @@ def pruned_window_counts(df: DataFrame, ts: str, keys, size, slide, n: int) -> D
                          *keys, "count")
 
 
-def session_windows(df: DataFrame, ts: str, key, gap, aggs: Sequence[Column] | None = None) -> DataFrame:
+def session_windows(df: DataFrame, ts: str, key, gap, aggs: Sequence[Column] | None = None,
+                    tie: Sequence[str] = ()) -> DataFrame:
     """Sessions of rows per key whose times are at most ``gap`` apart, directly or through a chain.
 
-    Computed with ``lag`` and a running sum of session starts inside each key,
-    so one key's rows are sorted once and never collected.  Returns
-    ``<key>, session_start, session_end (last ts + gap), <aggs>``.
+    A row starts a session when the key's previous row is more than ``gap``
+    earlier; each row then belongs to the latest session start at or before
+    it.  Both steps are chunked per key and hour (``operators.sequences``), so
+    a key with a large share of the rows is spread over many tasks, and the
+    final aggregation per session is an ordinary partial aggregation.
+    Returns ``<key>, session_start, session_end (last ts + gap), <aggs>``.
     """
+    from tidemark.operators.sequences import running_max, with_previous
+
     keys = _keys(key)
     gap_us = duration_us(gap)
-    w = Window.partitionBy(*keys).orderBy(F.col(ts))
-    us = F.unix_micros(F.col(ts))
-    marked = df.withColumn(
-        "_new", F.when((us - F.lag(us).over(w)) <= F.lit(gap_us), F.lit(0)).otherwise(F.lit(1))
-    ).withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    order = [ts, *tie]
+    prev = with_previous(df, keys, ts, order, [ts], prefix="_prev_")
+    starts = prev.withColumn("_start", F.when(
+        F.col("_prev_" + ts).isNull() | (F.unix_micros(ts) - F.unix_micros("_prev_" + ts) > F.lit(gap_us)), F.col(ts)))
+    tagged = running_max(starts, keys, ts, order, "_start", out_col="session_start")
     aggs = list(aggs) if aggs else [F.count(F.lit(1)).alias("readings")]
-    out = marked.groupBy(*keys, "_sid").agg(
-        F.min(ts).alias("session_start"), F.max(ts).alias("_last"), *aggs
-    )
+    out = tagged.groupBy(*keys, "session_start").agg(F.max(ts).alias("_last"), *aggs)
     return out.select(
-        *keys,
-        "session_start",
+        *keys, "session_start",
         ts_from_us(F.unix_micros("_last") + F.lit(gap_us)).alias("session_end"),
-        *[c for c in out.columns if c not in (*keys, "_sid", "session_start", "_last")],
+        *[c for c in out.columns if c not in (*keys, "session_start", "_last")],
     )
 
 

@@ -26,7 +26,7 @@ from tidemark.operators.sequences import (
     with_previous,
 )
 from tidemark.operators.patterns import match_followed_by, match_followed_by_any, match_next, match_repeated
-from tidemark.operators.windows import top_n, tumbling_window
+from tidemark.operators.windows import session_windows, top_n, tumbling_window
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
 
@@ -58,26 +58,9 @@ def window_counts(readings: DataFrame, size="5 seconds") -> DataFrame:
 
 
 def session_counts(readings: DataFrame, gap="3 seconds") -> DataFrame:
-    """Bursts of readings per sensor split by gaps longer than ``gap``.
-
-    A row starts a session when the sensor's previous row is more than ``gap``
-    earlier; each row belongs to the latest session start at or before it.
-    Both steps are chunked per sensor and hour, and the final count per session
-    is a plain aggregation.  Returns ``sensor_id, session_start, session_end, readings``.
-    """
-    gap_us = duration_us(gap)
+    """Bursts of readings per sensor split by gaps longer than ``gap``: ``sensor_id, session_start, session_end, readings``."""
     rows = readings.select("sensor_id", "ts", "reading_id")
-    prev = with_previous(rows, "sensor_id", "ts", _order(), ["ts"])
-    starts = prev.withColumn(
-        "_start", F.when(F.col("prev_ts").isNull() | (F.unix_micros("ts") - F.unix_micros("prev_ts") > gap_us), F.col("ts"))
-    )
-    tagged = running_max(starts, "sensor_id", "ts", _order(), "_start", out_col="session_start")
-    out = tagged.groupBy("sensor_id", "session_start").agg(F.max("ts").alias("_last"), F.count(F.lit(1)).alias("readings"))
-    return out.select(
-        "sensor_id", "session_start",
-        ts_from_us(F.unix_micros("_last") + F.lit(gap_us)).alias("session_end"),
-        "readings",
-    )
+    return session_windows(rows, "ts", "sensor_id", gap, [F.count(F.lit(1)).alias("readings")], tie=["reading_id"])
 
 
 def count_windows(readings: DataFrame, size: int = 3) -> DataFrame:
