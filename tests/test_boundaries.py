@@ -66,7 +66,8 @@ def test_rising_alert_random_against_brute_force(spark):
     for s in ("a", "b", "c"):
         t = 0
         for _ in range(300):
-            t += rng.choice([0, 1, 2, 3, 4, 7])
+            # small steps inside runs, and jumps so each sensor spans many hours
+            t += rng.choice([0, 1, 2, 3, 4, 7, 1800])
             rows.append((s, t, rng.randint(0, 12)))
     rows = list(dict.fromkeys(rows))
     # several readings share a second; distinct readings keep them all in (ts, reading_id) order
