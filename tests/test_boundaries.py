@@ -4,9 +4,8 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from tidemark.plans import ads, clickstream, logins, orders, sensors, text, traffic, weblog
+from tidemark.plans import ads, clickstream, logins, orders, sensors, text, traffic
 from tidemark.sources.access_log import parse_access_log, unparsable_lines
 from tidemark.sources.app_log import decode_events, invalid_payloads
 from tidemark.operators.sets import subtract_keep_duplicates, zip_by_position

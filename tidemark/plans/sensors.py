@@ -11,9 +11,8 @@ still spread over many tasks.
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import duration_us, floor_to, ts_from_us

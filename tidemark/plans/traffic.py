@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import duration_us, slot_hash, ts_from_us, floor_to
-from tidemark.operators.windows import top_n, tumbling_window, windowed_top_n
+from tidemark.operators.windows import tumbling_window, windowed_top_n
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import SCHEMAS, read_table
 

@@ -63,3 +63,26 @@ def ship_package(spark: SparkSession) -> None:
     import tidemark
 
     cloudpickle.register_pickle_by_value(tidemark)
+
+
+def configure_for_scale(spark: SparkSession, input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                        max_broadcast_bytes: int = 64 * 1024 * 1024) -> dict[str, str]:
+    """Size shuffles and scans for an input of ``input_bytes``; returns the settings applied.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input so a
+    partition fits an executor's memory; adaptive execution then coalesces
+    small partitions, splits skewed ones in joins, and may switch a join to a
+    broadcast when a side turns out smaller than ``max_broadcast_bytes``.
+    """
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(max(8, input_bytes // partition_bytes)),
+        "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 512 * 1024 * 1024)),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(max_broadcast_bytes),
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    return settings

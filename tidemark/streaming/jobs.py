@@ -13,7 +13,6 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions import duration_us
 from tidemark.operators.windows import top_n
