@@ -152,3 +152,14 @@ def test_order_details_stream_drops_repeated_lines(spark, scratch):
     jobs.join_order_details_stream(os_, ls_, out, os.path.join(scratch, "ckpt"), "arrived", "arrived")
     got = sorted((r.o_orderkey, r.l_linenumber) for r in spark.read.parquet(out).collect())
     assert got == [(1, 1), (1, 2)]
+
+
+def test_late_rows_stream_equals_batch(spark, sf001, scratch):
+    src = os.path.join(scratch, "landing")
+    folder = os.path.join(src, "sensor_readings.parquet")
+    table = read_table(spark, sf001, "sensor_readings")
+    land(spark, table, folder, 4)
+    out = os.path.join(scratch, "out")
+    jobs.late_rows_stream(stream_table(spark, src, "sensor_readings", 1), out, os.path.join(scratch, "late"),
+                          os.path.join(scratch, "hwm"), os.path.join(scratch, "ckpt"))
+    assert rows_of_spark(jobs.read_late_rows(spark, out)) == rows_of_spark(sensors.late_rows(table))

@@ -346,3 +346,57 @@ def sensor_processing_time_windows_job(spark: SparkSession, tables_dir: str) ->
     out, ckpt = _work(spark, "sensor_processing_time_windows")
     sensor_processing_time_stream(stream_table(spark, tables_dir, "sensor_readings"), out, ckpt)
     return read_processing_time_windows(spark, out)
+
+
+# --- late data on a stream --------------------------------------------------
+
+def late_rows_stream(readings: DataFrame, out_dir: str, too_late_dir: str, hwm_dir: str, checkpoint: str,
+                     size="5 seconds", delay="3 seconds", lateness="2 seconds", seq: str = "reading_id") -> None:
+    """Classify each arriving reading as on time, accepted late or too late, in arrival order.
+
+    Spark has no side output for late rows, so this runs in ``foreachBatch``:
+    the largest event time of all earlier batches (the high-water mark) is
+    kept per batch id in ``hwm_dir``, and rows of a batch are classified in
+    ``seq`` order against it and the rows before them in the batch, exactly
+    as the batch ``late_rows`` does over the whole input.  Too-late rows also
+    go to ``too_late_dir``.  Replaying a batch rewrites the same files.
+    """
+    from tidemark.plans.sensors import late_rows
+
+    write_all, write_late, write_hwm = batch_writer(out_dir), batch_writer(too_late_dir), batch_writer(hwm_dir)
+
+    def classify(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prior = None
+        if batch_id > 0:
+            try:
+                prior = (read_batches(spark, hwm_dir, "hwm_us bigint").filter(F.col("batch_id") < batch_id)
+                         .agg(F.max("hwm_us")).first()[0])
+            except Exception:
+                prior = None
+        rows = batch.select(seq, "sensor_id", "ts")
+        if prior is not None:
+            # an earlier-arriving marker row carrying the high-water mark of earlier batches
+            marker = spark.createDataFrame([(None, None, None)], f"{seq} bigint, sensor_id string, ts timestamp").select(
+                F.lit(-(2 ** 62)).cast("bigint").alias(seq), F.lit(None).cast("string").alias("sensor_id"),
+                F.timestamp_micros(F.lit(prior)).alias("ts"))
+            rows = marker.unionByName(rows)
+        classified = late_rows(rows.withColumnRenamed(seq, "reading_id"), size, delay, lateness)
+        if prior is not None:
+            classified = classified.filter(F.col("reading_id") != -(2 ** 62))
+        classified = classified.persist()
+        try:
+            write_all(classified, batch_id)
+            write_late(classified.filter(F.col("status") == "too_late"), batch_id)
+            top = batch.agg(F.max(F.unix_micros("ts")).alias("m")).first()[0]
+            hwm = max(x for x in (prior, top) if x is not None) if (prior is not None or top is not None) else None
+            write_hwm(spark.createDataFrame([(hwm,)], "hwm_us bigint"), batch_id)
+        finally:
+            classified.unpersist()
+
+    run_to_end(readings, checkpoint, classify)
+
+
+def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, out_dir, "reading_id bigint, sensor_id string, ts timestamp, window_end timestamp, "
+                        "status string").drop("batch_id")
