@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import duration_us, floor_to, pane_width_us, ts_from_us
+from tidemark.operators.general import reuse
 from tidemark.session import new_work_dir
 from tidemark.sources.app_log import decode_events, invalid_payloads, is_json_object
 from tidemark.sources.tables import read_table
@@ -36,7 +37,8 @@ def run_routing(logs: DataFrame, archive_dir: str, routed_dir: str, quarantine_d
         publish(routed)
 
 
-def coupon_abuse(events: DataFrame, size="5 minutes", slide="6 seconds", min_users: int = 4) -> DataFrame:
+def coupon_abuse(events: DataFrame, size="5 minutes", slide="6 seconds", min_users: int = 4,
+                 materialize: bool = True) -> DataFrame:
     """Devices where ``min_users`` or more accounts took coupons in a window and no item was clicked.
 
     ``events`` are decoded event rows (``mid, uid, event_id, item_id, ts``).
@@ -46,7 +48,9 @@ def coupon_abuse(events: DataFrame, size="5 minutes", slide="6 seconds", min_use
     device) pairs are found from that pane table: distinct accounts and click
     flags copied into their windows.  Then each alerting window is expanded
     into its panes and joined back to the pane table for its details, so the
-    lists are built for alerts only.
+    lists are built for alerts only.  The pane table feeds three branches; with
+    ``materialize`` it is checkpointed once (to the shared checkpoint folder)
+    so the payloads are parsed and reduced a single time.
     Returns ``window_end, mid, uids, item_ids, events`` with sorted distinct
     accounts and items and the sorted event ids, repeats kept.
     """
@@ -60,6 +64,8 @@ def coupon_abuse(events: DataFrame, size="5 minutes", slide="6 seconds", min_use
         F.count_if(F.col("event_id") == "clickItem").alias("_clicks"),
         F.collect_list("event_id").alias("_events"),
     )
+    if materialize:
+        panes = reuse(panes, durable=True)
     last_start = F.col("_pane") - F.pmod(F.col("_pane"), F.lit(slide_us))
     ends = F.explode(F.sequence(last_start - F.lit(size_us - slide_us) + F.lit(size_us),
                                 last_start + F.lit(size_us), F.lit(slide_us))).alias("_we")
