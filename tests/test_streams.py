@@ -163,3 +163,27 @@ def test_late_rows_stream_equals_batch(spark, sf001, scratch):
     jobs.late_rows_stream(stream_table(spark, src, "sensor_readings", 1), out, os.path.join(scratch, "late"),
                           os.path.join(scratch, "hwm"), os.path.join(scratch, "ckpt"))
     assert rows_of_spark(jobs.read_late_rows(spark, out)) == rows_of_spark(sensors.late_rows(table))
+
+
+def test_count_changelog_stream_equals_batch(spark, sf001, scratch):
+    src = os.path.join(scratch, "landing")
+    table = read_table(spark, sf001, "sensor_readings")
+    land(spark, table, os.path.join(src, "sensor_readings.parquet"), 3)
+    out = os.path.join(scratch, "out")
+    jobs.count_changelog_stream(stream_table(spark, src, "sensor_readings", 1), out, os.path.join(scratch, "ckpt"))
+    assert rows_of_spark(jobs.read_changelog(spark, out)) == rows_of_spark(sensors.count_changelog(table))
+
+
+def test_early_firing_and_allowed_lateness_streams_final_values(spark, sf001, scratch):
+    out, ckpt = os.path.join(scratch, "uv"), os.path.join(scratch, "ck_uv")
+    replay_with_restart(spark, sf001, scratch, "user_behavior", None,
+                        lambda s: jobs.early_firing_visitors_stream(s, out, ckpt))
+    got = rows_of_spark(jobs.read_early_firing_visitors(spark, out))
+    assert got == rows_of_spark(traffic.hourly_unique_visitors(read_table(spark, sf001, "user_behavior")))
+    src = os.path.join(scratch, "landing2")
+    table = read_table(spark, sf001, "sensor_readings")
+    land(spark, table, os.path.join(src, "sensor_readings.parquet"), 3)
+    out2 = os.path.join(scratch, "lat")
+    jobs.allowed_lateness_stream(stream_table(spark, src, "sensor_readings", 1), out2, os.path.join(scratch, "ck_lat"))
+    got = rows_of_spark(jobs.read_window_updates(spark, out2))
+    assert got == rows_of_spark(sensors.window_counts(table))

@@ -171,3 +171,36 @@ def global_running_max_before(df: DataFrame, seq: str, value: str, chunk_rows: i
     carried = totals.select("_chunk", F.max("_cmax").over(prior).alias("_pmax"))
     out = local.join(carried, "_chunk")
     return out.withColumn(out_col, F.greatest("_lmax", "_pmax")).drop("_chunk", "_lmax", "_pmax")
+
+
+def count_windows(df: DataFrame, key, ts: str, order: Sequence, value: str, size: int,
+                  chunk=DEFAULT_CHUNK) -> DataFrame:
+    """Sum of ``value`` per consecutive group of ``size`` rows of a key; an incomplete last group is dropped.
+
+    Returns ``<key>, window_no (1, 2, ...), last_ts, <value>_sum``.
+    """
+    keys = _keys(key)
+    pos = sequence_positions(df, keys, ts, order, chunk=chunk)
+    grouped = pos.groupBy(*keys, (F.floor((F.col("pos") - 1) / size) + 1).cast("bigint").alias("window_no")).agg(
+        F.count(F.lit(1)).alias("_n"), F.max(ts).alias("last_ts"), F.sum(F.col(value).cast("bigint")).alias(value + "_sum"))
+    return grouped.filter(F.col("_n") == size).drop("_n")
+
+
+def sliding_count_windows(df: DataFrame, key, ts: str, order: Sequence, value: str, size: int, slide: int,
+                          chunk=DEFAULT_CHUNK) -> DataFrame:
+    """On every ``slide``-th row of a key, the sum of ``value`` over it and up to ``size - 1`` rows before it.
+
+    Each row is sent to the ``size`` positions whose sums include it and the
+    sums are formed per (key, position), so no group exceeds ``size`` rows.
+    Returns ``<key>, position, <ts>, <value>_sum``.
+    """
+    keys = _keys(key)
+    pos = sequence_positions(df, keys, ts, order, chunk=chunk)
+    sent = pos.select(*keys, ts, value, "pos", F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("_back")) \
+        .withColumn("_target", F.col("pos") + F.col("_back")).filter(F.col("_target") % slide == 0)
+    out = sent.groupBy(*keys, "_target").agg(
+        F.sum(F.col(value).cast("bigint")).alias(value + "_sum"),
+        F.max(F.when(F.col("_back") == 0, F.col(ts))).alias(ts),
+        F.max((F.col("_back") == 0).cast("int")).alias("_self"),
+    )
+    return out.filter(F.col("_self") == 1).select(*keys, F.col("_target").alias("position"), ts, value + "_sum")

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import duration_us, floor_to, ts_from_us
+from tidemark.operators.sequences import count_windows as sequence_count_windows
+from tidemark.operators.sequences import sliding_count_windows as sequence_sliding_count_windows
 from tidemark.operators.sequences import (
     global_running_max_before,
     running_aggregates,
@@ -64,32 +66,14 @@ def session_counts(readings: DataFrame, gap="3 seconds") -> DataFrame:
 
 def count_windows(readings: DataFrame, size: int = 3) -> DataFrame:
     """Sum of levels per consecutive group of ``size`` distinct readings; an incomplete tail is dropped."""
-    pos = sequence_positions(distinct_readings(readings), "sensor_id", "ts", _order())
-    grouped = pos.groupBy("sensor_id", (F.floor((F.col("pos") - 1) / size) + 1).cast("bigint").alias("window_no")).agg(
-        F.count(F.lit(1)).alias("_n"), F.max("ts").alias("last_ts"), F.sum(F.col("level").cast("bigint")).alias("level_sum")
-    )
-    return grouped.filter(F.col("_n") == size).select("sensor_id", "window_no", "last_ts", "level_sum")
+    out = sequence_count_windows(distinct_readings(readings), "sensor_id", "ts", _order(), "level", size)
+    return out.select("sensor_id", "window_no", "last_ts", F.col("level_sum"))
 
 
 def sliding_count_windows(readings: DataFrame, size: int = 3, slide: int = 2) -> DataFrame:
-    """On every ``slide``-th distinct reading of a sensor, the sum of it and up to ``size - 1`` before it.
-
-    Each reading is sent to the ``size`` positions whose sums include it and
-    summed per (sensor, position), so no group exceeds ``size`` rows.
-    """
-    pos = sequence_positions(distinct_readings(readings), "sensor_id", "ts", _order())
-    sent = pos.select(
-        "sensor_id", "ts", "level", "pos",
-        F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("_back"),
-    ).withColumn("_target", F.col("pos") + F.col("_back")).filter(F.col("_target") % slide == 0)
-    out = sent.groupBy("sensor_id", "_target").agg(
-        F.sum(F.col("level").cast("bigint")).alias("level_sum"),
-        F.max(F.when(F.col("_back") == 0, F.col("ts"))).alias("ts"),
-        F.max((F.col("_back") == 0).cast("int")).alias("_self"),
-    )
-    return out.filter(F.col("_self") == 1).select(
-        "sensor_id", F.col("_target").alias("position"), "ts", "level_sum"
-    )
+    """On every ``slide``-th distinct reading of a sensor, the sum of it and up to ``size - 1`` before it."""
+    out = sequence_sliding_count_windows(distinct_readings(readings), "sensor_id", "ts", _order(), "level", size, slide)
+    return out.select("sensor_id", "position", "ts", "level_sum")
 
 
 # --- per-reading sequences -------------------------------------------------

@@ -20,7 +20,8 @@ from tidemark.plans.text import words
 from tidemark.session import new_work_dir, ship_package
 from tidemark.sources.app_log import decode_events, invalid_payloads
 from tidemark.sources.tables import stream_table
-from tidemark.streaming.processors import ClickCap, LoginFailPairs, OrderTimeout, Reconcile, RisingAlert, SensorDigest
+from tidemark.streaming.processors import (ClickCap, CountChangelog, LoginFailPairs, OrderTimeout, Reconcile, RisingAlert,
+                                          SensorDigest)
 from tidemark.streaming.runner import batch_writer, read_batches, run_to_end, split_batch_writer, use_rocksdb_state
 
 
@@ -400,3 +401,74 @@ def late_rows_stream(readings: DataFrame, out_dir: str, too_late_dir: str, hwm_d
 def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, out_dir, "reading_id bigint, sensor_id string, ts timestamp, window_end timestamp, "
                         "status string").drop("batch_id")
+
+
+def count_changelog_stream(readings: DataFrame, out_dir: str, checkpoint: str, key: str = "sensor_id",
+                           seq: str = "reading_id") -> None:
+    """Running count per key as a changelog of retractions and additions, in arrival (``seq``) order."""
+    use_rocksdb_state(readings.sparkSession)
+    ship_package(readings.sparkSession)
+    rows = readings.select(key, F.col(seq).alias("seq"))
+    out = rows.groupBy(key).transformWithStateInPandas(
+        CountChangelog([key]), f"{key} string, seq bigint, add boolean, count bigint", "Append", "None")
+    flat = out.select(F.col("seq").alias(seq), "add", key, "count")
+    run_to_end(flat, checkpoint, batch_writer(out_dir))
+
+
+def read_changelog(spark: SparkSession, out_dir: str, key: str = "sensor_id", seq: str = "reading_id") -> DataFrame:
+    return read_batches(spark, out_dir, f"{seq} bigint, add boolean, {key} string, count bigint").drop("batch_id")
+
+
+def allowed_lateness_stream(readings: DataFrame, out_dir: str, checkpoint: str, size="5 seconds", delay="3 seconds",
+                            lateness="2 seconds") -> None:
+    """Per-sensor window counts that update for late rows until the window is ``lateness`` past the watermark.
+
+    The watermark trails by ``delay + lateness``; in update mode a window's
+    count is emitted when it first fills and again whenever a late row
+    changes it, until the watermark closes the window.
+    """
+    slack = f"{(duration_us(delay) + duration_us(lateness)) // 1000} milliseconds"
+    counts = (readings.withWatermark("ts", slack).groupBy("sensor_id", F.window("ts", size))
+              .agg(F.count(F.lit(1)).alias("readings")))
+    flat = counts.select("sensor_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                         "readings")
+    run_to_end(flat, checkpoint, batch_writer(out_dir), "update")
+
+
+def read_window_updates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest count per (sensor, window) from the update log."""
+    b = read_batches(spark, out_dir, "sensor_id string, window_start timestamp, window_end timestamp, readings bigint")
+    return latest(b, ["sensor_id", "window_start"], ["batch_id"]).drop("batch_id")
+
+
+def early_firing_visitors_stream(behavior: DataFrame, out_dir: str, checkpoint: str, size="1 hour",
+                                 delay="4 hours") -> None:
+    """Hourly distinct viewers, updated every micro-batch rather than only when the hour closes.
+
+    ``dropDuplicates`` on (window, user) keeps each viewer's first view of a
+    window (state expires with the watermark); each batch adds its new
+    viewers to the window totals written by earlier batches.
+    """
+    v = behavior.withWatermark("ts", delay).filter(_kept(F.col("behavior") == "pv"))
+    firsts = v.select(F.window("ts", size).alias("w"), "user_id").dropDuplicates(["w", "user_id"])
+    write = batch_writer(out_dir)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
+            F.count(F.lit(1)).alias("new"))
+        if batch_id > 0 and (os.path.isdir(out_dir) or "://" in out_dir):
+            prev = latest(read_batches(spark, out_dir, "window_start timestamp, window_end timestamp, uv bigint")
+                          .filter(F.col("batch_id") < batch_id), ["window_start"], ["batch_id"]).drop("batch_id")
+            new = new.join(prev, ["window_start", "window_end"], "left").select(
+                "window_start", "window_end", (F.col("new") + F.coalesce("uv", F.lit(0))).alias("uv"))
+        else:
+            new = new.select("window_start", "window_end", F.col("new").alias("uv"))
+        write(new, batch_id)
+
+    run_to_end(firsts, checkpoint, add)
+
+
+def read_early_firing_visitors(spark: SparkSession, out_dir: str) -> DataFrame:
+    b = read_batches(spark, out_dir, "window_start timestamp, window_end timestamp, uv bigint")
+    return latest(b, ["window_start"], ["batch_id"]).drop("batch_id")

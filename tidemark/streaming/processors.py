@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql.streaming.stateful_processor import StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidemark.streaming.ordered import OrderedProcessor
 
@@ -294,3 +294,32 @@ class SensorDigest(OrderedProcessor):
 
     def due_us(self):
         return self._due
+
+
+class CountChangelog(StatefulProcessor):
+    """Per key, in arrival order (``seq``): the first row adds count 1; every later row retracts the old
+    count and adds the new one.  Needs no event time; the count lives in value state."""
+
+    def __init__(self, key_columns: list[str]):
+        self.key_columns = key_columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n bigint")
+
+    def handleInputRows(self, key, rows, timerValues):
+        frame = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        n = self.count.get()[0] if self.count.exists() else 0
+        out = []
+        for s in frame["seq"].tolist():
+            if n > 0:
+                out.append((int(s), False, n))
+            n += 1
+            out.append((int(s), True, n))
+        self.count.update((n,))
+        result = pd.DataFrame(out, columns=["seq", "add", "count"])
+        for i, name in enumerate(self.key_columns):
+            result.insert(i, name, key[i])
+        yield result
+
+    def close(self) -> None:
+        pass
