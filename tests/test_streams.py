@@ -187,3 +187,45 @@ def test_early_firing_and_allowed_lateness_streams_final_values(spark, sf001, sc
     jobs.allowed_lateness_stream(stream_table(spark, src, "sensor_readings", 1), out2, os.path.join(scratch, "ck_lat"))
     got = rows_of_spark(jobs.read_window_updates(spark, out2))
     assert got == rows_of_spark(sensors.window_counts(table))
+
+
+def test_keyed_process_state_matches_batch_sequences(spark, sf001, scratch):
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    replay_with_restart(spark, sf001, scratch, "sensor_readings", (2**62, "heartbeat", "hb", FAR, None),
+                        lambda s: jobs.sensor_keyed_process_stream(s, out, ckpt, heartbeat=F.col("feed") == "heartbeat"))
+    got = jobs.read_keyed_process(spark, out)
+    table = read_table(spark, sf001, "sensor_readings")
+    readings = got.filter(F.col("kind") == "reading")
+    # one row per distinct reading, with the same previous level as the batch sequence job
+    mine = sorted((r.reading_id, r.previous_level) for r in readings.collect())
+    batch = sorted((r.reading_id, r.previous_level) for r in sensors.previous_level(table).collect())
+    assert mine == batch
+    # one timer event per sensor, `after` its first reading
+    timers = sorted((r.sensor_id, r.ts) for r in got.filter(F.col("kind") == "timer").collect())
+    assert timers == sorted((r.sensor_id, r.fire_ts) for r in sensors.first_timer(table.filter(F.col("level").isNotNull())).collect())
+    # the band counter reaches the number of readings in each band
+    bands = {(r.sensor_id, r.b): r.m for r in readings.groupBy("sensor_id", F.when(F.col("level") < 50, "normal")
+             .when(F.col("level") < 80, "warn").otherwise("alarm").alias("b")).agg(F.max("band_seen").alias("m"), F.count(F.lit(1)).alias("n")).collect()}
+    counts = {(r.sensor_id, r.b): r.n for r in readings.groupBy("sensor_id", F.when(F.col("level") < 50, "normal")
+              .when(F.col("level") < 80, "warn").otherwise("alarm").alias("b")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert bands == counts
+
+
+def test_window_user_function_matches_pandas(spark, sf001):
+    table = read_table(spark, sf001, "sensor_readings")
+    got = {(r.sensor_id, r.window_start): (r.readings, r.median_level, r.level_range) for r in sensors.window_levels(table).collect()}
+    pdf = table.toPandas()
+    pdf["window_start"] = pdf["ts"].dt.floor("5s")
+    want = {}
+    for (s, w), g in pdf.groupby(["sensor_id", "window_start"]):
+        lv = g["level"].dropna()
+        want[(s, w.to_pydatetime())] = (len(g), float(lv.median()) if len(lv) else None,
+                                        int(lv.max() - lv.min()) if len(lv) else None)
+    assert got == want
+
+
+def test_processing_time_windows_count_every_row(spark, sf001, scratch):
+    out = os.path.join(scratch, "out")
+    jobs.sensor_processing_time_stream(stream_table(spark, sf001, "sensor_readings"), out, os.path.join(scratch, "ck"))
+    got = jobs.read_processing_time_windows(spark, out)
+    assert got.agg(F.sum("readings")).first()[0] == read_table(spark, sf001, "sensor_readings").count()

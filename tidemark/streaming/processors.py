@@ -244,9 +244,9 @@ class Reconcile(OrderedProcessor):
 
 
 class SensorDigest(OrderedProcessor):
-    """A keyed process with value, list and map state: per reading, the previous level, the mean of the
-    last three levels and how often its level band was seen so far; ``after`` the first reading a
-    one-off timer event reports the sensor's first time."""
+    """A keyed process with value, list and map state: per distinct reading, the previous level, the
+    mean of the last three levels and how often its level band was seen so far; ``after`` the first
+    reading a one-off timer event fires."""
 
     columns = ["t_us", "reading_id", "level"]
     column_types = ["bigint", "bigint", "int"]
@@ -269,6 +269,8 @@ class SensorDigest(OrderedProcessor):
     def process(self, key, rows: pd.DataFrame, wm_us: int) -> list[tuple]:
         prev, first, fired = self.last.get() if self.last.exists() else (None, None, False)
         recent = [r[0] for r in self.recent.get()] if self.recent.exists() else []
+        # distinct readings: a copy with equal time and level (from the other feed) counts once
+        rows = rows.drop_duplicates(["t_us", "level"], keep="first")
         out = []
         for rid, t, level in zip(rows["reading_id"].tolist(), rows["t_us"].tolist(), rows["level"].tolist()):
             if first is None:
