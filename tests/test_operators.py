@@ -30,8 +30,9 @@ def test_flat_map_scalar_and_list(spark):
 def test_partition_profile_and_two_level(spark):
     df = spark.createDataFrame([(k, b, v) for k, b, v in [("a", 0, 3), ("a", 0, 12), ("a", 1, 4), ("b", 1, 20)]],
                                "k string, b int, v int")
-    prof = {r.bucket: (r.rows, r.max_value, r.values, r.sum_of_maxima) for r in general.partition_profile(df, F.col("b"), "v").collect()}
-    assert prof == {0: (2, 12, [3, 12], 32), 1: (2, 20, [4, 20], 32)}
+    prof = {r.bucket: (r.rows, r.max_value, r.sum_of_maxima) for r in general.partition_profile(df, F.col("b"), "v").collect()}
+    assert prof == {0: (2, 12, 32), 1: (2, 20, 32)}
+    assert sorted(r.v for r in general.rows_of_bucket(df, F.col("b"), 0).collect()) == [3, 12]
     tl = {r.k: r.total for r in general.two_level_agg(df, "k", F.col("b"), "v", zero=10).collect()}
     assert tl == {"a": 22, "b": 20}
     assert {r.k: r.mean for r in general.int_mean_by_key(df, "k", "v").collect()} == {"a": 6, "b": 20}

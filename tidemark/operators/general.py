@@ -46,18 +46,23 @@ def rebalance(df: DataFrame, n: int, shuffle: bool = False) -> DataFrame:
 
 
 def partition_profile(df: DataFrame, bucket: Column | None, value: str) -> DataFrame:
-    """Per bucket: rows, maximum and the sorted values, plus the sum of the maxima over all buckets.
+    """Per bucket: rows and maximum, plus the sum of the maxima over all buckets.
 
     The bucket is an explicit column (default: the physical partition id), so
-    the answer is defined by the data rather than by how it happens to be split.
+    the answer is defined by the data rather than by how it happens to be
+    split.  The rows of one bucket are ``rows_of_bucket``.
     """
     b = bucket if bucket is not None else F.spark_partition_id()
-    per = df.groupBy(b.alias("bucket")).agg(
-        F.count(F.lit(1)).alias("rows"), F.max(value).alias("max_value"), F.sort_array(F.collect_list(value)).alias("values"))
+    per = df.groupBy(b.alias("bucket")).agg(F.count(F.lit(1)).alias("rows"), F.max(value).alias("max_value"))
     # one row per bucket, so the total over buckets is a small single-partition window
     return per.withColumn("sum_of_maxima", F.sum("max_value").over(Window.partitionBy()))
 
 
+def rows_of_bucket(df: DataFrame, bucket: Column, which) -> DataFrame:
+    """The rows that fall into one bucket."""
+    return df.filter(bucket == F.lit(which))
+
+
 def reuse(df: DataFrame, durable: bool = False) -> DataFrame:
     """Materialise a result read by several queries: cached in memory and on disk, or checkpointed
     (written to the shared checkpoint folder, which also cuts the lineage)."""
