@@ -208,3 +208,9 @@ def test_pruned_window_counts_rank_like_plain_counts(spark, sf001):
     plain = sorted(map(tuple, windowed_top_n(clicks, "ts", ["province", "ad_id"], "20 minutes", "30 seconds", 2).collect()))
     pruned = sorted(map(tuple, windowed_top_n(clicks, "ts", ["province", "ad_id"], "20 minutes", "30 seconds", 2, prune=True).collect()))
     assert plain == pruned and plain
+
+
+def test_group_members_sorted(spark):
+    words = spark.createDataFrame([("beta",), ("alpha",), ("bravo",), ("apple",)], "w string")
+    got = [tuple(r) for r in general.group_members(words, F.substring("w", 1, 1), "w", 2).collect()]
+    assert got == [("a", "alpha"), ("a", "apple"), ("b", "beta"), ("b", "bravo")]

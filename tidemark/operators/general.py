@@ -2,8 +2,8 @@
 
 Most of these are a single Spark call; they exist where the call alone does
 not state the semantics the jobs rely on (a scalar counted as a one-element
-list, an explicit bucket instead of a physical partition, a sorted member
-list, a changelog of retractions).
+list, an explicit bucket instead of a physical partition, sorted members,
+a changelog of retractions).
 """
 
 from __future__ import annotations
@@ -83,9 +83,15 @@ def count_by_key(df: DataFrame, key, out: str = "count") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(out))
 
 
-def group_collect(df: DataFrame, key_expr: Column, value: str, out: str = "members") -> DataFrame:
-    """Members per computed key (such as a first letter), sorted."""
-    return df.groupBy(key_expr.alias("key")).agg(F.sort_array(F.collect_list(value)).alias(out))
+def group_members(df: DataFrame, key_expr: Column, value: str, partitions: int | None = None) -> DataFrame:
+    """Members per computed key (such as a first letter), as ``key, member`` rows sorted by key and member.
+
+    A range-partitioned sort rather than one list per key: a key with very
+    many members spreads over several partitions instead of one row.
+    """
+    rows = df.select(key_expr.alias("key"), F.col(value).alias("member"))
+    ranged = rows.repartitionByRange(partitions, "key", "member") if partitions else rows.repartitionByRange("key", "member")
+    return ranged.sortWithinPartitions("key", "member")
 
 
 def two_level_agg(df: DataFrame, key: str, bucket: Column, value: str, zero=10) -> DataFrame:
