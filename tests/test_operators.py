@@ -214,3 +214,23 @@ def test_group_members_sorted(spark):
     words = spark.createDataFrame([("beta",), ("alpha",), ("bravo",), ("apple",)], "w string")
     got = [tuple(r) for r in general.group_members(words, F.substring("w", 1, 1), "w", 2).collect()]
     assert got == [("a", "alpha"), ("a", "apple"), ("b", "beta"), ("b", "bravo")]
+
+
+def test_view_sql_table_function_and_rolling_reduce(spark):
+    from tidemark.sources.files import list_databases, sql_over_view
+
+    df = spark.createDataFrame([("s", at(0), 3), ("s", at(1), 1), ("s", at(2), 5)], "k string, ts timestamp, v int")
+    assert sql_over_view(df, "readings_view", "SELECT max(v) AS m FROM readings_view").first().m == 5
+    assert "default" in list_databases(spark)
+    rolled = [r.rolling_max for r in general.rolling_reduce(df, "k", "ts", ["ts"], "v").orderBy("ts").collect()]
+    assert rolled == [3, 3, 5]
+
+    class Words:
+        def eval(self, text: str):
+            for w in text.split(" "):
+                if w:
+                    yield (w,)
+
+    udf.register_table_function(spark, "words_of", Words, "word string")
+    got = [r.word for r in spark.sql("SELECT word FROM words_of('a  b c')").collect()]
+    assert got == ["a", "b", "c"]

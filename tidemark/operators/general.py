@@ -130,3 +130,18 @@ def changelog(df: DataFrame, key, ts: str, order: list[str], value: str | None =
                 F.struct(F.lit(True).alias("add"), F.col("_r_sum").alias("total"))))
     out = r.select(*keys, *[c for c in dict.fromkeys(order) if c not in keys], F.explode(steps).alias("_s"))
     return out.select("*", "_s.add", "_s.total").drop("_s")
+
+
+def rolling_reduce(df: DataFrame, key, ts: str, order: list[str], value: str, how: str = "max",
+                   chunk=DEFAULT_CHUNK) -> DataFrame:
+    """Running ``max``, ``min`` or ``sum`` of ``value`` per key, one output per input row (column ``rolling_<how>``).
+
+    The current row keeps all its own columns; the first row of a key passes
+    its value unchanged.  Computed with chunked scans, so keys are never
+    scanned whole in one task.
+    """
+    if how not in ("max", "min", "sum"):
+        raise ValueError("rolling_reduce supports max, min and sum")
+    r = running_aggregates(df, key, ts, order, value, chunk=chunk, prefix="_roll_")
+    keep = [c for c in r.columns if not c.startswith("_roll_")]
+    return r.select(*keep, F.col("_roll_" + how).alias("rolling_" + how))

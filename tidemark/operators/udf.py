@@ -109,3 +109,16 @@ def window_apply(df: DataFrame, key, ts: str, size, func: Callable[[pd.DataFrame
     w = df.withColumn("_ws", floor_to(ts, size)).withColumn("window_start", ts_from_us("_ws")).withColumn(
         "window_end", ts_from_us(F.col("_ws") + F.lit(size_us))).drop("_ws")
     return w.groupBy(*keys, "window_start").applyInPandas(func, schema)
+
+
+def register_table_function(spark: SparkSession, name: str, cls, return_type: str):
+    """Register a Python table function (zero or more rows per call) for SQL and ``LATERAL`` joins.
+
+    ``cls`` has an ``eval(self, *args)`` generator yielding tuples of
+    ``return_type``; rows are exchanged with the JVM as Arrow batches.
+    """
+    from pyspark.sql.functions import udtf
+
+    fn = udtf(cls, returnType=return_type, useArrow=True)
+    spark.udtf.register(name, fn)
+    return fn

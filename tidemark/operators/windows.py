@@ -223,3 +223,14 @@ def windowed_top_n_text(df: DataFrame, ts: str, key: str, size, slide, n: int) -
     tied = rank_top(counts, "window_end", [F.col("count").desc()], n, rank_col="_r")
     ranked = top_n(tied.join(names, "_h"), "window_end", [F.col("count").desc(), F.col(key).asc()], n)
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), key, "count")
+
+
+def with_event_time(df: DataFrame, ts: str, delay=None) -> DataFrame:
+    """Declare ``ts`` as event time for a stream.
+
+    With ``delay`` the watermark trails the largest time seen by that much
+    (bounded disorder); without it the input is taken as ascending and the
+    watermark trails by one millisecond.
+    """
+    lag = "1 millisecond" if delay is None else f"{duration_us(delay) // 1000} milliseconds"
+    return df.withWatermark(ts, lag)

@@ -120,3 +120,14 @@ def stream_kafka(spark: SparkSession, servers: str, topic: str, starting: str =
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", starting).load())
     return raw.select(F.col("offset").alias("offset_id"), F.col("value").cast("string").alias("payload"))
+
+
+def sql_over_view(df: DataFrame, name: str, query: str) -> DataFrame:
+    """Register a table or stream as a temporary view and run SQL over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query)
+
+
+def list_databases(spark: SparkSession) -> list[str]:
+    """Names of the catalog's databases."""
+    return [d.name for d in spark.catalog.listDatabases()]
