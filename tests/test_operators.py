@@ -201,12 +201,15 @@ def test_pruned_window_counts_rank_like_plain_counts(spark, sf001):
     from tidemark.sources.tables import read_table
 
     beh = views(read_table(spark, sf001, "user_behavior"))
-    plain = sorted(map(tuple, windowed_top_n(beh, "ts", ["item_id"], "1 hour", "5 minutes", 3).collect()))
-    pruned = sorted(map(tuple, windowed_top_n(beh, "ts", ["item_id"], "1 hour", "5 minutes", 3, prune=True).collect()))
+    plain = sorted(map(tuple, windowed_top_n(beh, "ts", ["item_id"], "1 hour", "5 minutes", 3, trim_tail=False).collect()))
+    pruned = sorted(map(tuple, windowed_top_n(beh, "ts", ["item_id"], "1 hour", "5 minutes", 3, prune=True,
+                                              trim_tail=False).collect()))
     assert plain == pruned and plain
     clicks = read_table(spark, sf001, "ad_clicks")
-    plain = sorted(map(tuple, windowed_top_n(clicks, "ts", ["province", "ad_id"], "20 minutes", "30 seconds", 2).collect()))
-    pruned = sorted(map(tuple, windowed_top_n(clicks, "ts", ["province", "ad_id"], "20 minutes", "30 seconds", 2, prune=True).collect()))
+    plain = sorted(map(tuple, windowed_top_n(clicks, "ts", ["province", "ad_id"], "20 minutes", "30 seconds", 2,
+                                             trim_tail=False).collect()))
+    pruned = sorted(map(tuple, windowed_top_n(clicks, "ts", ["province", "ad_id"], "20 minutes", "30 seconds", 2, prune=True,
+                                              trim_tail=False).collect()))
     assert plain == pruned and plain
 
 
@@ -234,3 +237,22 @@ def test_view_sql_table_function_and_rolling_reduce(spark):
     udf.register_table_function(spark, "words_of", Words, "word string")
     got = [r.word for r in spark.sql("SELECT word FROM words_of('a  b c')").collect()]
     assert got == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tail_trimmed_counts_rank_like_plain_counts(spark, folder):
+    from tests.conftest import data_root
+    from tidemark.operators.windows import windowed_top_n
+    from tidemark.sources.access_log import parse_access_log
+    from tidemark.sources.tables import read_table
+
+    tables = os.path.join(data_root(), folder)
+    req = parse_access_log(read_table(spark, tables, "access_log")).select("url", "ts")
+    for size, slide in (("10 minutes", "5 seconds"), ("1 hour", "5 minutes")):
+        plain = sorted(map(tuple, windowed_top_n(req, "ts", ["url"], size, slide, 3, trim_tail=False).collect()))
+        trimmed = sorted(map(tuple, windowed_top_n(req, "ts", ["url"], size, slide, 3, trim_tail=True).collect()))
+        assert plain == trimmed and plain
+    clicks = read_table(spark, tables, "ad_clicks")
+    plain = sorted(map(tuple, windowed_top_n(clicks, "ts", ["user_id", "ad_id"], "1 hour", "5 minutes", 3, trim_tail=False).collect()))
+    trimmed = sorted(map(tuple, windowed_top_n(clicks, "ts", ["user_id", "ad_id"], "1 hour", "5 minutes", 3, trim_tail=True).collect()))
+    assert plain == trimmed and plain

@@ -93,7 +93,7 @@ def rank_top(df: DataFrame, group, order: Sequence[Column], n: int, rank_col: st
 
 
 def windowed_top_n(df: DataFrame, ts: str, keys, size, slide, n: int, tie_order: Sequence[Column] | None = None,
-                   prune: bool = False) -> DataFrame:
+                   prune: bool = False, trim_tail: bool = True) -> DataFrame:
     """Top ``n`` keys by row count per sliding window, ties broken by ``tie_order`` (default: keys ascending).
 
     Returns ``window_end, rank, <keys>, count``.  With ``prune`` (and
@@ -101,18 +101,65 @@ def windowed_top_n(df: DataFrame, ts: str, keys, size, slide, n: int, tie_order:
     counted per window; see ``pruned_window_counts``.  Pruning pays off when
     a few heavy keys dominate every window; with a long tail of keys of equal
     weight nothing can be pruned and the extra passes cost more, so it is off
-    by default.
+    by default.  With ``trim_tail`` (the default) keys seen only once within
+    any window are trimmed per pane before pane counts are copied into
+    windows; see ``tail_trimmed_window_counts``.  It bounds the copies of a
+    long tail of rare keys, which dominates at scale.
     """
     keys = _keys(keys)
-    if prune and duration_us(size) != duration_us(slide):
+    ties = list(tie_order) if tie_order else [F.col(k).asc() for k in keys]
+    overlapping = duration_us(size) != duration_us(slide)
+    if trim_tail and overlapping:
+        counts = tail_trimmed_window_counts(df, ts, keys, size, slide, n, ties)
+    elif prune and overlapping:
         counts = pruned_window_counts(df, ts, keys, size, slide, n)
     else:
         counts = sliding_counts(df, ts, size, slide, keys)
-    order = [F.col("count").desc()] + (list(tie_order) if tie_order else [F.col(k).asc() for k in keys])
+    order = [F.col("count").desc()] + ties
     ranked = top_n(counts, "window_end", order, n)
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), *keys, "count")
 
 
+def tail_trimmed_window_counts(df: DataFrame, ts: str, keys, size, slide, n: int,
+                               ties: Sequence[Column]) -> DataFrame:
+    """Window counts sufficient for an exact top ``n`` when many keys occur only once per window.
+
+    A key's pane count is *isolated* when it is 1 and no other pane of the key
+    lies close enough to share a window with it; such a key counts exactly 1
+    in every window holding that pane.  All other (*dense*) pane counts are
+    copied into their windows and summed as usual.  Of the isolated ones,
+    only the first ``n`` of each pane in tie order can rank among a window's
+    count-1 keys, so only those are copied.  On a long tail of rare keys this
+    copies a bounded number of rows per pane instead of every row.
+
+    Finding close panes pairs each pane row with the key's previous pane,
+    chunked per key and hour, so a hot key is not scanned in one task.
+    """
+    from tidemark.operators.sequences import with_previous
+
+    keys = _keys(keys)
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    if size_us % slide_us:
+        raise ValueError("window size must be a whole multiple of the slide")
+    pane_us = pane_width_us(size, slide)
+    panes = df.groupBy(floor_to(ts, pane_us / 1e6).alias("_p"), *keys).agg(F.count(F.lit(1)).alias("_n"))
+    prev = with_previous(panes, keys, "_p", ["_p"], ["_p"], chunk=F.floor(F.col("_p") / F.lit(3_600_000_000)))
+    close = prev.filter(F.col("_p") - F.col("prev__p") <= F.lit(size_us - pane_us))
+    near = close.select("_p", *keys).unionByName(close.select(F.col("prev__p").alias("_p"), *keys)).distinct() \
+        .withColumn("_near", F.lit(True))
+    marked = panes.join(near, ["_p", *keys], "left").withColumn(
+        "_dense", (F.col("_n") >= 2) | F.coalesce(F.col("_near"), F.lit(False)))
+    last_start = F.col("_p") - F.pmod(F.col("_p"), F.lit(slide_us))
+    ends = F.explode(F.sequence(last_start + F.lit(slide_us), last_start + F.lit(size_us), F.lit(slide_us))).alias("_we")
+    dense = (marked.filter("_dense").select(ends, *keys, "_n")
+             .groupBy("_we", *keys).agg(F.sum("_n").alias("count")))
+    isolated = top_n(marked.filter(~F.col("_dense")), "_p", ties, n, rank_col="_r") \
+        .select(ends, *keys, F.lit(1).cast("bigint").alias("count"))
+    both = dense.unionByName(isolated)
+    return both.select(ts_from_us(F.col("_we") - F.lit(size_us)).alias("window_start"), ts_from_us("_we").alias("window_end"),
+                       *keys, "count")
+
+
 def pruned_window_counts(df: DataFrame, ts: str, keys, size, slide, n: int) -> DataFrame:
     """Exact window counts of every key that can be among the top ``n`` of a sliding window.
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.windows import windowed_top_n_text
+from tidemark.operators.windows import windowed_top_n
 from tidemark.session import new_work_dir
 from tidemark.sinks.search_index import documents
 from tidemark.sources.access_log import parse_access_log, unparsable_lines
@@ -19,10 +19,11 @@ def hot_urls(requests: DataFrame, size="10 minutes", slide="5 seconds", n: int =
     """The ``n`` most-requested URLs per sliding window, ties by URL in code-point order.
 
     A 10 min window sliding by 5 s holds each request 120 times; the pane
-    method counts per 5 s pane first, so only per-pane counts are copied, and
-    they are keyed by a hash of the URL rather than the URL text.
+    method counts per 5 s pane first; URLs seen once within any window are
+    trimmed to the first ``n`` per pane, so only the remaining pane counts
+    are copied into windows.
     """
-    return windowed_top_n_text(requests.select("url", "ts"), "ts", "url", size, slide, n)
+    return windowed_top_n(requests.select("url", "ts"), "ts", ["url"], size, slide, n)
 
 
 def urls_on_date(requests: DataFrame, date: str | dt.date = "2026-05-03") -> DataFrame:
