@@ -229,3 +229,17 @@ def test_processing_time_windows_count_every_row(spark, sf001, scratch):
     jobs.sensor_processing_time_stream(stream_table(spark, sf001, "sensor_readings"), out, os.path.join(scratch, "ck"))
     got = jobs.read_processing_time_windows(spark, out)
     assert got.agg(F.sum("readings")).first()[0] == read_table(spark, sf001, "sensor_readings").count()
+
+
+def test_interval_join_stream_restart_equals_batch(spark, sf001, scratch):
+    src = os.path.join(scratch, "landing")
+    o, r = read_table(spark, sf001, "order_log"), read_table(spark, sf001, "receipt_log")
+    land(spark, o, os.path.join(src, "order_log.parquet"), 2)
+    land(spark, r, os.path.join(src, "receipt_log.parquet"), 2)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    run = lambda: jobs.order_receipt_interval_join_stream(stream_table(spark, src, "order_log", 1),
+                                                          stream_table(spark, src, "receipt_log", 1), out, ckpt,
+                                                          delay="1 day")
+    run()
+    run()
+    assert rows_of_spark(jobs.read_interval_join(spark, out)) == rows_of_spark(orders.order_receipt_interval_join(o, r))

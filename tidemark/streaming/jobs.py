@@ -472,3 +472,36 @@ def early_firing_visitors_stream(behavior: DataFrame, out_dir: str, checkpoint:
 def read_early_firing_visitors(spark: SparkSession, out_dir: str) -> DataFrame:
     b = read_batches(spark, out_dir, "window_start timestamp, window_end timestamp, uv bigint")
     return latest(b, ["window_start"], ["batch_id"]).drop("batch_id")
+
+
+def order_receipt_interval_join_stream(orders: DataFrame, receipts: DataFrame, out_dir: str, checkpoint: str,
+                                       lower="-15 seconds", upper="15 seconds", delay="1 minute") -> None:
+    """Payments joined with receipts of the same transaction within the time bounds, on two streams.
+
+    An inner stream-stream join: a pair is emitted as soon as both rows have
+    arrived, and each side's watermark plus the bounds let Spark drop state
+    that can no longer match, so state stays bounded.
+    """
+    lo, hi = duration_us(lower) // 1_000_000, duration_us(upper) // 1_000_000
+    pays = orders.withWatermark("ts", delay).filter(
+        _kept((F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
+    ).select("order_id", "tx_id", F.col("ts").alias("pay_ts"))
+    recs = receipts.withWatermark("ts", delay).select(F.col("tx_id").alias("r_tx"), F.col("ts").alias("receipt_ts"),
+                                                      "pay_channel")
+    cond = ((F.col("tx_id") == F.col("r_tx"))
+            & (F.col("receipt_ts") >= F.col("pay_ts") + F.expr(f"INTERVAL {lo} SECONDS"))
+            & (F.col("receipt_ts") <= F.col("pay_ts") + F.expr(f"INTERVAL {hi} SECONDS")))
+    joined = pays.join(recs, cond, "inner").select("order_id", "tx_id", "pay_ts", "receipt_ts", "pay_channel")
+    run_to_end(joined, checkpoint, batch_writer(out_dir))
+
+
+def read_interval_join(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, out_dir, "order_id bigint, tx_id string, pay_ts timestamp, receipt_ts timestamp, "
+                        "pay_channel string").drop("batch_id")
+
+
+def order_receipt_interval_join_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, ckpt = _work(spark, "order_receipt_interval_join_stream")
+    order_receipt_interval_join_stream(stream_table(spark, tables_dir, "order_log"),
+                                       stream_table(spark, tables_dir, "receipt_log"), out, ckpt)
+    return read_interval_join(spark, out)
