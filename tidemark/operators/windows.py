@@ -124,31 +124,30 @@ def tail_trimmed_window_counts(df: DataFrame, ts: str, keys, size, slide, n: int
                                ties: Sequence[Column]) -> DataFrame:
     """Window counts sufficient for an exact top ``n`` when many keys occur only once per window.
 
-    A key's pane count is *isolated* when it is 1 and no other pane of the key
-    lies close enough to share a window with it; such a key counts exactly 1
-    in every window holding that pane.  All other (*dense*) pane counts are
-    copied into their windows and summed as usual.  Of the isolated ones,
-    only the first ``n`` of each pane in tie order can rank among a window's
-    count-1 keys, so only those are copied.  On a long tail of rare keys this
-    copies a bounded number of rows per pane instead of every row.
-
-    Finding close panes pairs each pane row with the key's previous pane,
-    chunked per key and hour, so a hot key is not scanned in one task.
+    A key's pane count is *isolated* when it is the key's only row in the
+    surrounding three window-long blocks (its own block and both neighbours):
+    then no other row of the key can share a window with it, so the key
+    counts exactly 1 in every window holding that pane.  All other (*dense*)
+    pane counts are copied into their windows and summed as usual.  Of the
+    isolated ones, only the first ``n`` of each pane in tie order can rank
+    among a window's count-1 keys, so only those are copied.  On a long tail
+    of rare keys this copies a bounded number of rows per pane instead of
+    every row.  The test uses block counts only: hash aggregations and a
+    join, no per-key sort.
     """
-    from tidemark.operators.sequences import with_previous
-
     keys = _keys(keys)
     size_us, slide_us = duration_us(size), duration_us(slide)
     if size_us % slide_us:
         raise ValueError("window size must be a whole multiple of the slide")
     pane_us = pane_width_us(size, slide)
     panes = df.groupBy(floor_to(ts, pane_us / 1e6).alias("_p"), *keys).agg(F.count(F.lit(1)).alias("_n"))
-    prev = with_previous(panes, keys, "_p", ["_p"], ["_p"], chunk=F.floor(F.col("_p") / F.lit(3_600_000_000)))
-    close = prev.filter(F.col("_p") - F.col("prev__p") <= F.lit(size_us - pane_us))
-    near = close.select("_p", *keys).unionByName(close.select(F.col("prev__p").alias("_p"), *keys)).distinct() \
-        .withColumn("_near", F.lit(True))
-    marked = panes.join(near, ["_p", *keys], "left").withColumn(
-        "_dense", (F.col("_n") >= 2) | F.coalesce(F.col("_near"), F.lit(False)))
+    block = F.floor(F.col("_p") / F.lit(size_us))
+    blocks = panes.groupBy(block.alias("_b"), *keys).agg(F.sum("_n").alias("_bn"))
+    around = (blocks.select(F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)).alias("_b"), *keys, "_bn")
+              .groupBy("_b", *keys).agg(F.sum("_bn").alias("_around")))
+    lonely = around.filter(F.col("_around") == 1).select("_b", *keys, F.lit(True).alias("_lonely"))
+    marked = panes.withColumn("_b", block).join(lonely, ["_b", *keys], "left").withColumn(
+        "_dense", ~F.coalesce(F.col("_lonely"), F.lit(False)))
     last_start = F.col("_p") - F.pmod(F.col("_p"), F.lit(slide_us))
     ends = F.explode(F.sequence(last_start + F.lit(slide_us), last_start + F.lit(size_us), F.lit(slide_us))).alias("_we")
     dense = (marked.filter("_dense").select(ends, *keys, "_n")
