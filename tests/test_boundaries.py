@@ -25,7 +25,7 @@ def readings(spark, rows):
 
 
 def brute_rising(rows, duration=5.0):
-    """Reference state machine over (sensor, t, level) rows, one reading at a time."""
+    """Brute-force state machine over (sensor, t, level) rows, one reading at a time."""
     out = []
     by = {}
     for s, t, lv in sorted(set(rows), key=lambda r: (r[0], r[1])):
