@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import duration_us, slot_hash, ts_from_us, floor_to
+from tidemark.operators.sequences import running_aggregates
 from tidemark.operators.windows import tumbling_window, windowed_top_n
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import SCHEMAS, read_table
@@ -88,23 +89,20 @@ def hourly_visitor_slots(behavior: DataFrame, size="1 hour", multiplier: int = 6
 def early_firing_visitor_counts(behavior: DataFrame, size="1 hour") -> DataFrame:
     """Distinct viewers of each window so far, at every distinct view time in it.
 
-    A user counts from their first view in the window.  New users per (window,
-    time) and the distinct view times are both small per window (at most one
-    row per time in the window), so the running sum sorts only those.
+    A user counts from their first view in the window.  New users per
+    (window, time) are summed in time order with a chunked running sum (per
+    window and minute), so a busy window is still spread over many tasks.
     Returns ``window_end, ts, uv_so_far``.
     """
-    from pyspark.sql import Window
-
     size_us = duration_us(size)
     v = views(behavior).select("user_id", "ts", floor_to("ts", size).alias("_ws"))
     first_seen = v.groupBy("_ws", "user_id").agg(F.min("ts").alias("ts"))
     new_users = first_seen.groupBy("_ws", "ts").agg(F.count(F.lit(1)).alias("_new"))
     times = v.select("_ws", "ts").distinct()
-    w = Window.partitionBy("_ws").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = times.join(new_users, ["_ws", "ts"], "left").withColumn(
-        "uv_so_far", F.sum(F.coalesce("_new", F.lit(0))).over(w).cast("bigint")
-    )
-    return out.select(ts_from_us(F.col("_ws") + F.lit(size_us)).alias("window_end"), "ts", "uv_so_far")
+    joined = times.join(new_users, ["_ws", "ts"], "left").withColumn("_new", F.coalesce("_new", F.lit(0)))
+    out = running_aggregates(joined, "_ws", "ts", ["ts"], "_new", chunk="1 minute", prefix="_r_")
+    return out.select(ts_from_us(F.col("_ws") + F.lit(size_us)).alias("window_end"), "ts",
+                      F.col("_r_sum").cast("bigint").alias("uv_so_far"))
 
 
 def behavior_type_counts(behavior: DataFrame) -> DataFrame:
