@@ -733,6 +733,24 @@ q AS (SELECT *, row_number() OVER (PARTITION BY first_reading_id ORDER BY yts, s
 SELECT sensor_id, first_reading_id, CAST(k AS INTEGER) AS repeats, second_reading_id AS last_reading_id FROM q WHERE k <= 3
 """
 
+SENSOR_RISING_ALERT_SQL = f"""
+WITH RECURSIVE {_READINGS_CTE},
+q AS (SELECT sensor_id, epoch_us(ts) AS t, level,
+             row_number() OVER (PARTITION BY sensor_id ORDER BY ts, reading_id) AS i FROM r),
+s(sensor_id, i, last, deadline, alert) AS (
+  SELECT DISTINCT sensor_id, CAST(0 AS BIGINT), 0, CAST(NULL AS BIGINT), CAST(NULL AS BIGINT) FROM q
+  UNION ALL
+  SELECT q.sensor_id, q.i, q.level,
+         CASE WHEN q.level > s.last THEN coalesce(CASE WHEN s.deadline IS NOT NULL AND q.t > s.deadline THEN NULL
+                                                       ELSE s.deadline END, q.t + 5000000) END,
+         CASE WHEN s.deadline IS NOT NULL AND q.t > s.deadline THEN s.deadline END
+  FROM s JOIN q ON q.sensor_id = s.sensor_id AND q.i = s.i + 1),
+n AS (SELECT sensor_id, max(i) AS i FROM q GROUP BY sensor_id)
+SELECT sensor_id, make_timestamp(alert) AS alert_ts FROM s WHERE alert IS NOT NULL
+UNION ALL
+SELECT s.sensor_id, make_timestamp(s.deadline) FROM s JOIN n USING (sensor_id, i) WHERE s.deadline IS NOT NULL
+"""
+
 READING_GLOBAL_TOTALS_SQL = """
 SELECT count(*) AS rows, CAST(coalesce(sum(level), 0) AS BIGINT) AS level_sum,
        count(*) FILTER (WHERE level IS NULL) AS null_levels FROM sensor_readings
