@@ -751,6 +751,12 @@ UNION ALL
 SELECT s.sensor_id, make_timestamp(s.deadline) FROM s JOIN n USING (sensor_id, i) WHERE s.deadline IS NOT NULL
 """
 
+WINDOW_USER_FUNCTION_SQL = """
+SELECT sensor_id, make_timestamp(b) AS window_start, make_timestamp(b + 5000000) AS window_end, count(*) AS readings,
+       CAST(median(level) AS DOUBLE) AS median_level, CAST(max(level) - min(level) AS INTEGER) AS level_range
+FROM (SELECT sensor_id, level, epoch_us(ts) // 5000000 * 5000000 AS b FROM sensor_readings) GROUP BY sensor_id, b
+"""
+
 READING_GLOBAL_TOTALS_SQL = """
 SELECT count(*) AS rows, CAST(coalesce(sum(level), 0) AS BIGINT) AS level_sum,
        count(*) FILTER (WHERE level IS NULL) AS null_levels FROM sensor_readings
