@@ -757,6 +757,18 @@ SELECT sensor_id, make_timestamp(b) AS window_start, make_timestamp(b + 5000000)
 FROM (SELECT sensor_id, level, epoch_us(ts) // 5000000 * 5000000 AS b FROM sensor_readings) GROUP BY sensor_id, b
 """
 
+SENSOR_KEYED_PROCESS_SQL = f"""
+WITH {_READINGS_CTE},
+b AS (SELECT *, CASE WHEN level < 50 THEN 'normal' WHEN level < 80 THEN 'warn' ELSE 'alarm' END AS band FROM r)
+SELECT sensor_id, 'reading' AS kind, reading_id, ts, level,
+       lag(level) OVER w AS previous_level,
+       avg(level) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS recent_mean,
+       count(*) OVER (PARTITION BY sensor_id, band ORDER BY ts, reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS band_seen
+FROM b WINDOW w AS (PARTITION BY sensor_id ORDER BY ts, reading_id)
+UNION ALL
+SELECT sensor_id, 'timer', NULL, min(ts) + INTERVAL 5 SECOND, NULL, NULL, NULL, NULL FROM r GROUP BY sensor_id
+"""
+
 READING_GLOBAL_TOTALS_SQL = """
 SELECT count(*) AS rows, CAST(coalesce(sum(level), 0) AS BIGINT) AS level_sum,
        count(*) FILTER (WHERE level IS NULL) AS null_levels FROM sensor_readings
