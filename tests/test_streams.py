@@ -243,3 +243,18 @@ def test_interval_join_stream_restart_equals_batch(spark, sf001, scratch):
     run()
     run()
     assert rows_of_spark(jobs.read_interval_join(spark, out)) == rows_of_spark(orders.order_receipt_interval_join(o, r))
+
+
+def test_coupon_abuse_stream_restart_equals_batch(spark, sf001, scratch):
+    from tidemark.plans import applogs
+    from tidemark.sources.app_log import decode_events
+
+    # a made-up heartbeat payload far in the future
+    payload = '{"logType":"event","mid":"heartbeat","uid":"hb","eventId":"heartbeat","ts":4102444800000}'
+    out, quarantine, ckpt = (os.path.join(scratch, x) for x in ("out", "quarantine", "ckpt"))
+    replay_with_restart(spark, sf001, scratch, "app_log", (2**62, payload),
+                        lambda s: jobs.coupon_abuse_stream(s, out, quarantine, ckpt, heartbeat=F.col("mid") == "heartbeat"))
+    got = rows_of_spark(jobs.read_coupon_alerts(spark, out))
+    assert got and got == rows_of_spark(applogs.coupon_abuse(decode_events(read_table(spark, sf001, "app_log")),
+                                                             materialize=False))
+    assert spark.read.parquet(quarantine).count() > 0
