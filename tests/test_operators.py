@@ -256,3 +256,20 @@ def test_tail_trimmed_counts_rank_like_plain_counts(spark, folder):
     plain = sorted(map(tuple, windowed_top_n(clicks, "ts", ["user_id", "ad_id"], "1 hour", "5 minutes", 3, trim_tail=False).collect()))
     trimmed = sorted(map(tuple, windowed_top_n(clicks, "ts", ["user_id", "ad_id"], "1 hour", "5 minutes", 3, trim_tail=True).collect()))
     assert plain == trimmed and plain
+
+
+def test_slot_hash_closed_form_matches_the_fold(spark):
+    from tidemark.functions import slot_hash
+
+    def fold(text, m=61, bits=30):
+        h = 0
+        for ch in text:
+            h = (h * m + ord(ch)) % (1 << bits)
+        return h
+
+    values = [0, 7, 123, 9999999999, 2**63 - 1, -42]
+    df = spark.createDataFrame([(v,) for v in values], "v bigint")
+    got = [r.h for r in df.select(slot_hash("v").alias("h")).collect()]
+    assert got == [fold(str(abs(v))) for v in values]
+    long_text = spark.createDataFrame([("x" * 40,)], "t string")
+    assert long_text.select(slot_hash("t").alias("h")).first().h == fold("x" * 40)
