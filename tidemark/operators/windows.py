@@ -18,6 +18,16 @@ from pyspark.sql import functions as F
 from tidemark.functions import col_of, duration_us, floor_to, pane_width_us, ts_from_us
 
 
+def window_ends(pane: Column, size_us: int, slide_us: int) -> Column:
+    """The ends of all sliding windows holding a pane that starts at ``pane`` (epoch microseconds).
+
+    A literal list of offsets from the pane's last window start, so the copy
+    stays in generated code; one entry per window, ``size / slide`` in all.
+    """
+    last_start = pane - F.pmod(pane, F.lit(slide_us))
+    return F.array(*[last_start + F.lit(k * slide_us) for k in range(1, size_us // slide_us + 1)])
+
+
 def _keys(keys) -> list[str]:
     if keys is None:
         return []
@@ -59,13 +69,7 @@ def sliding_counts(df: DataFrame, ts: str, size, slide, keys=None, weight: str |
     amount = F.sum(col_of(weight)) if weight else F.count(F.lit(1))
     panes = df.groupBy(floor_to(ts, pane_us / 1e6).alias("_pane"), *keys).agg(amount.alias("_n"))
     # A pane [p, p + pane) lies in the windows starting at multiples of slide in (p - size, p].
-    last_start = F.col("_pane") - F.pmod(F.col("_pane"), F.lit(slide_us))
-    first_start = last_start - F.lit(size_us - slide_us)
-    per_window = panes.select(
-        F.explode(F.sequence(first_start + F.lit(size_us), last_start + F.lit(size_us), F.lit(slide_us))).alias("_we"),
-        *keys,
-        "_n",
-    )
+    per_window = panes.select(F.explode(window_ends(F.col("_pane"), size_us, slide_us)).alias("_we"), *keys, "_n")
     out = per_window.groupBy("_we", *keys).agg(F.sum("_n").alias("count"))
     return out.select(
         ts_from_us(F.col("_we") - F.lit(size_us)).alias("window_start"),
@@ -148,8 +152,7 @@ def tail_trimmed_window_counts(df: DataFrame, ts: str, keys, size, slide, n: int
     lonely = around.filter(F.col("_around") == 1).select("_b", *keys, F.lit(True).alias("_lonely"))
     marked = panes.withColumn("_b", block).join(lonely, ["_b", *keys], "left").withColumn(
         "_dense", ~F.coalesce(F.col("_lonely"), F.lit(False)))
-    last_start = F.col("_p") - F.pmod(F.col("_p"), F.lit(slide_us))
-    ends = F.explode(F.sequence(last_start + F.lit(slide_us), last_start + F.lit(size_us), F.lit(slide_us))).alias("_we")
+    ends = F.explode(window_ends(F.col("_p"), size_us, slide_us)).alias("_we")
     dense = (marked.filter("_dense").select(ends, *keys, "_n")
              .groupBy("_we", *keys).agg(F.sum("_n").alias("count")))
     isolated = top_n(marked.filter(~F.col("_dense")), "_p", ties, n, rank_col="_r") \
