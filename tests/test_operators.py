@@ -258,7 +258,7 @@ def test_tail_trimmed_counts_rank_like_plain_counts(spark, folder):
     assert plain == trimmed and plain
 
 
-def test_slot_hash_closed_form_matches_the_fold(spark):
+def test_slot_hash_matches_a_plain_fold(spark):
     from tidemark.functions import slot_hash
 
     def fold(text, m=61, bits=30):
