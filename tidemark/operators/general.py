@@ -29,22 +29,11 @@ def co_map(left: DataFrame, right: DataFrame, left_cols: list[Column], right_col
     return left.select(*left_cols, F.lit(0).alias(side)).unionByName(right.select(*right_cols, F.lit(1).alias(side)))
 
 
-def partition_by_key(df: DataFrame, key, n: int | None = None) -> DataFrame:
-    """Hash-partition rows by key so later joins and aggregations on it need no further shuffle."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.repartition(n, *keys) if n else df.repartition(*keys)
-
-
 def write_by_rule(df: DataFrame, rule: Column, path: str, name: str = "bucket", mode: str = "overwrite") -> None:
     """Write rows into one folder per value of a custom rule (for example a key range)."""
     df.withColumn(name, rule).write.mode(mode).partitionBy(name).parquet(path)
 
 
-def rebalance(df: DataFrame, n: int, shuffle: bool = False) -> DataFrame:
-    """``n`` partitions: merge without a shuffle (``coalesce``), or redistribute evenly (``repartition``)."""
-    return df.repartition(n) if shuffle or n > df.rdd.getNumPartitions() else df.coalesce(n)
-
-
 def partition_profile(df: DataFrame, bucket: Column | None, value: str) -> DataFrame:
     """Per bucket: rows and maximum, plus the sum of the maxima over all buckets.
 
@@ -74,15 +63,6 @@ def reuse(df: DataFrame, durable: bool = False) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def sum_by_key(df: DataFrame, key, value: str, out: str = "total") -> DataFrame:
-    """Sum per key; partial sums are combined before the shuffle."""
-    return df.groupBy(key).agg(F.sum(value).alias(out))
-
-
-def count_by_key(df: DataFrame, key, out: str = "count") -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(out))
-
-
 def group_members(df: DataFrame, key_expr: Column, value: str, partitions: int | None = None) -> DataFrame:
     """Members per computed key (such as a first letter), as ``key, member`` rows sorted by key and member.
 
@@ -105,10 +85,6 @@ def int_mean_by_key(df: DataFrame, key, value: str, out: str = "mean") -> DataFr
     return df.groupBy(key).agg(F.try_divide(F.sum(value), F.count(value)).cast("bigint").alias(out))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    return df.distinct()
-
-
 def changelog(df: DataFrame, key, ts: str, order: list[str], value: str | None = None,
               chunk=DEFAULT_CHUNK) -> DataFrame:
     """A running per-key total as a changelog: the first row adds; later rows retract the old total, then add.

@@ -1,4 +1,7 @@
-"""Joins: size-checked broadcast lookups, semi joins, interval joins and cogroup."""
+"""Joins: lookups, semi joins, interval joins and cogroup.
+
+Spark broadcasts a side when its size in bytes allows it, also at run time.
+"""
 
 from __future__ import annotations
 
@@ -7,26 +10,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import duration_us
 
-# Largest dimension (in rows) that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged (a shuffle join).
-
-    Counting the dimension is one cheap job; it turns the broadcast from a guess
-    into a proven bound.
-    """
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension only when it is proven small."""
-    return fact.join(checked_broadcast(dim, max_rows), on, how)
-
-
 def broadcast_lookup(df: DataFrame, dim: DataFrame, key: str, value: str, seq: str | None = None,
-                     default=0, out_col: str | None = None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                     default=0, out_col: str | None = None) -> DataFrame:
     """Look up ``value`` by ``key`` in a dimension; a miss gives ``default``.
 
     When the dimension repeats a key, the row with the largest ``seq`` wins
@@ -37,31 +22,35 @@ def broadcast_lookup(df: DataFrame, dim: DataFrame, key: str, value: str, seq: s
         dim = dim.groupBy(key).agg(F.max_by(value, seq).alias(value))
     else:
         dim = dim.select(key, value).dropDuplicates([key])
-    joined = lookup_join(df, dim.withColumnRenamed(value, "_v"), key, "left", max_rows)
+    joined = df.join(dim.withColumnRenamed(value, "_v"), key, "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_v"), F.lit(default))).drop("_v")
 
 
-def semi_join(df: DataFrame, keys: DataFrame, on, max_rows: int = BROADCAST_MAX_ROWS, bounded: bool = False) -> DataFrame:
+def semi_join(df: DataFrame, keys: DataFrame, on, bounded: bool = False) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``keys``.
 
-    ``bounded`` says ``keys`` has at most ``max_rows`` rows by construction
-    (for example the result of ``limit``), so it is broadcast without counting.
+    ``bounded`` says ``keys`` is small by construction (for example the result
+    of ``limit``), so it is broadcast.
     """
     k = keys.select(*([on] if isinstance(on, str) else on)).distinct()
-    return df.join(F.broadcast(k) if bounded else checked_broadcast(k, max_rows), on, "left_semi")
+    return df.join(F.broadcast(k) if bounded else k, on, "left_semi")
 
 
 def interval_join(a: DataFrame, b: DataFrame, key: str, a_ts: str, b_ts: str, lower="-15 seconds",
                   upper="15 seconds") -> DataFrame:
     """Pairs with equal ``key`` and ``b_ts`` in ``[a_ts + lower, a_ts + upper]`` (both bounds inclusive).
 
-    An equi-join on the key with a range condition; repeated rows on either
-    side multiply matches.  Both inputs must use distinct column names except
+    Rows meet in time buckets as wide as the interval, so a key with very many
+    rows is spread over them; repeated rows on either side multiply matches.  Both inputs must use distinct column names except
     for ``key``.
     """
     lo, hi = duration_us(lower), duration_us(upper)
     gap = F.unix_micros(F.col(b_ts)) - F.unix_micros(F.col(a_ts))
-    return a.join(b, key).filter((gap >= F.lit(lo)) & (gap <= F.lit(hi)))
+    width = max(1, hi - lo)
+    bucket = lambda ts, shift: F.floor((F.unix_micros(F.col(ts)) + F.lit(shift)) / F.lit(width))
+    first = a.withColumn("_bucket", F.explode(F.array_distinct(F.array(bucket(a_ts, lo), bucket(a_ts, hi)))))
+    second = b.withColumn("_bucket", bucket(b_ts, 0))
+    return first.join(second, [key, "_bucket"]).filter((gap >= F.lit(lo)) & (gap <= F.lit(hi))).drop("_bucket")
 
 
 def cogroup(a: DataFrame, b: DataFrame, key: str, a_value: str, b_value: str,

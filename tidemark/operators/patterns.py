@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import duration_us
 from tidemark.operators.sequences import DEFAULT_CHUNK, running_aggregates, sequence_positions, with_previous
-from tidemark.operators.windows import top_n
 
 
 def _keys(key) -> list[str]:
@@ -106,17 +105,21 @@ def match_repeated(df: DataFrame, key, ts: str, order: Sequence[str], first: Col
                    columns: Sequence[str], times=(1, 3), within="3 seconds") -> DataFrame:
     """For each ``first`` row, one match per repeat count k in ``times``: the k-th later ``second`` row within the limit.
 
-    Returns the key, ``first_<c>``, ``repeats`` and ``last_<c>`` (the k-th row).
+    ``second`` rows are numbered, so each match is one equi-join row and no
+    pairs are built.  Returns the key, ``first_<c>``, ``repeats`` and ``last_<c>`` (the k-th row).
     """
     lo, hi = times
     keys = _keys(key)
-    pairs = match_followed_by_any(df, keys, ts, order, first, second, columns, within)
-    ident = [F.col("first_" + c) for c in dict.fromkeys([*order, *columns])]
-    grouped = pairs.withColumn("_id", F.struct(*keys, *ident))
-    ranked = top_n(grouped, "_id", [F.col("second_" + o) for o in order], hi, rank_col="repeats")
-    return ranked.filter(F.col("repeats") >= lo).select(
-        *keys, *["first_" + c for c in columns], F.col("repeats").cast("int").alias("repeats"),
-        *[F.col("second_" + c).alias("last_" + c) for c in columns])
+    tagged = df.withColumn("_a", F.coalesce(first, F.lit(False))).withColumn("_b", F.coalesce(second, F.lit(False)).cast("int"))
+    counted = running_aggregates(tagged, keys, ts, order, "_b", prefix="_r_")
+    cols = list(dict.fromkeys([*columns, ts]))
+    firsts = counted.filter("_a").select(*keys, "_r_sum", *[F.col(c).alias("first_" + c) for c in cols],
+                                         F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("repeats"))
+    firsts = firsts.withColumn("_n", F.col("_r_sum") + F.col("repeats")).drop("_r_sum")
+    seconds = counted.filter("_b = 1").select(*keys, F.col("_r_sum").alias("_n"), *[F.col(c).alias("last_" + c) for c in cols])
+    close = F.unix_micros("last_" + ts) - F.unix_micros("first_" + ts) < F.lit(duration_us(within))
+    return firsts.join(seconds, [*keys, "_n"]).filter(close).select(
+        *keys, *["first_" + c for c in columns], "repeats", *["last_" + c for c in columns])
 
 
 def number_in_order(df: DataFrame, key, ts: str, order: Sequence[str], chunk=DEFAULT_CHUNK) -> DataFrame:

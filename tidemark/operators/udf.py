@@ -42,9 +42,12 @@ def int_mean_udaf() -> Callable:
 
 
 def typed_aggregate(df: DataFrame, key: str, value: str, zero, add: Callable, merge: Callable, finish: Callable,
-                    result_type: str) -> DataFrame:
+                    result_type: str, start=None) -> DataFrame:
     """A mergeable aggregate written in Python: partials per key and partition, then one merge per key.
 
+    ``zero`` is the accumulator of no rows, which merging must leave without
+    effect; ``start``, if given, is merged once into every key's result.
+
     ``add(acc, values: pd.Series)`` folds a batch into an accumulator; ``merge``
     combines two accumulators; ``finish`` gives the result.  Partials are
     computed map-side with ``mapInPandas`` (one row per key and partition), so
@@ -52,6 +55,9 @@ def typed_aggregate(df: DataFrame, key: str, value: str, zero, add: Callable, me
     """
     import pickle
 
+    if merge(zero, zero) != zero:
+        raise ValueError("zero has to be neutral; give a start value as start")
+
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict = {}
         for b in batches:
@@ -64,7 +70,7 @@ def typed_aggregate(df: DataFrame, key: str, value: str, zero, add: Callable, me
     part = df.select(key, value).mapInPandas(partials, f"{key} {key_type}, _acc binary")
 
     def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = zero
+        acc = zero if start is None else start
         for blob in pdf["_acc"]:
             acc = merge(acc, pickle.loads(blob))
         return pd.DataFrame({key: [pdf[key].iloc[0]], "result": [finish(acc)]})

@@ -137,14 +137,17 @@ def tail_trimmed_window_counts(df: DataFrame, ts: str, keys, size, slide, n: int
     among a window's count-1 keys, so only those are copied.  On a long tail
     of rare keys this copies a bounded number of rows per pane instead of
     every row.  The test uses block counts only: hash aggregations and a
-    join, no per-key sort.
+    join, no per-key sort.  The pane counts are written to the shared
+    checkpoint folder once, so the input is read and counted a single time.
     """
+    from tidemark.operators.general import reuse
+
     keys = _keys(keys)
     size_us, slide_us = duration_us(size), duration_us(slide)
     if size_us % slide_us:
         raise ValueError("window size must be a whole multiple of the slide")
     pane_us = pane_width_us(size, slide)
-    panes = df.groupBy(floor_to(ts, pane_us / 1e6).alias("_p"), *keys).agg(F.count(F.lit(1)).alias("_n"))
+    panes = reuse(df.groupBy(floor_to(ts, pane_us / 1e6).alias("_p"), *keys).agg(F.count(F.lit(1)).alias("_n")), durable=True)
     block = F.floor(F.col("_p") / F.lit(size_us))
     blocks = panes.groupBy(block.alias("_b"), *keys).agg(F.sum("_n").alias("_bn"))
     around = (blocks.select(F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)).alias("_b"), *keys, "_bn")
@@ -255,25 +258,6 @@ def session_windows(df: DataFrame, ts: str, key, gap, aggs: Sequence[Column] | N
     )
 
 
-def windowed_top_n_text(df: DataFrame, ts: str, key: str, size, slide, n: int) -> DataFrame:
-    """``windowed_top_n`` for one long text key, ties broken by the text ascending.
-
-    Window counts are computed under a 64-bit hash of the text, so the copied
-    pane counts carry 8 bytes instead of the text.  Each window keeps its rows
-    with ``rank() <= n`` by count (every row tied with the n-th is kept), and
-    only those get their text back to break ties.  If two texts share a hash
-    the hash would merge them, so then the texts themselves are the key.
-    """
-    keyed = df.select(ts, key, F.xxhash64(key).alias("_h"))
-    names = keyed.select("_h", key).distinct()
-    if names.groupBy("_h").count().filter(F.col("count") > 1).limit(1).count():
-        return windowed_top_n(df, ts, [key], size, slide, n)
-    counts = sliding_counts(keyed, ts, size, slide, ["_h"])
-    tied = rank_top(counts, "window_end", [F.col("count").desc()], n, rank_col="_r")
-    ranked = top_n(tied.join(names, "_h"), "window_end", [F.col("count").desc(), F.col(key).asc()], n)
-    return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), key, "count")
-
-
 def with_event_time(df: DataFrame, ts: str, delay=None) -> DataFrame:
     """Declare ``ts`` as event time for a stream.
 

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import lookup_join
 from tidemark.operators.windows import top_n, windowed_top_n
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import read_table
@@ -84,7 +83,7 @@ def dedup_clicks(clicks: DataFrame) -> DataFrame:
 def clicks_with_area(clicks: DataFrame, cities: DataFrame) -> DataFrame:
     """Each click with the sales area of its city name; unknown or null cities give a null area."""
     dim = cities.select(F.col("city_name").alias("city"), "area")
-    return lookup_join(clicks.select(*CLICK_COLUMNS), dim, "city", "left").select(*CLICK_COLUMNS, "area")
+    return clicks.select(*CLICK_COLUMNS).join(dim, "city", "left").select(*CLICK_COLUMNS, "area")
 
 
 # --- jobs over a tables folder -------------------------------------------

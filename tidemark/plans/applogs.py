@@ -26,7 +26,7 @@ def run_routing(logs: DataFrame, archive_dir: str, routed_dir: str, quarantine_d
     """Archive every payload, quarantine non-objects, write routed payloads partitioned by topic.
 
     ``publish(routed)`` sends routed rows to a message queue (for example
-    ``sinks.kafka.write_kafka``); without it the topic folders are the output.
+    ``sinks.database.write_kafka``); without it the topic folders are the output.
     """
     logs.write.mode("overwrite").parquet(archive_dir)
     routed = route_app_logs(logs)
@@ -41,7 +41,8 @@ def coupon_abuse(events: DataFrame, size="5 minutes", slide="6 seconds", min_use
                  materialize: bool = True) -> DataFrame:
     """Devices where ``min_users`` or more accounts took coupons in a window and no item was clicked.
 
-    ``events`` are decoded event rows (``mid, uid, event_id, item_id, ts``).
+    ``events`` are decoded event rows (``mid, uid, event_id, item_id, ts``);
+    those without a ``mid`` belong to no device and are left out.
     Every sliding window is made of ``size / slide`` panes of ``gcd(size,
     slide)``.  The events are reduced once, per pane and device (coupon
     accounts and items, click count, event ids).  The alerting (window,
@@ -58,7 +59,7 @@ def coupon_abuse(events: DataFrame, size="5 minutes", slide="6 seconds", min_use
     pane_us = pane_width_us(size, slide)
     is_coupon = F.col("event_id") == "coupon"
     # One pass over the events: everything later steps need, per pane and device.
-    panes = events.groupBy(floor_to("ts", pane_us / 1e6).alias("_pane"), "mid").agg(
+    panes = events.filter(F.col("mid").isNotNull()).groupBy(floor_to("ts", pane_us / 1e6).alias("_pane"), "mid").agg(
         F.collect_set(F.when(is_coupon, F.col("uid"))).alias("_uids"),
         F.collect_set(F.when(is_coupon, F.col("item_id").cast("string"))).alias("_items"),
         F.count_if(F.col("event_id") == "clickItem").alias("_clicks"),
@@ -91,10 +92,10 @@ def _logs(spark, tables_dir):
     return read_table(spark, tables_dir, "app_log")
 
 
-def route_app_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_app_logs_job(spark: SparkSession, tables_dir: str, publish=None) -> DataFrame:
     work = new_work_dir(spark, "route_app_logs")
     routed_dir = os.path.join(work, "routed")
-    run_routing(_logs(spark, tables_dir), os.path.join(work, "archive"), routed_dir, os.path.join(work, "quarantine"))
+    run_routing(_logs(spark, tables_dir), os.path.join(work, "archive"), routed_dir, os.path.join(work, "quarantine"), publish)
     return spark.read.schema("offset_id bigint, payload string, topic string").parquet(routed_dir).select(
         "offset_id", "topic", "payload")
 
@@ -113,11 +114,11 @@ def coupon_abuse_job(spark, tables_dir):
 # --- DuckDB statements of the same results, used by the tests ---------------
 
 _VALID_CTE = """v AS (SELECT offset_id, payload::JSON AS j FROM app_log
-  WHERE json_valid(payload) AND json_type(payload::JSON) = 'OBJECT' AND json_type(payload::JSON, '$.ts') IN ('UBIGINT', 'BIGINT')),
+  WHERE json_valid(payload) AND json_type(payload::JSON) = 'OBJECT' AND json_type(payload::JSON, '$.ts') IN ('UBIGINT', 'BIGINT', 'DOUBLE')),
 ev AS (SELECT offset_id, j->>'$.mid' AS mid, j->>'$.uid' AS uid, j->>'$.os' AS os, j->>'$.appId' AS app_id,
   j->>'$.area' AS area, j->>'$.eventId' AS event_id, TRY_CAST(j->>'$.pageId' AS BIGINT) AS page_id,
   TRY_CAST(j->>'$.nextPageId' AS BIGINT) AS next_page_id, TRY_CAST(j->>'$.itemId' AS BIGINT) AS item_id,
-  make_timestamp(CAST(j->>'$.ts' AS BIGINT) * 1000) AS ts FROM v WHERE j->>'$.logType' = 'event')"""
+  make_timestamp(CAST(floor(CAST(j->>'$.ts' AS DOUBLE)) AS BIGINT) * 1000) AS ts FROM v WHERE j->>'$.logType' = 'event')"""
 
 DECODE_APP_EVENTS_SQL = f"""
 WITH {_VALID_CTE}
@@ -133,7 +134,7 @@ COUPON_ABUSE_SQL = f"""
 WITH {_VALID_CTE},
 w AS (SELECT mid, uid, event_id, CAST(item_id AS VARCHAR) AS item,
              unnest(range(t - (t % 6000000) + 6000000, t - (t % 6000000) + 306000000, 6000000)) AS we
-      FROM (SELECT *, epoch_us(ts) AS t FROM ev)),
+      FROM (SELECT *, epoch_us(ts) AS t FROM ev WHERE mid IS NOT NULL)),
 g AS (SELECT we, mid, list_sort(list(DISTINCT uid) FILTER (WHERE event_id = 'coupon')) AS uids,
              list_sort(list(DISTINCT item) FILTER (WHERE event_id = 'coupon' AND item IS NOT NULL)) AS item_ids,
              list_sort(list(event_id)) AS events, count(*) FILTER (WHERE event_id = 'clickItem') AS clicks

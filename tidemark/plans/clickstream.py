@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import id_list, parse_time, sentinel_to_null, text_null
-from tidemark.operators.joins import broadcast_lookup, checked_broadcast, semi_join
+from tidemark.operators.joins import broadcast_lookup, semi_join
 from tidemark.operators.sequences import with_previous
 from tidemark.operators.windows import rank_top, top_n
 from tidemark.session import new_work_dir
@@ -79,7 +79,7 @@ def top_sessions_per_category(actions: DataFrame, n: int = 10, k: int = 10) -> D
     """For each of the ``n`` top categories, the ``k`` sessions that clicked it most (ties by session id)."""
     cats = top_categories(actions, n).select(F.col("category_id").alias("click_category_id"))
     clicks = semi_join(clean_actions(actions).select("click_category_id", "session_id"), cats, "click_category_id",
-                       max_rows=n, bounded=True)
+                       bounded=True)
     counts = clicks.groupBy("click_category_id", "session_id").agg(F.count(F.lit(1)).alias("clicks"))
     ranked = top_n(counts, "click_category_id", [F.col("clicks").desc(), F.col("session_id")], k)
     return ranked.select(F.col("click_category_id").alias("category_id"), F.col("rank").cast("int").alias("rank"),
@@ -151,16 +151,19 @@ def page_dwell_time(actions: DataFrame) -> DataFrame:
 # --- products ---------------------------------------------------------------
 
 def product_clicks(actions: DataFrame, cities: DataFrame, products: DataFrame) -> DataFrame:
-    """Click rows with their city name, area and product name; clicks on unknown cities or products drop out."""
+    """Clicks per city and product, with city name, area and product name; unknown cities and products drop out.
+
+    Clicks are counted before the joins, so these see one row per city and product.
+    """
     clicks = clean_actions(actions).filter(F.col("click_product_id").isNotNull()).select(
-        "city_id", F.col("click_product_id").alias("product_id"))
-    j = clicks.join(checked_broadcast(cities.select("city_id", "city_name", "area")), "city_id")
-    return j.join(checked_broadcast(products.select("product_id", "product_name")), "product_id")
+        "city_id", F.col("click_product_id").alias("product_id")).groupBy("city_id", "product_id").agg(F.count("*").alias("clicks"))
+    j = clicks.join(cities.select("city_id", "city_name", "area"), "city_id")
+    return j.join(products.select("product_id", "product_name"), "product_id")
 
 
 def top_products_per_area(actions: DataFrame, cities: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
     """Product names with ``rank() <= n`` by clicks in each area; ties can give more than ``n`` rows."""
-    counts = product_clicks(actions, cities, products).groupBy("area", "product_name").agg(F.count(F.lit(1)).alias("clicks"))
+    counts = product_clicks(actions, cities, products).groupBy("area", "product_name").agg(F.sum("clicks").alias("clicks"))
     ranked = rank_top(counts, "area", [F.col("clicks").desc()], n)
     return ranked.select("area", "product_name", "clicks", F.col("rank").cast("int").alias("rank"))
 
@@ -186,7 +189,7 @@ def top_products_with_city_share(actions: DataFrame, cities: DataFrame, products
                                  label: str = OTHERS_LABEL) -> DataFrame:
     """``top_products_per_area`` with a remark of the two leading cities' shares and the rest."""
     clicks = product_clicks(actions, cities, products)
-    per_city = clicks.groupBy("area", "product_name", "city_name").agg(F.count(F.lit(1)).alias("clicks"))
+    per_city = clicks.groupBy("area", "product_name", "city_name").agg(F.sum("clicks").alias("clicks"))
     counts = per_city.groupBy("area", "product_name").agg(F.sum("clicks").alias("clicks"))
     ranked = rank_top(counts, "area", [F.col("clicks").desc()], n)
     remarks = city_remark(per_city.join(ranked.select("area", "product_name"), ["area", "product_name"], "left_semi"),
@@ -231,13 +234,15 @@ def ingest_visit_actions(spark: SparkSession, actions: DataFrame, table: str, lo
     """
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({INGESTED_SCHEMA}) USING parquet LOCATION '{location}'")
     a = clean_actions(actions)
-    good = a.filter(F.col("action_ts").isNotNull()).select(
-        F.to_date("action_date").alias("action_date"), "user_id", "session_id", "page_id", "action_ts",
+    date = F.col("action_date").try_cast("date")
+    good = a.filter(F.col("action_ts").isNotNull() & date.isNotNull()).select(
+        date.alias("action_date"), "user_id", "session_id", "page_id", "action_ts",
         "search_keyword", "click_category_id", "click_product_id", "order_category_ids", "order_product_ids",
         "pay_category_ids", "pay_product_ids", "city_id")
     good.write.insertInto(table, overwrite=True)
-    actions.filter(parse_time("action_time", ACTION_TIME_FORMAT).isNull()).withColumn(
-        "reason", F.lit("unparsable action_time")).write.mode("append").parquet(quarantine_dir)
+    reason = F.when(parse_time("action_time", ACTION_TIME_FORMAT).isNull(), "unparsable action_time").when(
+        date.isNull(), "unparsable action_date")
+    actions.withColumn("reason", reason).filter(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_dir)
     return spark.table(table)
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import duration_us, slot_hash, ts_from_us, floor_to
@@ -148,17 +150,33 @@ def ingest_user_behavior_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- sampling ---------------------------------------------------------------
 
-def sample_bernoulli(df: DataFrame, fraction: float = 0.5, seed: int = 42) -> DataFrame:
-    """Each row kept at most once, independently with probability ``fraction``.
+#: What names a row of a table read from files, however the files are split.
+ROW_IN_FILE = ("_metadata.file_name", "_metadata.row_index")
 
-    Repeatable for the same seed and the same input partitioning.
-    """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+def _draw(seed: int, row: Sequence[str]) -> Column:
+    """A number in [0, 1) that depends on the seed and the row alone."""
+    return F.pmod(F.xxhash64(F.lit(seed), *row), F.lit(2**52)) / F.lit(float(2**52))
 
 
-def sample_poisson(df: DataFrame, rate: float = 2.0, seed: int = 42) -> DataFrame:
-    """Each row repeated a Poisson(``rate``) number of times."""
-    return df.sample(withReplacement=True, fraction=rate, seed=seed)
+def sample_bernoulli(df: DataFrame, fraction: float = 0.5, seed: int = 42, row: Sequence[str] = ROW_IN_FILE) -> DataFrame:
+    """Each row kept at most once, independently with probability ``fraction``.
+
+    ``row`` names columns that tell rows apart; the same seed and rows give the same sample.
+    """
+    return df.filter(_draw(seed, row) < fraction)
+
+
+def sample_poisson(df: DataFrame, rate: float = 2.0, seed: int = 42, row: Sequence[str] = ROW_IN_FILE) -> DataFrame:
+    """Each row repeated a Poisson(``rate``) number of times; repeatable as ``sample_bernoulli``."""
+    bounds, term, total = [], math.exp(-rate), 0.0
+    while total < 1 - 1e-12 and len(bounds) < 20 + 10 * rate:
+        total += term
+        bounds.append(total)
+        term *= rate / len(bounds)
+    drawn = _draw(seed, row)
+    times = sum((drawn >= F.lit(b)).cast("int") for b in bounds)
+    return df.select(*df.columns, F.explode(F.array_repeat(F.lit(True), times)).alias("_")).drop("_")
 
 
 # --- jobs over a tables folder ---------------------------------------------

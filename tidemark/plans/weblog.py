@@ -27,11 +27,9 @@ def hot_urls(requests: DataFrame, size="10 minutes", slide="5 seconds", n: int =
 
 
 def urls_on_date(requests: DataFrame, date: str | dt.date = "2026-05-03") -> DataFrame:
-    """URLs requested on one UTC date, duplicates kept (the date filter reaches the scan as a range)."""
+    """URLs requested on one UTC date, duplicates kept."""
     d = dt.date.fromisoformat(date) if isinstance(date, str) else date
-    start = dt.datetime.combine(d, dt.time())
-    end = start + dt.timedelta(days=1)
-    return requests.filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))).select("url")
+    return requests.filter(F.to_date("ts") == F.lit(d)).select("url")
 
 
 def parse_access_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def create_delimited_table(spark: SparkSession, table: str, ddl: str, location:
     """Create a catalog table over delimited text files at ``location``; returns the table name."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING csv "
-        f"OPTIONS (sep '{sep}', timestampFormat '{TIMESTAMP_TEXT}', nullValue '', emptyValue '') "
+        f"OPTIONS (sep '{sep}', timestampFormat '{TIMESTAMP_TEXT}', nullValue '', emptyValue '', "
+        f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false') "
         f"LOCATION '{location}'"
     )
     return table

@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 # Fields of both log types; ids other than the page and item numbers are text, ts is epoch ms.
 PAYLOAD_SCHEMA = (
     "logType string, mid string, uid string, os string, appId string, area string, channel string, "
-    "version string, eventId string, pageId bigint, nextPageId bigint, itemId bigint, ts bigint"
+    "version string, eventId string, pageId bigint, nextPageId bigint, itemId bigint, ts double"
 )
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(payload).isNotNull()
+    """True when the text is one JSON object with nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(payload).isNotNull() & alone, F.lit(False))
 
 
 def parse_payloads(logs: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``msg`` (the decoded struct) and ``reason`` (why a payload is invalid, or ``NULL``).
 
-    A payload is valid when it is a JSON object whose ``ts`` is a JSON integer.
+    A payload is valid when it is a JSON object whose ``ts`` is a JSON number; fractions of a millisecond are cut off.
     """
     p = F.col(payload)
     msg = F.from_json(p, PAYLOAD_SCHEMA)
+    msg = msg.withField("ts", F.floor(msg["ts"]).cast("bigint"))
     reason = (F.when(~is_json_object(p) | p.isNull(), F.lit("not a JSON object"))
               .when(msg["ts"].isNull(), F.lit("ts is not a number")))
     return logs.withColumn("msg", msg).withColumn("reason", reason)

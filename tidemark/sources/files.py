@@ -58,11 +58,6 @@ def scan_visit_actions(spark: SparkSession, path: str, sep: str = "_") -> DataFr
     )
 
 
-def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """CSV with a header and inferred column types (an extra pass over the data; prefer a schema)."""
-    return spark.read.option("header", True).option("inferSchema", True).option("sep", sep).csv(path)
-
-
 def scan_json(spark: SparkSession, path: str, schema: str | None = None, corrupt_column: str | None = None) -> DataFrame:
     """One JSON object per line; with ``corrupt_column`` malformed lines are kept there instead of failing."""
     r = spark.read
@@ -75,10 +70,6 @@ def scan_json(spark: SparkSession, path: str, schema: str | None = None, corrupt
     return r.json(path)
 
 
-def scan_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
-
-
 def sql_on_path(spark: SparkSession, fmt: str, path: str, query: str = "SELECT * FROM {src}") -> DataFrame:
     """Query files in place, without registering them: ``{src}`` stands for ``fmt.`path```."""
     return spark.sql(query.format(src=f"{fmt}.`{path}`"))
@@ -95,21 +86,6 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
     return spark.read.jdbc(url, table, properties=props)
 
 
-def load_delimited_table(spark: SparkSession, name: str, ddl: str, path: str, sep: str = "\t",
-                         database: str | None = None) -> DataFrame:
-    """Create a delimited-text catalog table over ``path`` (optionally in a database) and return it."""
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        name = f"{database}.{name}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING csv OPTIONS (sep '{sep}') LOCATION '{path}'")
-    return spark.table(name)
-
-
-def from_rows(spark: SparkSession, rows: list, schema: str) -> DataFrame:
-    """A small in-memory table, such as a lookup."""
-    return spark.createDataFrame(rows, schema)
-
-
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Text lines from a socket (for demonstrations; it is not fault tolerant)."""
     return spark.readStream.format("socket").option("host", host).option("port", port).load()

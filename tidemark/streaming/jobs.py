@@ -22,7 +22,7 @@ from tidemark.sources.app_log import decode_events, invalid_payloads
 from tidemark.sources.tables import stream_table
 from tidemark.streaming.processors import (ClickCap, CountChangelog, LoginFailPairs, OrderTimeout, Reconcile, RisingAlert,
                                           SensorDigest)
-from tidemark.streaming.runner import batch_writer, read_batches, run_to_end, split_batch_writer, use_rocksdb_state
+from tidemark.streaming.runner import batch_writer, read_batch, read_batches, run_to_end, split_batch_writer, use_rocksdb_state
 
 
 def _drop_heartbeats(df: DataFrame, heartbeat: Column | None, ts: str = "ts") -> DataFrame:
@@ -98,21 +98,15 @@ def running_unique_visitors_stream(behavior: DataFrame, out_dir: str, checkpoint
     """A running exact count of distinct viewers: seen users live in checkpointed state.
 
     ``dropDuplicates`` emits each user once, the first time they view; each
-    batch adds its new users to the previous batches' total.
+    batch adds its new users to the total of the batch before it, and fails if that is missing.
     """
     new_users = behavior.filter(F.col("behavior") == "pv").select("user_id").dropDuplicates(["user_id"])
     write = batch_writer(out_dir)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         before = 0
-        if os.path.isdir(out_dir) or "://" in out_dir:
-            try:
-                prev = read_batches(spark, out_dir, "uv bigint").filter(F.col("batch_id") < batch_id)
-                row = prev.orderBy(F.col("batch_id").desc()).select("uv").first()
-                before = row[0] if row else 0
-            except Exception:
-                before = 0
+        if batch_id > 0:
+            before = read_batch(batch.sparkSession, out_dir, batch_id - 1, "uv bigint").first()[0]
         write(batch.agg((F.lit(before) + F.count(F.lit(1))).alias("uv")), batch_id)
 
     run_to_end(new_users, checkpoint, add, "append")
@@ -130,8 +124,11 @@ def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def sensor_processing_time_stream(readings: DataFrame, out_dir: str, checkpoint: str, size="5 seconds") -> None:
-    """Readings per sensor in tumbling windows of arrival time (stamped when a row is read)."""
-    stamped = readings.withColumn("arrival_ts", F.current_timestamp())
+    """Readings per sensor in tumbling windows of arrival time (stamped when a row is read).
+
+    The watermark follows the arrival time, so windows leave the state soon after they end.
+    """
+    stamped = readings.withColumn("arrival_ts", F.current_timestamp()).withWatermark("arrival_ts", size)
     counts = stamped.groupBy(F.window("arrival_ts", size), "sensor_id").agg(F.count(F.lit(1)).alias("readings"))
     flat = counts.select("sensor_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                          "readings")
@@ -202,12 +199,18 @@ def order_status_stream(orders: DataFrame, out_dir: str, checkpoint: str, timeou
     run_to_end(out, checkpoint, batch_writer(out_dir))
 
 
-def read_order_status(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The upserted status table: the latest revision per order."""
+def read_order_status(spark: SparkSession, out_dir: str, timeout="900 seconds") -> DataFrame:
+    """The status table: each order's first create and first pay over all revisions, and what they mean.
+
+    A pay repeated after the order's state has expired is a revision that
+    knows no create; it doesn't undo an earlier one.
+    """
     b = read_batches(spark, out_dir, "order_id bigint, status string, create_us bigint, pay_us bigint, rev int")
-    last = latest(b, ["order_id"], ["batch_id", "rev"])
-    wait = F.when(F.col("create_us").isNotNull() & F.col("pay_us").isNotNull(),
-                  F.floor((F.col("pay_us") - F.col("create_us")) / F.lit(1_000_000)).cast("bigint"))
+    gap = F.col("pay_us") - F.col("create_us")
+    status = (F.when(F.col("create_us").isNull(), "no_create").when(F.col("pay_us").isNull(), "unpaid")
+              .when(gap <= duration_us(timeout), "paid").otherwise("paid_late"))
+    last = b.groupBy("order_id").agg(F.min("create_us").alias("create_us"), F.min("pay_us").alias("pay_us")).withColumn("status", status)
+    wait = F.floor(gap / F.lit(1_000_000)).cast("bigint")
     return last.select("order_id", "status", _micros_to_ts("create_us").alias("create_ts"),
                        _micros_to_ts("pay_us").alias("pay_ts"), wait.alias("wait_seconds"))
 
@@ -279,7 +282,7 @@ def coupon_abuse_stream(logs: DataFrame, out_dir: str, quarantine_dir: str, chec
     root = checkpoint
     run_to_end(invalid_payloads(logs).select("offset_id", "payload", "reason"), os.path.join(root, "quarantine"),
                batch_writer(quarantine_dir))
-    ev = _drop_heartbeats(decode_events(logs).withWatermark("ts", delay), heartbeat)
+    ev = _drop_heartbeats(decode_events(logs).withWatermark("ts", delay), heartbeat).filter(_kept(F.col("mid").isNotNull()))
     is_coupon = F.col("event_id") == "coupon"
     agg = ev.groupBy(F.window("ts", size, slide), "mid").agg(
         F.sort_array(F.collect_set(F.when(is_coupon, F.col("uid")))).alias("uids"),
@@ -309,7 +312,7 @@ def join_order_details_stream(orders: DataFrame, lines: DataFrame, out_dir: str,
     h = f"{duration_us(horizon) // 1_000_000} seconds"
     o = orders.withWatermark(orders_ts, h).select("o_orderkey", "o_custkey", "o_orderdate", F.col(orders_ts).alias("_ots"))
     detail_cols = ["l_orderkey", "l_linenumber", "l_partkey", "l_quantity", "l_extendedprice"]
-    lw = lines.withWatermark(lines_ts, h).dropDuplicatesWithinWatermark(detail_cols)
+    lw = lines.withWatermark(lines_ts, h).dropDuplicatesWithinWatermark([c for c in lines.columns if c != lines_ts])
     lw = lw.select(*detail_cols, F.col(lines_ts).alias("_lts"))
     bound = F.expr(f"_lts BETWEEN _ots - INTERVAL {duration_us(horizon) // 1_000_000} SECONDS "
                    f"AND _ots + INTERVAL {duration_us(horizon) // 1_000_000} SECONDS")
@@ -370,11 +373,7 @@ def late_rows_stream(readings: DataFrame, out_dir: str, too_late_dir: str, hwm_d
         spark = batch.sparkSession
         prior = None
         if batch_id > 0:
-            try:
-                prior = (read_batches(spark, hwm_dir, "hwm_us bigint").filter(F.col("batch_id") < batch_id)
-                         .agg(F.max("hwm_us")).first()[0])
-            except Exception:
-                prior = None
+            prior = read_batch(spark, hwm_dir, batch_id - 1, "hwm_us bigint").first()[0]
         rows = batch.select(seq, "sensor_id", "ts")
         if prior is not None:
             # an earlier-arriving marker row carrying the high-water mark of earlier batches
@@ -457,7 +456,7 @@ def early_firing_visitors_stream(behavior: DataFrame, out_dir: str, checkpoint:
         spark = batch.sparkSession
         new = batch.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
             F.count(F.lit(1)).alias("new"))
-        if batch_id > 0 and (os.path.isdir(out_dir) or "://" in out_dir):
+        if batch_id > 0:
             prev = latest(read_batches(spark, out_dir, "window_start timestamp, window_end timestamp, uv bigint")
                           .filter(F.col("batch_id") < batch_id), ["window_start"], ["batch_id"]).drop("batch_id")
             new = new.join(prev, ["window_start", "window_end"], "left").select(

@@ -66,6 +66,11 @@ def run_to_end(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int],
         raise q.exception()
 
 
+def read_batch(spark: SparkSession, out_dir: str, batch_id: int, schema: str) -> DataFrame:
+    """What one micro-batch has written; an error if it has written nothing."""
+    return spark.read.schema(schema).parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+
+
 def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All written micro-batches of an output folder, with their ``batch_id``."""
     return spark.read.schema(schema + ", batch_id bigint").parquet(out_dir)
