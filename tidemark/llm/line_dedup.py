@@ -15,6 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.shared import Workspace, load
 
@@ -57,18 +58,18 @@ def one_edit_apart(a: str, b: str) -> bool:
     return x[same + (len(x) == len(y)):] == y[same + 1:]
 
 
-@F.arrow_udf("array<bigint>")
+@F.arrow_udf(T.ArrayType(T.LongType()))
 def _halves(lines: pa.Array) -> pa.Array:
     return pa.array([halves(line) for line in lines.to_pylist()], pa.list_(pa.int64()))
 
 
-@F.arrow_udf("array<struct<role:int,key:bigint>>")
+@F.arrow_udf(T.ArrayType(T.StructType().add("role", T.IntegerType()).add("key", T.LongType())))
 def _variants(lines: pa.Array) -> pa.Array:
     return pa.array([variants(line) for line in lines.to_pylist()],
                     pa.list_(pa.struct([("role", pa.int32()), ("key", pa.int64())])))
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(T.BooleanType())
 def _edited(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(list(map(one_edit_apart, a.to_pylist(), b.to_pylist())), pa.bool_())
 
@@ -138,8 +139,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(left)
     kept = [text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in names]
     count = lambda t: F.when(F.trim(t) == "", 0).otherwise(F.coalesce(_words(t), F.lit(0)))
-    return joined.select(*kept, count(F.col("doc.text")).alias("n_words"), F.col("gone")).withColumn(
-        "n_words_removed", F.when(F.col("gone").isNull(), 0).otherwise(F.col("n_words") - count(F.col("text")))).drop("gone")
+    parts = joined.select(F.struct(*kept).alias("out"), count(F.col("doc.text")).alias("before"), F.col("gone").isNotNull().alias("cut"))
+    removed = F.when(F.col("cut"), F.col("before") - count(F.col("out.text"))).otherwise(0)
+    return parts.select("out.*", F.col("before").alias("n_words"), removed.alias("n_words_removed"))
 
 
 def deduplicated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.shared import Workspace, load
@@ -118,7 +119,7 @@ def estimate(a: bytes, b: bytes, size_a: int, size_b: int) -> float:
     return max(0.0, (same - chance) / (1 - chance))
 
 
-@F.arrow_udf("struct<n_shingles:bigint,set_hash:binary,registers:binary>")
+@F.arrow_udf(T.StructType().add("n_shingles", T.LongType()).add("set_hash", T.BinaryType()).add("registers", T.BinaryType()))
 def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         sizes, hashes, registers = [], [], []
@@ -132,18 +133,18 @@ def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             ["n_shingles", "set_hash", "registers"])
 
 
-@F.arrow_udf("array<bigint>")
+@F.arrow_udf(T.ArrayType(T.LongType()))
 def _bands(registers: pa.Array) -> pa.Array:
     """Each band's registers as one number."""
     return pa.array([np.frombuffer(r, np.int64) for r in registers.to_pylist()], pa.list_(pa.int64()))
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def _estimate(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> pa.Array:
     return pa.array(list(map(estimate, a.to_pylist(), b.to_pylist(), size_a.to_pylist(), size_b.to_pylist())), pa.float64())
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(T.BooleanType())
 def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
     """Whether the full shingle sets are similar enough."""
     known: tuple[str | None, np.ndarray] = (None, np.zeros(0, np.uint64))
