@@ -137,7 +137,7 @@ def _sample(docs: DataFrame, rows: int) -> np.ndarray:
     key = F.xxhash64("doc_id", F.length("text"))
     drawn = docs.where(F.pmod(key, F.lit(1_000_000)) < int(1_000_000 * share)).select(key.alias("key"), extract("text").alias("x"))
     found = sorted((r.key, r.x) for r in drawn.collect())
-    return np.array([x for _, x in found]).reshape(len(found), -1)
+    return np.array([x for _, x in found])
 
 
 def quality_model(docs: DataFrame, good: DataFrame) -> Network | None:
