@@ -8,10 +8,10 @@ Jaccard similarity estimated from all registers, corrected for registers that
 agree by chance, then on their full shingle sets.
 
 Documents with equal sets are one class from the start.  In each band bucket
-all classes are compared with the first one; pairs of classes that share a
-bucket but are still in different groups afterwards are then compared one by
-one, so no link between groups is lost and a large group never yields all its
-pairs.
+all classes are compared with the first one.  Buckets that hold several groups
+afterwards are compared in full, in blocks of bounded size: a task counts the
+common shingles of two blocks as a matrix product and returns only links
+between groups.  So no such link is lost, and no pairs are made as rows.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ WORDS, PERCENT = 5, 75
 BUCKETS, MANTISSA_BITS, BAND = 128, 10, 4
 #: Pairs whose estimate is this far below the threshold (over four standard errors) are not compared in full.
 MARGIN = 0.18
+#: About so many classes and shingles of a bucket make a block; one task compares two blocks at a time.
+BLOCK_CLASSES, BLOCK_SHINGLES, BLOCK_COLUMNS = 2048, 2_000_000, 1024
 
 _EDGES = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(57)
 _NUMBERS = np.arange(BUCKETS, dtype=np.uint64)
@@ -174,6 +176,57 @@ def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, work: Worksp
     return work.store(both.where(_similar("ta", "tb")).select("a", "b"))
 
 
+@F.arrow_udf(T.BinaryType())
+def _members(texts: pa.Array) -> pa.Array:
+    return pa.array([shingles(text).tobytes() for text in texts.to_pylist()], pa.binary())
+
+
+def common_members(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many members each set in ``left`` has in common with each in ``right`` (both are places in ``sets``)."""
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = uses[column] > 1
+    row, column = row[shared], (np.cumsum(uses > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK_COLUMNS):
+        part = slice(*np.searchsorted(column, (start, start + BLOCK_COLUMNS)))
+        has = np.zeros((len(sets), BLOCK_COLUMNS), np.float32)
+        has[row[part], column[part] - start] = 1
+        common += has[left] @ has[right].T
+    return common
+
+
+def _links_between_groups(blocks: pa.Table) -> pa.Table:
+    """Links (a, b) between classes of one or two blocks that are in different groups, one for each class and other group."""
+    ids, groups, block = (blocks[c].to_numpy() for c in ("id", "component", "block"))
+    a = b = np.zeros(0, np.int64)
+    if groups.min() < groups.max():
+        sets = [np.frombuffer(m, np.uint64) for m in blocks["members"].to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        common = common_members(sets, left, right)
+        linked = 100 * common >= PERCENT * (sizes[left][:, None] + sizes[right] - common)
+        x, y = np.nonzero(linked & (groups[left][:, None] != groups[right]))
+        _, one = np.unique(np.stack([x, groups[right][y]]), axis=1, return_index=True)
+        a, b = ids[left][x[one]], ids[right][y[one]]
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _compare_buckets(buckets: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
+    """Links between groups within ``buckets`` (band, key, id, component, n_shingles), on full shingle sets."""
+    count = buckets.groupBy("band", "key").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    dealt = buckets.join(count, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sets = docs.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id").groupBy("doc_id").agg(F.first("text").alias("text"))
+    sets = work.store(sets.select(F.col("doc_id").alias("id"), _members("text").alias("members")))
+    pairs = dealt.join(sets, "id").select("band", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                                          F.col("id").cast("long"), F.col("component").cast("long"), "block", "members")
+    return work.store(pairs.groupBy("band", "key", "low", "high").applyInArrow(_links_between_groups, "a long, b long").distinct())
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each row of ``docs`` (doc_id, text).
 
@@ -189,7 +242,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = work.store(rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_hash").agg(
         F.min("doc_id").alias("id"), F.first("registers").alias("registers"), F.first("n_shingles").alias("n_shingles")))
 
-    banded = classes.select("id", F.posexplode(_bands("registers")).alias("band", "key"))
+    banded = classes.select("id", "n_shingles", F.posexplode(_bands("registers")).alias("band", "key"))
     shared = work.store(banded.groupBy("band", "key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"))
     members = work.store(banded.join(shared, ["band", "key"]))
     first = members.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
@@ -197,13 +250,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     groups = work.store(connected_components(links, work))
 
     placed = work.store(members.where("n > 2").join(groups, "id", "left").select(
-        "band", "key", "id", "first", F.coalesce("component", "id").alias("component")))
+        "band", "key", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
     mixed = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = work.store(placed.join(mixed.select("band", "key"), ["band", "key"]))
-    other = open_.select("band", "key", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = (open_.join(other, ["band", "key"]).where("component > other and id <> first and b <> first")
-            .select(F.col("id").alias("a"), "b").distinct())
-    more = _confirm(rest, classes, docs, work)
+    more = _compare_buckets(work.store(placed.join(mixed.select("band", "key"), ["band", "key"])), docs, work)
     groups = connected_components(links.unionByName(more), work)
 
     named = work.store(classes.select("set_hash", "id").join(groups, "id", "left").select(
