@@ -11,11 +11,15 @@ one changed word always leaves a half of both lines equal.
 
 from __future__ import annotations
 
+import struct
+from collections.abc import Iterator
+
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tidemark.llm.shared import Workspace, load
 
@@ -74,44 +78,91 @@ def _edited(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(list(map(one_edit_apart, a.to_pylist(), b.to_pylist())), pa.bool_())
 
 
-def _words(line: Column) -> Column:
-    return F.size(F.split(F.trim(line), r"\s+"))
-
-
-def _line_hash(line: Column) -> Column:
-    """128 bits, so that different lines never meet."""
-    return F.struct(F.xxhash64(line).alias("x"), F.xxhash64(F.lit(1), F.reverse(line)).alias("y"))
-
-
-def repeated_lines(docs: DataFrame, work: Workspace) -> DataFrame:
-    """``(hash, first)`` of lines that repeat an earlier one of ``docs`` (doc_id, text).
-
-    ``first`` is the place (doc_id, position) up to which the line stays: its own first
-    place, or null if an earlier line with one word changed replaces it everywhere.
-    """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.withColumn("line", F.trim("line")).where(_words(F.col("line")) >= LEAST_WORDS)
-    distinct = work.store(lines.groupBy(_line_hash(F.col("line")).alias("hash")).agg(
-        F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"), F.first("line").alias("line")))
-
-    long = distinct.where(_words(F.col("line")) >= LEAST_WORDS_EDITED)
-    half = long.select("hash", F.explode(_halves("line")).alias("key"))
+_KEYS = T.StructType().add("x", T.LongType()).add("y", T.LongType())
+_LINES = T.ArrayType(T.StructType(_KEYS.fields + [T.StructField(c, T.LongType()) for c in ("n", "half0", "half1", "half2", "half3")]))
+_PLACED = T.ArrayType(T.StructType(_KEYS.fields + [T.StructField("at", T.IntegerType()), T.StructField("line", T.StringType())]))
+_LEFT = T.StructType().add("text", T.StringType()).add("n_words", T.LongType()).add("n_words_removed", T.LongType())
+
+
+def passages(text: str | None) -> Iterator[tuple[int, str, tuple[int, int]]]:
+    """Position, trimmed line and 128-bit key of each line with enough words."""
+    for at, line in enumerate((text or "").split("\n")):
+        data = line.strip(" ").encode()
+        if len(data.split(None, LEAST_WORDS - 1)) == LEAST_WORDS:
+            yield at, line.strip(" "), struct.unpack("<qq", xxhash.xxh3_128_digest(data))
+
+
+@F.arrow_udf(_LINES)
+def _distinct_lines(texts: pa.Array) -> pa.Array:
+    """Keys of a text's distinct lines, how often it has each, and the keys of their halves."""
+    out = []
+    for text in texts.to_pylist():
+        found: dict[tuple[int, int], dict] = {}
+        for _, line, key in passages(text):
+            if key in found:
+                found[key]["n"] += 1
+                continue
+            found[key] = {"x": key[0], "y": key[1], "n": 1}
+            if len(line.encode().split()) >= LEAST_WORDS_EDITED:
+                found[key] |= {f"half{i}": k for i, k in enumerate(halves(line))}
+        out.append(list(found.values()))
+    return pa.array(out, to_arrow_type(_LINES))
+
+
+@F.arrow_udf(_PLACED)
+def _chosen_lines(texts: pa.Array, chosen: pa.Array) -> pa.Array:
+    """The first of each of the lines of a text whose keys are ``chosen``."""
+    out = []
+    for text, keys in zip(texts.to_pylist(), chosen.to_pylist()):
+        open_ = set(keys)
+        out.append([])
+        for at, line, (x, y) in passages(text):
+            if x in open_:
+                open_.remove(x)
+                out[-1].append({"x": x, "y": y, "at": at, "line": line})
+    return pa.array(out, to_arrow_type(_PLACED))
+
+
+@F.arrow_udf(_LEFT)
+def _without(texts: pa.Array, gone: pa.Array) -> pa.Array:
+    """Texts without the lines in ``gone``: all of a line, or all but its first if that ``stays``."""
+    out = []
+    for text, lines in zip(texts.to_pylist(), gone.to_pylist()):
+        n = len((text or "").encode().split())
+        stays = {line["x"]: line["stays"] for line in lines or []}
+        cut = set()
+        for at, _, (x, _) in passages(text) if stays else ():
+            if stays.get(x):
+                stays[x] = False
+            elif x in stays:
+                cut.add(at)
+        left = "\n".join(line for at, line in enumerate(text.split("\n")) if at not in cut) if cut else None
+        out.append({"text": left, "n_words": n, "n_words_removed": n - len(left.encode().split()) if cut else 0})
+    return pa.array(out, to_arrow_type(_LEFT))
+
+
+def edited_lines(docs: DataFrame, distinct: DataFrame, work: Workspace) -> DataFrame:
+    """``(x, y)`` of lines that an earlier line with one word changed replaces."""
+    half = distinct.select("x", "y", F.explode(F.array(*(f"half{i}" for i in range(4)))).alias("key")).where("key is not null")
     met = half.groupBy("key").count().where("count > 1").select("key")
-    near = work.store(long.join(half.join(met, "key").select("hash").distinct(), "hash", "left_semi").select("hash", "first", "line"))
-
-    keyed = work.store(near.select("hash", "first", F.explode(_variants("line")).alias("v")).select("hash", "first", "v.*"))
+    near = half.join(met, "key", "left_semi").select("x", "y").distinct().join(distinct.select("x", "y", "first"), ["x", "y"])
+    chosen = near.groupBy("first").agg(F.collect_set("x").alias("chosen"))
+    placed = docs.join(chosen, F.col("id") == F.col("first")).select("id", F.explode(_chosen_lines("text", "chosen")).alias("l"))
+    near = work.store(placed.select(F.struct("l.x", "l.y").alias("hash"), F.struct("id", "l.at").alias("first"), "l.line"))
+
+    every = work.store(near.select(F.col("hash.x").alias("x"), F.explode(_variants("line")).alias("v")).select("x", "v.*"))
+    shared = every.join(every.groupBy("key").count().where("count > 1").select("key"), "key", "left_semi")
+    keyed = work.store(shared.join(near.select(F.col("hash.x").alias("x"), "hash", "first"), "x").drop("x"))
     line = F.struct("first", "hash")
     earliest = work.store(keyed.groupBy("key").agg(F.count("*").alias("n"), *(
         F.min(F.when(F.col("role") == role, line)).alias(f"e{role}") for role in (REPLACED, WHOLE, LONGER))).where("n > 1"))
     other = F.when(F.col("role") == REPLACED, F.col(f"e{REPLACED}")).when(
         F.col("role") == WHOLE, F.col(f"e{LONGER}")).otherwise(F.col(f"e{WHOLE}"))
-    pairs = (keyed.join(earliest, "key").select("hash", "first", other.alias("e")).where("e.first < first")
+    pairs = (keyed.join(earliest, "key").select("hash", "first", other.alias("e")).where("e.first < first and e.hash <> hash")
              .select("hash", F.col("e.hash").alias("other")).distinct())
     texts = near.select("hash", "line")
-    edited = (pairs.join(texts, "hash").join(texts.select(F.col("hash").alias("other"), F.col("line").alias("before")), "other")
-              .where(_edited("line", "before")).select("hash").distinct().withColumn("edited", F.lit(True)))
-    return (distinct.join(edited, "hash", "left").where("n > 1 or edited")
-            .select("hash", F.when(F.col("edited").isNull(), F.col("first")).alias("first")))
+    return (pairs.join(texts, "hash").join(texts.select(F.col("hash").alias("other"), F.col("line").alias("before")), "other")
+            .where(_edited("line", "before")).select("hash.*").distinct())
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -120,28 +171,25 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     Adds ``n_words`` and ``n_words_removed`` (columns of these names are replaced).  Documents are in the order of
     doc_id, rows without one first.  Lines of fewer than five words stay.  Null
     texts stay null, and a text without repeated lines stays as it is.  Rows that repeat a doc_id
-    and text are one document and keep the same lines.
+    are one document: they do not remove each other's lines.
     """
     work = Workspace(docs.sparkSession, "line_dedup")
-    repeated = work.store(repeated_lines(docs.select("doc_id", "text"), work))
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.select("doc_id", "text_hash", "at", _line_hash(F.trim("line")).alias("hash"), _words(F.col("line")).alias("words"))
-    place = F.struct("doc_id", "at")
-    gone = (lines.where(F.col("words") >= LEAST_WORDS).join(repeated, "hash")
-            .where(F.col("first").isNull() | (place != F.col("first")))
-            .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("gone")))
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
+    texts = docs.select(doc_id.alias("id"), "text")
+    lines = work.store(texts.select("id", F.explode(_distinct_lines("text")).alias("l")).select("id", "l.*"))
+    distinct = work.store(lines.groupBy("x", "y").agg(
+        F.min("id").alias("first"), F.sum("n").alias("n"), *(F.min(f"half{i}").alias(f"half{i}") for i in range(4))))
+    edited = edited_lines(texts, distinct, work).withColumn("edited", F.lit(True))
+    repeated = work.store(distinct.join(edited, ["x", "y"], "left").where("n > 1 or edited").select(
+        "x", "y", F.when(F.col("edited").isNull(), F.col("first")).alias("first")))
+    gone = lines.select("id", "x", "y", "n").join(repeated, ["x", "y"]).withColumn("stays", F.coalesce(F.col("first") == F.col("id"), F.lit(False)))
+    gone = work.store(gone.where("n > 1 or not stays").groupBy("id").agg(F.collect_set(F.struct("x", "stays")).alias("gone")))
+
     names = [c for c in docs.columns if c not in ("n_words", "n_words_removed")]
-    whole = docs.select(F.struct(*names).alias("doc"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    joined = whole.join(work.store(gone).withColumnsRenamed({"doc_id": "id", "text_hash": "h"}),
-                        F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("h")), "left")
-    split = F.split("doc.text", "\n")
-    left = F.array_join(F.filter(split, lambda line, i: ~F.array_contains("gone", i)), "\n")
-    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(left)
-    kept = [text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in names]
-    count = lambda t: F.when(F.trim(t) == "", 0).otherwise(F.coalesce(_words(t), F.lit(0)))
-    parts = joined.select(F.struct(*kept).alias("out"), count(F.col("doc.text")).alias("before"), F.col("gone").isNotNull().alias("cut"))
-    removed = F.when(F.col("cut"), F.col("before") - count(F.col("out.text"))).otherwise(0)
-    return parts.select("out.*", F.col("before").alias("n_words"), removed.alias("n_words_removed"))
+    whole = docs.select(F.struct(*names).alias("doc"), doc_id.alias("id")).join(gone, "id", "left")
+    parts = whole.select("doc", _without("doc.text", "gone").alias("left"))
+    return parts.select(*(F.coalesce("left.text", "doc.text").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in names),
+                        "left.n_words", "left.n_words_removed")
 
 
 def deduplicated_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
