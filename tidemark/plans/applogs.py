@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import duration_us, floor_to, pane_width_us, ts_from_us
 from tidemark.operators.general import reuse
 from tidemark.session import new_work_dir
-from tidemark.sources.app_log import decode_events, invalid_payloads, is_json_object
+from tidemark.sources.app_log import decode_events, invalid_payloads, is_json_object, parse_payloads
 from tidemark.sources.tables import read_table
 
 
@@ -86,6 +86,19 @@ def coupon_abuse(events: DataFrame, size="5 minutes", slide="6 seconds", min_use
     return out.select(ts_from_us("_we").alias("window_end"), "mid", "uids", "item_ids", "events")
 
 
+def first_startups(logs: DataFrame) -> DataFrame:
+    """The first start of each device on each UTC day: ``mid, log_date, log_hour, ts``; logs without a ``mid`` are left out."""
+    p = parse_payloads(logs).filter(F.col("reason").isNull() & (F.col("msg.logType") == "startup"))
+    starts = p.select(F.col("msg.mid").alias("mid"), F.timestamp_millis(F.col("msg.ts")).alias("ts")).filter("mid is not null")
+    first = starts.groupBy("mid", F.date_format("ts", "yyyy-MM-dd").alias("log_date")).agg(F.min("ts").alias("ts"))
+    return first.select("mid", "log_date", F.date_format("ts", "HH").alias("log_hour"), "ts")
+
+
+def daily_active_devices(startups: DataFrame) -> DataFrame:
+    """Devices per day and hour of their first start, from ``first_startups``."""
+    return startups.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("devices"))
+
+
 # --- jobs over a tables folder -------------------------------------------
 
 def _logs(spark, tables_dir):
@@ -111,6 +124,16 @@ def coupon_abuse_job(spark, tables_dir):
     return coupon_abuse(decode_events(_logs(spark, tables_dir)))
 
 
+def daily_active_devices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store invalid payloads and each device's first start of a day; return the devices per hour."""
+    work = new_work_dir(spark, "daily_active_devices")
+    logs = _logs(spark, tables_dir)
+    invalid_payloads(logs).write.parquet(os.path.join(work, "quarantine"))
+    startups = first_startups(logs)
+    startups.write.parquet(os.path.join(work, "startups"))
+    return daily_active_devices(spark.read.schema(startups.schema).parquet(os.path.join(work, "startups")))
+
+
 # --- DuckDB statements of the same results, used by the tests ---------------
 
 _VALID_CTE = """v AS (SELECT offset_id, payload::JSON AS j FROM app_log
@@ -142,3 +165,11 @@ g AS (SELECT we, mid, list_sort(list(DISTINCT uid) FILTER (WHERE event_id = 'cou
 SELECT make_timestamp(we) AS window_end, mid, uids, coalesce(item_ids, []) AS item_ids, events FROM g
 WHERE clicks = 0 AND len(uids) >= 4
 """
+
+DAILY_ACTIVE_DEVICES_SQL = """
+WITH s AS (SELECT payload::JSON->>'$.mid' AS mid, make_timestamp(CAST(floor(CAST(payload::JSON->>'$.ts' AS DOUBLE)) AS BIGINT) * 1000) AS ts
+  FROM app_log WHERE json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
+    AND json_type(payload::JSON, '$.ts') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND payload::JSON->>'$.logType' = 'startup'),
+f AS (SELECT mid, min(ts) AS ts FROM s WHERE mid IS NOT NULL GROUP BY mid, CAST(ts AS DATE))
+SELECT strftime(ts, '%Y-%m-%d') AS log_date, strftime(ts, '%H') AS log_hour, count(*) AS devices FROM f GROUP BY ALL
+"""

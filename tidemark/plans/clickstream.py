@@ -20,6 +20,7 @@ from tidemark.operators.joins import broadcast_lookup, semi_join
 from tidemark.operators.sequences import with_previous
 from tidemark.operators.windows import rank_top, top_n
 from tidemark.session import new_work_dir
+from tidemark.sinks.files import export_csv, export_json, export_text
 from tidemark.sources.tables import read_table
 
 ACTION_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -246,6 +247,33 @@ def ingest_visit_actions(spark: SparkSession, actions: DataFrame, table: str, lo
     return spark.table(table)
 
 
+def daily_session_funnel(actions: DataFrame) -> DataFrame:
+    """Sessions per day, and how many went from a click to an order to a payment.
+
+    A session's day is that of its earliest row.  An order counts from the
+    session's first click on, a payment from the first such order on.  Each step
+    is a minimum per session, aggregated before the shuffle, so a session of any length is split.
+    """
+    a = clean_actions(actions).filter(F.col("action_ts").isNotNull())
+    kind = (F.when(F.col("click_category_id").isNotNull(), "click").when(F.col("order_category_ids").isNotNull(), "order")
+            .when(F.col("pay_category_ids").isNotNull(), "pay"))
+    rows = a.select("session_id", "action_ts", kind.alias("kind"))
+    sessions = rows.groupBy("session_id").agg(
+        F.min("action_ts").alias("start"), F.min(F.when(F.col("kind") == "click", F.col("action_ts"))).alias("click_ts"))
+
+    def after(step: str, before: DataFrame, since: str) -> DataFrame:
+        later = rows.filter(F.col("kind") == step).join(before, "session_id").filter(F.col("action_ts") >= F.col(since))
+        return later.groupBy("session_id").agg(F.min("action_ts").alias(f"{step}_ts"))
+
+    ordered = after("order", sessions.select("session_id", "click_ts"), "click_ts")
+    paid = after("pay", ordered, "order_ts")
+    steps = sessions.join(ordered, "session_id", "left").join(paid, "session_id", "left")
+    days = steps.groupBy(F.to_date("start").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count("click_ts").alias("clicked"), F.count("order_ts").alias("ordered"),
+        F.count("pay_ts").alias("paid"))
+    return days.select("*", F.try_divide("ordered", "clicked").alias("order_rate"), F.try_divide("paid", "ordered").alias("pay_rate"))
+
+
 # --- jobs over a tables folder -------------------------------------------
 
 def _actions(spark, tables_dir):
@@ -305,6 +333,19 @@ def ingest_visit_actions_job(spark, tables_dir):
                                 os.path.join(work, "quarantine"))
 
 
+def daily_session_funnel_job(spark, tables_dir):
+    return daily_session_funnel(_actions(spark, tables_dir))
+
+
+def product_export_formats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the products as CSV, JSON and text; return what each format's files hold."""
+    work = new_work_dir(spark, "product_export_formats")
+    products = read_table(spark, tables_dir, "product_info")
+    csv, json, text = (export(products, os.path.join(work, name)).select(F.lit(name).alias("format"), "*")
+                       for name, export in (("csv", export_csv), ("json", export_json), ("text", export_text)))
+    return csv.unionByName(json).unionByName(text)
+
+
 # --- DuckDB statements of the same results, used by the tests ---------------
 
 _CLEAN_CTE = """a AS (
@@ -415,3 +456,19 @@ SELECT CAST(action_date AS DATE) AS action_date, user_id, session_id, page_id,
        city_id
 FROM visit_actions WHERE try_strptime(action_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 """
+
+DAILY_SESSION_FUNNEL_SQL = """
+WITH r AS (SELECT session_id, try_strptime(action_time, '%Y-%m-%d %H:%M:%S') AS ts,
+    CASE WHEN click_category_id <> -1 THEN 'click' WHEN order_category_ids <> 'null' THEN 'order' WHEN pay_category_ids <> 'null' THEN 'pay' END AS kind
+  FROM visit_actions),
+s AS (SELECT session_id, min(ts) AS start, min(ts) FILTER (kind = 'click') AS c FROM r WHERE ts IS NOT NULL GROUP BY session_id),
+o AS (SELECT s.*, (SELECT min(ts) FROM r WHERE r.session_id = s.session_id AND kind = 'order' AND ts >= c) AS o FROM s),
+p AS (SELECT o.*, (SELECT min(ts) FROM r WHERE r.session_id = o.session_id AND kind = 'pay' AND ts >= o.o) AS p FROM o)
+SELECT CAST(start AS DATE) AS day, count(*) AS sessions, count(c) AS clicked, count(o) AS ordered, count(p) AS paid,
+       count(o) / nullif(count(c), 0) AS order_rate, count(p) / nullif(count(o), 0) AS pay_rate
+FROM p GROUP BY day
+"""
+
+PRODUCT_EXPORT_FORMATS_SQL = """
+SELECT f.format, p.* FROM product_info p, (VALUES ('csv'), ('json'), ('text')) f(format)
+"""

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Separator of the delimited export: the broken bar, U+00A6.
 BROKEN_BAR = "¦"
@@ -41,6 +43,53 @@ def insert_delimited(spark: SparkSession, df: DataFrame, location: str, ddl: str
     return spark.table(table)
 
 
+# Codes of characters that would end a field or line of a text file, and of the backslash that marks codes.
+TEXT_CODES = {"\\": "\\s", "\n": "\\n", "\r": "\\r", "\t": "\\t"}
+# Stands for null; no encoded text equals it, since a backslash in a text becomes a code.
+NULL_TEXT = "\\N"
+
+
+def encode_text(c: Column) -> Column:
+    """Text on one line and without tabs, reversible by ``decode_text``."""
+    for char, code in TEXT_CODES.items():
+        c = F.replace(c, F.lit(char), F.lit(code))
+    return c
+
+
+def decode_text(c: Column) -> Column:
+    """The text that ``encode_text`` was given."""
+    for char, code in reversed(TEXT_CODES.items()):
+        c = F.replace(c, F.lit(code), F.lit(char))
+    return c
+
+
+def _coded(df: DataFrame, code: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*(code(F.col(f.name)).alias(f.name) if f.dataType == T.StringType() else F.col(f.name) for f in df.schema))
+
+
+def export_csv(df: DataFrame, path: str, sep: str = ";") -> DataFrame:
+    """Write CSV files with a header line and return them as read back; texts keep line breaks, quotes and outer spaces."""
+    options = {"header": True, "sep": sep, "escape": '"', "nullValue": NULL_TEXT,
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    _coded(df, encode_text).write.options(**options).csv(path)
+    return _coded(df.sparkSession.read.schema(df.schema).options(**options).csv(path), decode_text)
+
+
+def export_json(df: DataFrame, path: str) -> DataFrame:
+    """Write one JSON object per line and return the rows as read back."""
+    df.write.json(path)
+    return df.sparkSession.read.schema(df.schema).json(path)
+
+
+def export_text(df: DataFrame, path: str) -> DataFrame:
+    """Write one line of tab-separated fields per row and return the rows as read back."""
+    fields = [F.coalesce(encode_text(F.col(c).cast("string")), F.lit(NULL_TEXT)) for c in df.columns]
+    df.select(F.concat_ws("\t", *fields)).write.text(path)
+    parts = df.sparkSession.read.text(path).select(F.split("value", "\t", -1).alias("p"))
+    return parts.select(*(decode_text(F.nullif(F.col("p")[i], F.lit(NULL_TEXT))).cast(f.dataType).alias(f.name)
+                          for i, f in enumerate(df.schema)))
+
+
 def write_sequence_file(df: DataFrame, path: str, key: str, value: str) -> None:
     """Write (key, value) text pairs as Hadoop sequence files."""
     pairs = df.select(F.col(key).cast("string"), F.col(value).cast("string"))
