@@ -1,6 +1,7 @@
 """Edge cases on small made-up rows, and brute-force checks of the order-dependent jobs."""
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -9,6 +10,8 @@ from tidemark.plans import ads, clickstream, logins, orders, sensors, text, traf
 from tidemark.sources.access_log import parse_access_log, unparsable_lines
 from tidemark.sources.app_log import decode_events, invalid_payloads
 from tidemark.operators.sets import subtract_keep_duplicates, zip_by_position
+from tidemark.sinks.files import export_csv, export_json, export_text
+from tidemark.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2026, 5, 1, 0, 0, 0)
 
@@ -249,3 +252,23 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     assert a == b
     c = sorted(tuple(x) for x in sensors.bucket_max_sum(r.repartition(5)).collect())
     assert c == sorted(tuple(x) for x in sensors.bucket_max_sum(r).collect())
+
+
+def test_exports_keep_every_text(spark, scratch):
+    # made-up texts with separators, quotes, codes that look like ours, line breaks and outer spaces
+    rows = [(1, ' a;"b"\\n\\ \n\r\n x ', "\\N"), (2, "", None), (3, None, ""), (None, "\\", '"'), (5, "\\s\t", "\u2028é ")]
+    df = spark.createDataFrame(rows, "product_id bigint, product_name string, extend_info string")
+    for export in (export_csv, export_json, export_text):
+        got = [tuple(r) for r in export(df, os.path.join(scratch, export.__name__)).collect()]
+        assert sorted(got, key=repr) == sorted(rows, key=repr), export.__name__
+
+
+def test_funnel_counts_steps_in_order(spark):
+    # made-up sessions: order before the click, all three steps at one time, payment without an order
+    def act(session, time, click=-1, order="null", pay="null"):
+        return ("2026-05-01", 1, session, 1, time, "null", click, -1, order, "null", pay, "null", 1)
+    rows = [act("a", "2026-05-01 23:59:59", order="3"), act("a", "2026-05-02 00:00:01", click=3),
+            act("b", "2026-05-01 10:00:00", click=3), act("b", "2026-05-01 10:00:00", order="3"), act("b", "2026-05-01 10:00:00", pay="3"),
+            act("c", "2026-05-01 10:00:00", click=3), act("c", "2026-05-01 11:00:00", pay="3"), act("d", "no time", click=3)]
+    got = clickstream.daily_session_funnel(spark.createDataFrame(rows, SCHEMAS["visit_actions"])).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2026, 5, 1), 3, 3, 1, 1, 1 / 3, 1.0)]

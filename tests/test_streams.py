@@ -258,3 +258,42 @@ def test_coupon_abuse_stream_restart_equals_batch(spark, sf001, scratch):
     assert got and got == rows_of_spark(applogs.coupon_abuse(decode_events(read_table(spark, sf001, "app_log")),
                                                              materialize=False))
     assert spark.read.parquet(quarantine).count() > 0
+
+
+def test_hot_ads_stream_restart_equals_batch(spark, sf001, scratch):
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    replay_with_restart(spark, sf001, scratch, "ad_clicks", (-1, -1, "heartbeat", None, FAR),
+                        lambda s: jobs.hot_ads_stream(s, "province", out, ckpt, heartbeat=F.col("province") == "heartbeat"))
+    assert rows_of_spark(jobs.read_hot_ads(spark, out, "province")) == rows_of_spark(ads.hot_province_ads_job(spark, sf001))
+
+
+def test_consecutive_failures_stream_restart_equals_batch(spark, sf001, scratch):
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    replay_with_restart(spark, sf001, scratch, "login_log", (-1, "hb", "heartbeat", FAR),
+                        lambda s: jobs.consecutive_failures_stream(s, out, ckpt, heartbeat=F.col("event_type") == "heartbeat"))
+    assert rows_of_spark(jobs.read_login_fail_pairs(spark, out)) == rows_of_spark(logins.consecutive_login_failures_job(spark, sf001))
+
+
+def test_payment_outcomes_at_the_time_limit(spark, scratch):
+    # made-up orders: paid a second before the limit, paid at the limit, created twice, never paid
+    at = lambda s: dt.datetime(2026, 5, 1) + dt.timedelta(seconds=s)
+    rows = [(1, "pay", "a", at(899)), (1, "create", None, at(0)), (2, "create", None, at(0)), (2, "pay", "b", at(900)),
+            (3, "create", None, at(0)), (3, "create", None, at(10)), (3, "pay", "c", at(905)), (4, "create", None, at(5))]
+    folder = os.path.join(scratch, "landing", "order_log.parquet")
+    spark.createDataFrame(rows, SCHEMAS["order_log"]).write.parquet(folder)
+    heartbeat(spark, folder, "order_log", (-1, "heartbeat", None, FAR))
+    out, late, ckpt = (os.path.join(scratch, d) for d in ("out", "late", "ckpt"))
+    stream = stream_table(spark, os.path.join(scratch, "landing"), "order_log")
+    jobs.payment_outcomes_stream(stream, out, late, ckpt, heartbeat=F.col("event_type") == "heartbeat")
+    got = {(r.order_id, r.create_ts, r.outcome, r.end_ts, r.seconds) for r in jobs.read_payment_outcomes(spark, out).collect()}
+    assert got == {(1, at(0), "paid", at(899), 899), (2, at(0), "timed_out", at(900), None), (3, at(0), "timed_out", at(900), None),
+                   (3, at(10), "paid", at(905), 895), (4, at(5), "timed_out", at(905), None)}
+    assert jobs.read_payment_outcomes(spark, late).count() == 3
+
+
+def test_running_levels_stream_restart_equals_batch(spark, sf001, scratch):
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    replay_with_restart(spark, sf001, scratch, "sensor_readings", (2**62, "heartbeat", "heartbeat", FAR, None),
+                        lambda s: jobs.running_levels_stream(s, out, ckpt, heartbeat=F.col("feed") == "heartbeat"))
+    assert rows_of_spark(jobs.read_running_aggregates(spark, out)) == rows_of_spark(sensors.sensor_running_aggregates_job(spark, sf001))
+    assert rows_of_spark(jobs.read_sliding_count_windows(spark, out)) == rows_of_spark(sensors.sensor_sliding_count_windows_job(spark, sf001))

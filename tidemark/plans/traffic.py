@@ -256,3 +256,5 @@ WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL AND behavio
 RUNNING_PAGE_VIEWS_SQL = "SELECT count(*) AS pv FROM user_behavior WHERE behavior = 'pv'"
 
 RUNNING_UNIQUE_VISITORS_SQL = "SELECT count(DISTINCT user_id) AS uv FROM user_behavior WHERE behavior = 'pv'"
+
+VISITORS_BY_WINDOW_END_SQL = f"SELECT window_end, uv FROM ({HOURLY_UNIQUE_VISITORS_SQL})"

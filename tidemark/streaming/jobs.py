@@ -20,8 +20,8 @@ from tidemark.plans.text import words
 from tidemark.session import new_work_dir, ship_package
 from tidemark.sources.app_log import decode_events, invalid_payloads
 from tidemark.sources.tables import stream_table
-from tidemark.streaming.processors import (ClickCap, CountChangelog, LoginFailPairs, OrderTimeout, Reconcile, RisingAlert,
-                                          SensorDigest)
+from tidemark.streaming.processors import (ClickCap, ConsecutiveFailures, CountChangelog, LoginFailPairs, OrderTimeout,
+                                          PaymentOutcomes, Reconcile, RisingAlert, RunningLevels, SensorDigest)
 from tidemark.streaming.runner import batch_writer, read_batch, read_batches, run_to_end, split_batch_writer, use_rocksdb_state
 
 
@@ -59,30 +59,49 @@ def latest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 
 # --- traffic ----------------------------------------------------------------
 
-def hot_items_stream(behavior: DataFrame, out_dir: str, checkpoint: str, size="1 hour", slide="5 minutes", n: int = 3,
-                     delay="4 hours", heartbeat: Column | None = None) -> None:
-    """Trending items per sliding window, each window emitted once after the watermark passes its end.
+def _top_per_window(rows: DataFrame, keys: list[str], out_dir: str, checkpoint: str, size, slide, n: int) -> None:
+    """The ``n`` most frequent ``keys`` per sliding window, each window written once after the watermark passes its end.
 
     The windowed count is Spark's stateful aggregation in append mode; all
-    items of a window are emitted in the same micro-batch, so ranking each
+    keys of a window are emitted in the same micro-batch, so ranking each
     emitted batch gives the exact top ``n``.
     """
-    s = _drop_heartbeats(behavior.withWatermark("ts", delay), heartbeat)
-    counts = s.filter(_kept(F.col("behavior") == "pv")).groupBy(F.window("ts", size, slide), "item_id").count()
     write = batch_writer(out_dir)
 
     def rank(batch: DataFrame, batch_id: int) -> None:
-        flat = batch.select(F.col("window.end").alias("window_end"), "item_id", "count")
-        ranked = top_n(flat, "window_end", [F.col("count").desc(), F.col("item_id")], n)
-        write(ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "item_id", "count"), batch_id)
+        flat = batch.select(F.col("window.end").alias("window_end"), *keys, "count")
+        ranked = top_n(flat, "window_end", [F.col("count").desc(), *map(F.col, keys)], n)
+        write(ranked.select("window_end", F.col("rank").cast("int").alias("rank"), *keys, "count"), batch_id)
 
-    run_to_end(counts, checkpoint, rank, "append")
+    run_to_end(rows.groupBy(F.window("ts", size, slide), *keys).count(), checkpoint, rank, "append")
+
+
+def hot_items_stream(behavior: DataFrame, out_dir: str, checkpoint: str, size="1 hour", slide="5 minutes", n: int = 3,
+                     delay="4 hours", heartbeat: Column | None = None) -> None:
+    """Trending items per sliding window."""
+    s = _drop_heartbeats(behavior.withWatermark("ts", delay), heartbeat)
+    _top_per_window(s.filter(_kept(F.col("behavior") == "pv")), ["item_id"], out_dir, checkpoint, size, slide, n)
 
 
 def read_hot_items(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, out_dir, "window_end timestamp, rank int, item_id bigint, count bigint").drop("batch_id")
 
 
+#: Who or where an ad is clicked, as ranked by ``hot_ads_stream``.
+AD_KEYS = {"province": "string", "user_id": "bigint"}
+
+
+def hot_ads_stream(clicks: DataFrame, by: str, out_dir: str, checkpoint: str, size="1 hour", slide="5 minutes", n: int = 3,
+                   delay="3 hours", heartbeat: Column | None = None) -> None:
+    """Trending pairs of ``by`` (a key of ``AD_KEYS``) and ad per sliding window."""
+    s = _drop_heartbeats(clicks.withWatermark("ts", delay), heartbeat)
+    _top_per_window(s, [by, "ad_id"], out_dir, checkpoint, size, slide, n)
+
+
+def read_hot_ads(spark: SparkSession, out_dir: str, by: str) -> DataFrame:
+    return read_batches(spark, out_dir, f"window_end timestamp, rank int, {by} {AD_KEYS[by]}, ad_id bigint, count bigint").drop("batch_id")
+
+
 def running_page_views_stream(behavior: DataFrame, out_dir: str, checkpoint: str) -> None:
     """A single running total of page views, updated every micro-batch."""
     total = behavior.filter(F.col("behavior") == "pv").groupBy().agg(F.count(F.lit(1)).alias("pv"))
@@ -188,6 +207,34 @@ def read_login_fail_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, out_dir, "user_id bigint, first_ts timestamp, second_ts timestamp").drop("batch_id")
 
 
+def consecutive_failures_stream(logins: DataFrame, out_dir: str, checkpoint: str, within="2 seconds", delay="10 seconds",
+                                heartbeat: Column | None = None) -> None:
+    """Two failed logins of a user in a row, less than ``within`` apart; a success between them breaks the pair."""
+    s = _drop_heartbeats(logins.withWatermark("ts", delay), heartbeat)
+    attempts = s.select("user_id", F.unix_micros("ts").alias("t_us"), (F.col("event_type") != "fail").cast("int").alias("passed"))
+    out = _transform(attempts, ["user_id"], ConsecutiveFailures(duration_us(within)), "user_id bigint, first_us bigint, second_us bigint")
+    flat = out.select("user_id", _micros_to_ts("first_us").alias("first_ts"), _micros_to_ts("second_us").alias("second_ts"))
+    run_to_end(flat, checkpoint, batch_writer(out_dir))
+
+
+def payment_outcomes_stream(orders: DataFrame, out_dir: str, timed_out_dir: str, checkpoint: str, within="900 seconds",
+                            delay="1 minute", heartbeat: Column | None = None) -> None:
+    """Every created order once, as paid or as timed out; those timed out also go to ``timed_out_dir``."""
+    s = _drop_heartbeats(orders.withWatermark("ts", delay), heartbeat).filter(_kept(F.col("event_type").isin("create", "pay")))
+    ev = s.select("order_id", F.unix_micros("ts").alias("t_us"), (F.col("event_type") == "pay").cast("int").alias("is_pay"))
+    out = _transform(ev, ["order_id"], PaymentOutcomes(duration_us(within)), "order_id bigint, create_us bigint, outcome string, end_us bigint")
+    seconds = F.when(F.col("outcome") == "paid", F.floor((F.col("end_us") - F.col("create_us")) / F.lit(1_000_000)))
+    flat = out.select("order_id", _micros_to_ts("create_us").alias("create_ts"), "outcome", _micros_to_ts("end_us").alias("end_ts"),
+                      seconds.cast("bigint").alias("seconds"))
+    run_to_end(flat, checkpoint, split_batch_writer({
+        "all": (out_dir, lambda b: b), "timed_out": (timed_out_dir, lambda b: b.filter(F.col("outcome") == "timed_out"))}))
+
+
+def read_payment_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, out_dir, "order_id bigint, create_ts timestamp, outcome string, end_ts timestamp, "
+                        "seconds bigint").drop("batch_id")
+
+
 def order_status_stream(orders: DataFrame, out_dir: str, checkpoint: str, timeout="900 seconds", retention="2 hours",
                         delay="1 minute", heartbeat: Column | None = None) -> None:
     """Order timeouts with deadline timers: ``unpaid`` at the deadline, revised by a later pay."""
@@ -251,6 +298,32 @@ def read_rising_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, out_dir, "sensor_id string, alert_ts timestamp").drop("batch_id")
 
 
+def running_levels_stream(readings: DataFrame, out_dir: str, checkpoint: str, size: int = 3, delay="15 seconds",
+                          heartbeat: Column | None = None) -> None:
+    """Running aggregates of each sensor's level with every distinct reading, and the sum of its last ``size`` levels."""
+    s = _drop_heartbeats(readings.withWatermark("ts", delay), heartbeat)
+    ev = s.filter(_kept(F.col("level").isNotNull())).select("sensor_id", F.unix_micros("ts").alias("t_us"), "reading_id", "level")
+    out = _transform(ev, ["sensor_id"], RunningLevels(size),
+                     "sensor_id string, reading_id bigint, t_us bigint, level int, running_max int, running_sum bigint, "
+                     "running_min int, position bigint, level_sum bigint")
+    run_to_end(out.withColumn("ts", _micros_to_ts("t_us")).drop("t_us"), checkpoint, batch_writer(out_dir))
+
+
+def _running_levels(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, out_dir, "sensor_id string, reading_id bigint, level int, running_max int, running_sum bigint, "
+                        "running_min int, position bigint, level_sum bigint, ts timestamp")
+
+
+def read_running_aggregates(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _running_levels(spark, out_dir).select("reading_id", "sensor_id", "ts", "level", "running_max", "running_sum", "running_min")
+
+
+def read_sliding_count_windows(spark: SparkSession, out_dir: str, slide: int = 2) -> DataFrame:
+    """The sums of the last levels at every ``slide``-th reading of a sensor."""
+    rows = _running_levels(spark, out_dir).filter(F.col("position") % slide == 0)
+    return rows.select("sensor_id", "position", "ts", "level_sum")
+
+
 def sensor_keyed_process_stream(readings: DataFrame, out_dir: str, checkpoint: str, after="5 seconds",
                                 delay="15 seconds", heartbeat: Column | None = None) -> None:
     """Per-sensor user logic with value, list and map state and a timer (see ``SensorDigest``)."""
@@ -300,6 +373,18 @@ def read_coupon_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
                         "events array<string>").drop("batch_id")
 
 
+def archive_stream(rows: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Keep every row of a stream as it came."""
+    run_to_end(rows, checkpoint, batch_writer(out_dir))
+
+
+def coupon_alert_log(alerts: DataFrame) -> DataFrame:
+    """At most one alert per device and minute: that of the earliest window ending in the minute."""
+    first = alerts.groupBy("mid", F.date_trunc("minute", "window_end").alias("minute")).agg(
+        F.min(F.struct("window_end", "uids", "item_ids", "events")).alias("a"))
+    return first.select("mid", "minute", "a.*")
+
+
 # --- order details ----------------------------------------------------------
 
 def join_order_details_stream(orders: DataFrame, lines: DataFrame, out_dir: str, checkpoint: str, orders_ts: str,
@@ -321,6 +406,11 @@ def join_order_details_stream(orders: DataFrame, lines: DataFrame, out_dir: str,
     run_to_end(out, checkpoint, batch_writer(out_dir))
 
 
+def read_order_details(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_batches(spark, out_dir, "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp, l_linenumber int, "
+                        "l_partkey bigint, l_quantity double, l_extendedprice double").drop("batch_id")
+
+
 # --- jobs over a tables folder (whole table read as a stream) -----------------
 
 def _work(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -328,6 +418,14 @@ def _work(spark: SparkSession, name: str) -> tuple[str, str]:
     return os.path.join(work, "out"), os.path.join(work, "checkpoint")
 
 
+def join_order_details_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headers and lines matched by when they are read; their own dates play no part."""
+    out, ckpt = _work(spark, "join_order_details_stream")
+    orders, lines = (stream_table(spark, tables_dir, t).withColumn("read_at", F.current_timestamp()) for t in ("orders", "lineitem"))
+    join_order_details_stream(orders, lines, out, ckpt, "read_at", "read_at")
+    return read_order_details(spark, out)
+
+
 def running_page_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ckpt = _work(spark, "running_page_views")
     running_page_views_stream(stream_table(spark, tables_dir, "user_behavior"), out, ckpt)
@@ -402,6 +500,14 @@ def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
                         "status string").drop("batch_id")
 
 
+def read_window_counts(spark: SparkSession, out_dir: str, size="5 seconds") -> DataFrame:
+    """Readings per sensor and window, and how many of them were late but accepted, from ``late_rows_stream``'s output."""
+    counted = read_late_rows(spark, out_dir).filter("status <> 'too_late'").groupBy("sensor_id", "window_end").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(F.col("status") == "accepted_late").alias("late_updates"))
+    start = F.timestamp_micros(F.unix_micros("window_end") - F.lit(duration_us(size)))
+    return counted.select("sensor_id", start.alias("window_start"), "window_end", "readings", "late_updates")
+
+
 def count_changelog_stream(readings: DataFrame, out_dir: str, checkpoint: str, key: str = "sensor_id",
                            seq: str = "reading_id") -> None:
     """Running count per key as a changelog of retractions and additions, in arrival (``seq``) order."""

@@ -36,6 +36,108 @@ class LoginFailPairs(OrderedProcessor):
         return out
 
 
+class ConsecutiveFailures(OrderedProcessor):
+    """Per user: adjacent attempts that both failed, less than ``within`` apart; failures come first at equal times."""
+
+    columns = ["t_us", "passed"]
+    column_types = ["bigint", "int"]
+    sort_cols = ["t_us", "passed"]
+    output_columns = ["first_us", "second_us"]
+
+    def __init__(self, within_us: int = 2 * US):
+        self.within_us = within_us
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last_fail", "t_us bigint")
+
+    def process(self, key, rows: pd.DataFrame, wm_us: int) -> list[tuple]:
+        last = self.last.get()[0] if self.last.exists() else None
+        out = []
+        for t, passed in zip(rows["t_us"].tolist(), rows["passed"].tolist()):
+            if not passed and last is not None and t - last < self.within_us:
+                out.append((int(last), int(t)))
+            last = None if passed else t
+        if last is None:
+            self.last.clear()
+        else:
+            self.last.update((int(last),))
+        return out
+
+
+class PaymentOutcomes(OrderedProcessor):
+    """Per order: each create ends as ``paid`` at the first pay less than ``within`` after it, else as ``timed_out``."""
+
+    columns = ["t_us", "is_pay"]
+    column_types = ["bigint", "int"]
+    sort_cols = ["t_us", "is_pay"]
+    output_columns = ["create_us", "outcome", "end_us"]
+
+    def __init__(self, within_us: int = 900 * US):
+        self.within_us = within_us
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        self.waiting = handle.getListState("waiting", "create_us bigint")
+        self._due = None
+
+    def process(self, key, rows: pd.DataFrame, wm_us: int) -> list[tuple]:
+        waiting = [w[0] for w in self.waiting.get()] if self.waiting.exists() else []
+        out = []
+
+        def time_out(until: int) -> list[int]:
+            out.extend((c, "timed_out", c + self.within_us) for c in waiting if c + self.within_us <= until)
+            return [c for c in waiting if c + self.within_us > until]
+
+        for t, is_pay in zip(rows["t_us"].tolist(), rows["is_pay"].tolist()):
+            if is_pay:
+                out.extend((c, "paid", t) for c in time_out(t))
+                waiting = []
+            else:
+                waiting.append(t)
+        waiting = time_out(wm_us)
+        self.waiting.clear()
+        if waiting:
+            self.waiting.put([(int(c),) for c in waiting])
+        self._due = min(waiting) + self.within_us if waiting else None
+        return out
+
+    def due_us(self):
+        return self._due
+
+
+class RunningLevels(OrderedProcessor):
+    """Per sensor: running maximum, sum and minimum with each distinct reading, its number, and the sum of the last ``size``.
+
+    Readings equal in time and level are one, with the smallest id; all of a time are released together.
+    """
+
+    columns = ["t_us", "reading_id", "level"]
+    column_types = ["bigint", "bigint", "int"]
+    sort_cols = ["t_us", "reading_id"]
+    output_columns = ["reading_id", "t_us", "level", "running_max", "running_sum", "running_min", "position", "level_sum"]
+
+    def __init__(self, size: int = 3):
+        self.size = size
+
+    def setup(self, handle: StatefulProcessorHandle) -> None:
+        self.totals = handle.getValueState("totals", "n bigint, high int, total bigint, low int")
+        self.recent = handle.getListState("recent", "level int")
+
+    def process(self, key, rows: pd.DataFrame, wm_us: int) -> list[tuple]:
+        n, high, total, low = self.totals.get() if self.totals.exists() else (0, None, 0, None)
+        recent = [r[0] for r in self.recent.get()] if self.recent.exists() else []
+        out = []
+        rows = rows.drop_duplicates(["t_us", "level"])
+        for t, reading, level in zip(rows["t_us"].tolist(), rows["reading_id"].tolist(), rows["level"].tolist()):
+            n, total = n + 1, total + level
+            high, low = (level, level) if n == 1 else (max(high, level), min(low, level))
+            recent = [*recent, level][-self.size:]
+            out.append((reading, t, level, high, total, low, n, sum(recent)))
+        if out:
+            self.totals.update((n, high, total, low))
+            self.recent.put([(level,) for level in recent])
+        return out
+
+
 class RisingAlert(OrderedProcessor):
     """Per sensor: a strict rise arms a timer unless armed, a non-rise disarms, a passed deadline fires."""
 
