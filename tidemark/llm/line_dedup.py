@@ -12,7 +12,9 @@ one changed word always leaves a half of both lines equal.
 from __future__ import annotations
 
 import struct
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import pyarrow as pa
 import xxhash
@@ -27,16 +29,20 @@ from tidemark.llm.shared import Workspace, load
 LEAST_WORDS = 5
 #: Shorter lines have to be equal: one word of them is too much of a difference.
 LEAST_WORDS_EDITED = 10
+#: Sides of a line: which of its halves another line has as well.
+FIRST, LAST = 1, 2
 
-def _hash(kind: str, words: list[bytes]) -> int:
-    return xxhash.xxh3_64_intdigest(kind.encode() + b" " + b" ".join(words)) - 2**63
 
+def _hash(words: bytes, kind: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(words, kind) - 2**63
 
-def halves(line: str) -> list[int]:
-    """Keys of a line's first and last words, as many as stay equal when one word changes."""
-    words = line.encode().split()
-    sizes = {(len(words) - 1) // 2, (len(words) - 2) // 2}
-    return [_hash(f"{side}{n}", words[:n] if side == "first" else words[-n:]) for n in sizes for side in ("first", "last")]
+
+def halves(words: list[bytes]) -> list[int | None]:
+    """Keys of a line's first and last words in turn, as many as stay equal when one word changes."""
+    n = len(words)
+    keys = [_hash(b" ".join(side), 2 * k + last) for k in sorted({(n - 1) // 2, (n - 2) // 2})
+            for last, side in enumerate((words[:k], words[-k:]))]
+    return keys + [None] * (4 - len(keys))
 
 
 #: A line meets others in a variant because one word at the same place differs, or because it is the whole or the
@@ -44,13 +50,22 @@ def halves(line: str) -> list[int]:
 REPLACED, WHOLE, LONGER = 0, 1, 2
 
 
-def variants(line: str) -> list[dict[str, int]]:
-    """Keys of a line's variants with one word deleted, and in which way other lines may share them."""
+def variants(line: str, sides: int = FIRST | LAST) -> list[tuple[int, int]]:
+    """Keys of a line's variants with one word deleted, and in which way other lines may share them.
+
+    Lines that share only one half differ outside it, so only words outside it are deleted.
+    """
     words = line.encode().split()
-    without = [words[:i] + words[i + 1:] for i in range(len(words))]
-    keys = [(REPLACED, _hash(f"{i}", w)) for i, w in enumerate(without)]
-    keys += [(WHOLE, _hash("", words)), *((LONGER, k) for k in {_hash("", w) for w in without})]
-    return [{"role": role, "key": key} for role, key in keys]
+    whole, n, half = b" ".join(words), len(words), (len(words) - 2) // 2
+    keys, longer, start = [(WHOLE, _hash(whole))], set(), 0
+    for i, word in enumerate(words):
+        end = start + len(word)
+        if (i >= half or sides & LAST) and (i < n - half or sides & FIRST):
+            left = whole[:start] + whole[end + 1:] if i < n - 1 else whole[:start - 1]
+            keys.append((REPLACED, _hash(left, i + 1)))
+            longer.add(_hash(left))
+        start = end + 1
+    return keys + [(LONGER, k) for k in longer]
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -62,15 +77,21 @@ def one_edit_apart(a: str, b: str) -> bool:
     return x[same + (len(x) == len(y)):] == y[same + 1:]
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _halves(lines: pa.Array) -> pa.Array:
-    return pa.array([halves(line) for line in lines.to_pylist()], pa.list_(pa.int64()))
+_VARIANTS = T.ArrayType(T.StructType().add("role", T.IntegerType()).add("key", T.LongType()))
 
 
-@F.arrow_udf(T.ArrayType(T.StructType().add("role", T.IntegerType()).add("key", T.LongType())))
-def _variants(lines: pa.Array) -> pa.Array:
-    return pa.array([variants(line) for line in lines.to_pylist()],
-                    pa.list_(pa.struct([("role", pa.int32()), ("key", pa.int64())])))
+def _lists(rows: list[list[tuple]], kind: T.ArrayType) -> pa.Array:
+    """Arrow lists of structs, built by column."""
+    of = to_arrow_type(kind)
+    fields = [of.value_type.field(i) for i in range(of.value_type.num_fields)]
+    columns = list(zip(*chain.from_iterable(rows))) or [()] * len(fields)
+    values = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields)
+    return pa.ListArray.from_arrays(pa.array([0, *accumulate(map(len, rows))], pa.int32()), values, type=of)
+
+
+@F.arrow_udf(_VARIANTS)
+def _variants(lines: pa.Array, sides: pa.Array) -> pa.Array:
+    return _lists(list(map(variants, lines.to_pylist(), sides.to_pylist())), _VARIANTS)
 
 
 @F.arrow_udf(T.BooleanType())
@@ -80,16 +101,17 @@ def _edited(a: pa.Array, b: pa.Array) -> pa.Array:
 
 _KEYS = T.StructType().add("x", T.LongType()).add("y", T.LongType())
 _LINES = T.ArrayType(T.StructType(_KEYS.fields + [T.StructField(c, T.LongType()) for c in ("n", "half0", "half1", "half2", "half3")]))
-_PLACED = T.ArrayType(T.StructType(_KEYS.fields + [T.StructField("at", T.IntegerType()), T.StructField("line", T.StringType())]))
+_PLACED = T.ArrayType(T.StructType(_KEYS.fields + [T.StructField("at", T.IntegerType()), T.StructField("line", T.StringType()),
+                                                T.StructField("sides", T.IntegerType())]))
 _LEFT = T.StructType().add("text", T.StringType()).add("n_words", T.LongType()).add("n_words_removed", T.LongType())
 
 
-def passages(text: str | None) -> Iterator[tuple[int, str, tuple[int, int]]]:
+def passages(text: str | None) -> Iterator[tuple[int, bytes, tuple[int, int]]]:
     """Position, trimmed line and 128-bit key of each line with enough words."""
-    for at, line in enumerate((text or "").split("\n")):
-        data = line.strip(" ").encode()
+    for at, line in enumerate((text or "").encode().split(b"\n")):
+        data = line.strip(b" ")
         if len(data.split(None, LEAST_WORDS - 1)) == LEAST_WORDS:
-            yield at, line.strip(" "), struct.unpack("<qq", xxhash.xxh3_128_digest(data))
+            yield at, data, struct.unpack("<qq", xxhash.xxh3_128_digest(data))
 
 
 @F.arrow_udf(_LINES)
@@ -97,30 +119,23 @@ def _distinct_lines(texts: pa.Array) -> pa.Array:
     """Keys of a text's distinct lines, how often it has each, and the keys of their halves."""
     out = []
     for text in texts.to_pylist():
-        found: dict[tuple[int, int], dict] = {}
-        for _, line, key in passages(text):
-            if key in found:
-                found[key]["n"] += 1
-                continue
-            found[key] = {"x": key[0], "y": key[1], "n": 1}
-            if len(line.encode().split()) >= LEAST_WORDS_EDITED:
-                found[key] |= {f"half{i}": k for i, k in enumerate(halves(line))}
-        out.append(list(found.values()))
-    return pa.array(out, to_arrow_type(_LINES))
+        lines = list(passages(text))
+        times = Counter(key for _, _, key in lines)
+        out.append([])
+        for key, line in {key: line for _, line, key in lines}.items():
+            words = line.split()
+            out[-1].append((*key, times[key], *(halves(words) if len(words) >= LEAST_WORDS_EDITED else [None] * 4)))
+    return _lists(out, _LINES)
 
 
 @F.arrow_udf(_PLACED)
 def _chosen_lines(texts: pa.Array, chosen: pa.Array) -> pa.Array:
-    """The first of each of the lines of a text whose keys are ``chosen``."""
+    """The first of each of the lines of a text whose keys are ``chosen``, with the sides noted there."""
     out = []
     for text, keys in zip(texts.to_pylist(), chosen.to_pylist()):
-        open_ = set(keys)
-        out.append([])
-        for at, line, (x, y) in passages(text):
-            if x in open_:
-                open_.remove(x)
-                out[-1].append({"x": x, "y": y, "at": at, "line": line})
-    return pa.array(out, to_arrow_type(_PLACED))
+        open_ = {key["x"]: key["sides"] for key in keys}
+        out.append([(x, y, at, line.decode(), open_.pop(x)) for at, line, (x, y) in passages(text) if x in open_])
+    return _lists(out, _PLACED)
 
 
 @F.arrow_udf(_LEFT)
@@ -143,14 +158,16 @@ def _without(texts: pa.Array, gone: pa.Array) -> pa.Array:
 
 def edited_lines(docs: DataFrame, distinct: DataFrame, work: Workspace) -> DataFrame:
     """``(x, y)`` of lines that an earlier line with one word changed replaces."""
-    half = distinct.select("x", "y", F.explode(F.array(*(f"half{i}" for i in range(4)))).alias("key")).where("key is not null")
+    keys = F.posexplode(F.array(*(f"half{i}" for i in range(4)))).alias("i", "key")
+    half = distinct.select("x", "y", "first", keys).where("key is not null")
     met = half.groupBy("key").count().where("count > 1").select("key")
-    near = half.join(met, "key", "left_semi").select("x", "y").distinct().join(distinct.select("x", "y", "first"), ["x", "y"])
-    chosen = near.groupBy("first").agg(F.collect_set("x").alias("chosen"))
+    side = F.when(F.col("i") % 2 == 0, FIRST).otherwise(LAST)
+    near = half.join(met, "key", "left_semi").groupBy("x", "y", "first").agg(F.bit_or(side).alias("sides"))
+    chosen = near.groupBy("first").agg(F.collect_set(F.struct("x", "sides")).alias("chosen"))
     placed = docs.join(chosen, F.col("id") == F.col("first")).select("id", F.explode(_chosen_lines("text", "chosen")).alias("l"))
-    near = work.store(placed.select(F.struct("l.x", "l.y").alias("hash"), F.struct("id", "l.at").alias("first"), "l.line"))
+    near = work.store(placed.select(F.struct("l.x", "l.y").alias("hash"), F.struct("id", "l.at").alias("first"), "l.line", "l.sides"))
 
-    every = work.store(near.select(F.col("hash.x").alias("x"), F.explode(_variants("line")).alias("v")).select("x", "v.*"))
+    every = work.store(near.select(F.col("hash.x").alias("x"), F.explode(_variants("line", "sides")).alias("v")).select("x", "v.*"))
     shared = every.join(every.groupBy("key").count().where("count > 1").select("key"), "key", "left_semi")
     keyed = work.store(shared.join(near.select(F.col("hash.x").alias("x"), "hash", "first"), "x").drop("x"))
     line = F.struct("first", "hash")
