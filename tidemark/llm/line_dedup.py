@@ -16,6 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from tidemark.llm.shared import Workspace, load
 LEAST_WORDS = 5
 #: Shorter lines have to be equal: one word of them is too much of a difference.
 LEAST_WORDS_EDITED = 10
+
 #: Sides of a line: which of its halves another line has as well.
 FIRST, LAST = 1, 2
 
@@ -50,22 +52,29 @@ def halves(words: list[bytes]) -> list[int | None]:
 REPLACED, WHOLE, LONGER = 0, 1, 2
 
 
-def variants(line: str, sides: int = FIRST | LAST) -> list[tuple[int, int]]:
-    """Keys of a line's variants with one word deleted, and in which way other lines may share them.
+#: Odd factor that gives each place in a line its weight, and its inverse, both modulo 2**64.
+PLACE = 0x9E3779B97F4A7C15
+BACK = pow(PLACE, -1, 2**64)
+#: Variants that are held before they are passed on.
+HELD = 200_000
+
 
-    Lines that share only one half differ outside it, so only words outside it are deleted.
+def variants(line: str, sides: int = FIRST | LAST) -> tuple[np.ndarray, np.ndarray]:
+    """In which way other lines may share each variant with one word deleted, and the variants' keys.
+
+    Lines that share only one half differ outside it, so only words outside it are deleted.  A key is the sum of
+    word hashes weighted by place, so all keys of a line take one pass over it.
     """
     words = line.encode().split()
-    whole, n, half = b" ".join(words), len(words), (len(words) - 2) // 2
-    keys, longer, start = [(WHOLE, _hash(whole))], set(), 0
-    for i, word in enumerate(words):
-        end = start + len(word)
-        if (i >= half or sides & LAST) and (i < n - half or sides & FIRST):
-            left = whole[:start] + whole[end + 1:] if i < n - 1 else whole[:start - 1]
-            keys.append((REPLACED, _hash(left, i + 1)))
-            longer.add(_hash(left))
-        start = end + 1
-    return keys + [(LONGER, k) for k in longer]
+    n, half = len(words), (len(words) - 2) // 2
+    places = np.cumprod(np.full(n, PLACE, np.uint64))
+    sums = np.cumsum(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n) * places)
+    before = np.concatenate([np.zeros(1, np.uint64), sums[:-1]])
+    at = slice(0 if sides & LAST else half, n if sides & FIRST else n - half)
+    left = (before + (sums[-1] - sums) * np.uint64(BACK))[at]
+    longer = np.unique(left)
+    keys = np.concatenate([sums[-1:], left + places[at] * np.uint64(n), longer])
+    return np.repeat(np.array([WHOLE, REPLACED, LONGER], np.int32), [1, len(left), len(longer)]), keys.view(np.int64)
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -77,9 +86,6 @@ def one_edit_apart(a: str, b: str) -> bool:
     return x[same + (len(x) == len(y)):] == y[same + 1:]
 
 
-_VARIANTS = T.ArrayType(T.StructType().add("role", T.IntegerType()).add("key", T.LongType()))
-
-
 def _lists(rows: list[list[tuple]], kind: T.ArrayType) -> pa.Array:
     """Arrow lists of structs, built by column."""
     of = to_arrow_type(kind)
@@ -89,9 +95,25 @@ def _lists(rows: list[list[tuple]], kind: T.ArrayType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, *accumulate(map(len, rows))], pa.int32()), values, type=of)
 
 
-@F.arrow_udf(_VARIANTS)
-def _variants(lines: pa.Array, sides: pa.Array) -> pa.Array:
-    return _lists(list(map(variants, lines.to_pylist(), sides.to_pylist())), _VARIANTS)
+def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(x, role, key)`` of all variants of lines ``(x, line, sides)``, passed on in small batches."""
+    held: list[tuple] = []
+
+    def passed_on() -> pa.RecordBatch:
+        xs, roles, keys = zip(*held)
+        columns = [np.repeat(np.array(xs, np.int64), list(map(len, keys))), np.concatenate(roles), np.concatenate(keys)]
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["x", "role", "key"])
+
+    size = 0
+    for batch in batches:
+        for x, line, sides in zip(*(column.to_pylist() for column in batch.columns)):
+            held.append((x, *variants(line, sides)))
+            size += len(held[-1][1])
+            if size >= HELD:
+                yield passed_on()
+                held, size = [], 0
+    if held:
+        yield passed_on()
 
 
 @F.arrow_udf(T.BooleanType())
@@ -167,7 +189,8 @@ def edited_lines(docs: DataFrame, distinct: DataFrame, work: Workspace) -> DataF
     placed = docs.join(chosen, F.col("id") == F.col("first")).select("id", F.explode(_chosen_lines("text", "chosen")).alias("l"))
     near = work.store(placed.select(F.struct("l.x", "l.y").alias("hash"), F.struct("id", "l.at").alias("first"), "l.line", "l.sides"))
 
-    every = work.store(near.select(F.col("hash.x").alias("x"), F.explode(_variants("line", "sides")).alias("v")).select("x", "v.*"))
+    lines = near.select(F.col("hash.x").alias("x"), "line", "sides")
+    every = work.store(lines.mapInArrow(_variants, "x bigint, role int, key bigint"))
     shared = every.join(every.groupBy("key").count().where("count > 1").select("key"), "key", "left_semi")
     keyed = work.store(shared.join(near.select(F.col("hash.x").alias("x"), "hash", "first"), "x").drop("x"))
     line = F.struct("first", "hash")
