@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import embedding_groups, line_dedup, near_duplicates, secrets, sharding
@@ -130,6 +131,23 @@ def test_vector_groups_equal_all_pairs(spark):
     assert embedding_groups.vector_groups(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [embedding_groups.BLOCK, 300])
+def test_pairs_in_a_dense_group_are_found(spark, monkeypatch, block):
+    # Two thousand vectors of mutual cosine about 0.95, some with a closer partner, among spread ones.
+    monkeypatch.setattr(embedding_groups, "BLOCK", block)
+    draw = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    own = unit(draw.normal(size=(2000, 64)))
+    own[:300] = unit(own[300:600] + 0.8 * unit(draw.normal(size=(300, 64))))
+    vectors = np.concatenate([unit(draw.normal(size=64)) + 0.23 * own, unit(draw.normal(size=(3000, 64)))])
+    links = np.argwhere(np.triu(unit(vectors) @ unit(vectors).T >= 0.98, 1)).tolist()
+    assert len(links) > 200
+    df = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": vectors.tolist(), "label": [1] * len(vectors)}))
+    found = {r.vec_id: r for r in embedding_groups.vector_groups(df).collect()}
+    assert {i: r.component_id for i, r in found.items()} == smallest_reachable(range(len(vectors)), links)
+    assert sum(r.n_links for r in found.values()) == 2 * len(links)
+
+
 @pytest.mark.parametrize("same", [False, True])
 def test_shards_are_even_and_gapless(spark, same):
     # With `same`, a third of all rows are one text of one source.

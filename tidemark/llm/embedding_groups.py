@@ -6,6 +6,11 @@ their label and each is compared with its neighbours in a bounded window.
 Similar vectors share long key prefixes, so they lie side by side in most
 passes; the links of all passes together give the groups.
 
+Where many vectors are fairly close to each other, more of them share a prefix
+than a window holds.  Vectors that share such a prefix are compared with each
+other completely, in blocks of bounded size, so that the chance to miss a pair
+does not depend on how dense its surroundings are.
+
 Equal vectors are one from the start.  Within the groups, which hold every
 link, each vector's links are then counted completely, in blocks of bounded
 size.
@@ -32,10 +37,15 @@ MISSED = 1e-4
 BLOCK = 2048
 
 
+def telling_bits(rows: int) -> float:
+    """Bits that tell a window from the rest of a label of so many rows, if the rows are spread evenly."""
+    return max(1.0, math.log2(max(2, rows) / WINDOW) + 2)
+
+
 def passes_needed(rows: int) -> int:
-    """Passes for a label of so many rows: a pair has to agree in all bits that tell a window from the rest."""
+    """Passes for a label of so many rows: a pair has to agree in all telling bits."""
     agree = 1 - math.acos(SIMILARITY) / math.pi
-    near = agree ** max(1.0, math.log2(max(2, rows) / WINDOW) + 2)
+    near = agree ** telling_bits(rows)
     return math.ceil(math.log(MISSED) / math.log(1 - near))
 
 
@@ -82,12 +92,68 @@ def _window_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     yield pa.RecordBatch.from_arrays([pa.array(ids[near + start]), pa.array(ids[near + start + step])], ["a", "b"])
 
 
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """``members`` of groups, dealt into as many ``blocks`` as their group has, for each pair of blocks.
+
+    A pair is named by ``mine`` and ``with``; rows of the first are its ``own``.
+    """
+    mine = members.withColumn("mine", F.pmod(F.xxhash64("id"), "blocks")).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    ends = F.when(F.col("mine") == F.col("with"), F.array(F.struct("mine", "with", F.lit(True).alias("own")))).otherwise(F.array(
+        F.struct("mine", "with", F.lit(True).alias("own")), F.struct(F.col("with").alias("mine"), F.col("mine").alias("with"), F.lit(False).alias("own"))))
+    columns = [c for c in members.columns if c != "blocks"]
+    return mine.select(*columns, F.explode(ends).alias("e")).select(*columns, "e.*")
+
+
+def _ends(block: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Rows of the two blocks of a pair; a block paired with itself is both."""
+    own = block.filter(block["own"])
+    same = block["mine"][0].as_py() == block["with"][0].as_py()
+    return own, own if same else block.filter(pa.compute.invert(block["own"]))
+
+
+def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of a symmetric matrix of links, as few as connect the same rows."""
+    new, a, b = np.ones(len(linked), bool), [], []
+    for start in range(len(linked)):
+        reached = [start] if new[start] else []
+        new[start] = False
+        while reached:
+            at = reached.pop()
+            found = np.flatnonzero(linked[at] & new)
+            new[found] = False
+            a += [at] * len(found)
+            b += found.tolist()
+            reached += found.tolist()
+    return np.array(a, np.int64), np.array(b, np.int64)
+
+
+def _block_links(block: pa.Table) -> pa.Table:
+    """Links between the rows of two blocks, as few as connect all that are linked."""
+    own, other = _ends(block)
+    ids, a, b = own["id"].to_numpy(), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if own.num_rows and other.num_rows:
+        linked = _unit(own["embedding"].combine_chunks()) @ _unit(other["embedding"].combine_chunks()).T >= SIMILARITY
+        if other is not own:
+            ids = np.concatenate([ids, other["id"].to_numpy()])
+            linked = np.block([[np.zeros((own.num_rows, own.num_rows), bool), linked], [linked.T, np.zeros((other.num_rows, other.num_rows), bool)]])
+        a, b = spanning_links(linked)
+    return pa.table({"a": pa.array(ids[a], pa.int64()), "b": pa.array(ids[b], pa.int64())})
+
+
+def _dense_links(placed: DataFrame, bits: int) -> DataFrame:
+    """Links between rows that share the first ``bits`` of a key with more rows than a window holds."""
+    group = ["pass", "label", "length", "prefix"]
+    rows = placed.withColumn("prefix", F.shiftright("key", KEY_BITS - bits))
+    dense = rows.groupBy(*group).count().where(F.col("count") > WINDOW + 1).select(*group, F.ceil(F.col("count") / BLOCK).alias("blocks"))
+    pairs = _block_pairs(rows.join(dense, group).select(*group, "id", "embedding", "blocks")).where(F.col("mine") <= F.col("with"))
+    return pairs.groupBy(*group, "mine", "with").applyInArrow(_block_links, "a bigint, b bigint")
+
+
 def _count_block(block: pa.Table) -> pa.Table:
     """For the rows of one block, the number of vectors of the other block that are linked to them."""
-    own = block.filter(block["own"])
-    other = own if own.num_rows == block.num_rows else block.filter(pa.compute.invert(block["own"]))
+    own, other = _ends(block)
     totals = np.zeros(own.num_rows, np.int64)
-    if other.num_rows:
+    if own.num_rows and other.num_rows:
         a, b = _unit(own["embedding"].combine_chunks()), _unit(other["embedding"].combine_chunks())
         linked = (a @ b.T >= SIMILARITY) & (own["id"].to_numpy()[:, None] != other["id"].to_numpy())
         totals = linked @ other["copies"].to_numpy()
@@ -120,19 +186,17 @@ def vector_groups(vectors: DataFrame) -> DataFrame:
         F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("copies"), F.first("embedding").alias("embedding")))
     largest = classes.groupBy("same.label").count().agg(F.max("count")).first()[0] or 0
 
-    keys = F.posexplode(_sort_keys(passes_needed(largest))("embedding")).alias("pass", "key")
-    placed = classes.select("id", "embedding", F.col("same.label").alias("label"), F.col("same.length").alias("length"), keys)
+    keys = _sort_keys(passes_needed(largest))("embedding").alias("keys")
+    hashed = work.store(classes.select("id", "embedding", F.col("same.label").alias("label"), F.col("same.length").alias("length"), keys))
+    placed = hashed.select("id", "embedding", "label", "length", F.posexplode("keys").alias("pass", "key"))
     order = ["pass", "label", "length", "key", "id"]
     links = placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_window_links, "a bigint, b bigint")
-    groups = work.store(connected_components(links, work))
+    groups = work.store(connected_components(links.unionByName(_dense_links(placed, int(telling_bits(largest)))), work))
+    work.drop(hashed)
 
     size = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = classes.select("id", "copies", "embedding").join(groups, "id").join(size, "component")
-    mine = members.withColumn("mine", F.pmod(F.xxhash64("id"), "blocks")).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    ends = F.when(F.col("mine") == F.col("with"), F.array(F.struct("mine", "with", F.lit(True).alias("own")))).otherwise(F.array(
-        F.struct("mine", "with", F.lit(True).alias("own")), F.struct(F.col("with").alias("mine"), F.col("mine").alias("with"), F.lit(False).alias("own"))))
-    blocks = mine.select("component", "id", "copies", "embedding", F.explode(ends).alias("e")).select("component", "id", "copies", "embedding", "e.*")
-    counted = blocks.groupBy("component", "mine", "with").applyInArrow(_count_block, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    counted = _block_pairs(members).groupBy("component", "mine", "with").applyInArrow(_count_block, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
     named = work.store(classes.select("same", "id", "copies").join(groups, "id", "left").join(counted, "id", "left").select(
         "same", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")))
