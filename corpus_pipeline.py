@@ -18,9 +18,6 @@ from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.quality import THRESHOLD, score_documents
 from tidemark.llm.shared import Workspace, load, tokenizer_file
 
-#: A document goes when so large a share of its words is in lines that earlier documents have.
-REPEATED_SHARE = 0.75
-
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -31,11 +28,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that earlier ones have.
 
-    A document that consists mostly of such lines is a copy and goes; what is
-    left of any other stays, with its length updated.
+    A document with no words left goes.  What is left of any other stays, with
+    its length updated: later documents may have lost lines that it still has.
     """
-    kept = remove_repeated_lines(docs).where(
-        (F.col("n_words_removed") == 0) | (F.col("n_words_removed") < REPEATED_SHARE * F.col("n_words")))
+    kept = remove_repeated_lines(docs).where((F.col("n_words_removed") == 0) | (F.col("n_words_removed") < F.col("n_words")))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
