@@ -179,3 +179,9 @@ def test_secrets_are_told_from_checksums(spark):
     found = {r.doc_id: r for r in secrets.find_secrets(docs, labelled, ["some", "words", "more"]).collect()}
     assert set(found) == {i for i in range(400) if i % 2}
     assert rows[1][1][found[1].start:found[1].end] == rows[1][1].split()[4]
+
+
+def test_ordinary_words_are_looked_for_in_all_of_a_candidate():
+    # A made-up run of words with key material behind them.
+    found, = secrets.candidates("word" * 150 + "q7x9" * 150, "a.txt", {"word"}, 4)
+    assert found["features"][2] == 0.5

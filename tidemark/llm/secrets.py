@@ -59,7 +59,7 @@ def candidates(text: str | None, path: str | None, words: set[str], longest: int
                 near[zlib.crc32((side + word).encode()) % WORD_COLUMNS] = 1.0
         place = zlib.crc32((path or "").rpartition(".")[2].encode()) % 16
         found.append({"start": m.start(), "end": m.end(), "features": [
-            float(min(len(token), 500)), len(set(token)) / len(token), word_cover(token[:500], words, longest), float(place), *changes, *near]})
+            float(min(len(token), 500)), len(set(token)) / len(token), word_cover(token, words, longest), float(place), *changes, *near]})
     return found
 
 
