@@ -1,5 +1,6 @@
 """Operators that compare, group or place the rows of a table, against brute-force versions."""
 
+import math
 import random
 from itertools import combinations
 
@@ -148,6 +149,23 @@ def test_pairs_in_a_dense_group_are_found(spark, monkeypatch, block):
     assert sum(r.n_links for r in found.values()) == 2 * len(links)
 
 
+def test_neighbours_are_compared_across_partitions(spark):
+    # Each vector equals the one 30 places on and is linked to none between; partitions are shorter than that.
+    rows = [(i, [math.cos(i * math.pi / 15), math.sin(i * math.pi / 15)], 1, 2, 0, i) for i in range(400)]
+    placed = spark.createDataFrame(rows, "id bigint, embedding array<double>, label bigint, length int, pass int, key bigint")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for partitions in (1, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+            found = embedding_groups.neighbour_links(placed, Workspace(spark, "test")).collect()
+            assert {(r.a, r.b) for r in found} >= {(i, i + 30) for i in range(370)}
+            assert all((r.b - r.a) % 30 == 0 for r in found)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 @pytest.mark.parametrize("same", [False, True])
 def test_shards_are_even_and_gapless(spark, same):
     # With `same`, a third of all rows are one text of one source.

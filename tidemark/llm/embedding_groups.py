@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.shared import Workspace, load
@@ -74,9 +75,20 @@ def _sort_keys(passes: int) -> Column:
 
 
 def _window_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between rows of one pass, label and vector length that are at most a window apart."""
+    """Links ``(a, b)`` between rows of one pass, label and vector length that are at most a window apart.
+
+    The first and last window of rows are passed on as ``edge``.
+    """
+    def edge(rows: pa.RecordBatch) -> pa.RecordBatch:
+        none = pa.nulls(rows.num_rows, pa.int64())
+        return pa.RecordBatch.from_arrays([none, none, rows.to_struct_array()], ["a", "b", "edge"])
+
     carried: pa.RecordBatch | None = None
+    seen = 0
     for batch in batches:
+        if seen < WINDOW:
+            yield edge(batch.slice(0, WINDOW - seen))
+        seen += batch.num_rows
         fresh = carried.num_rows if carried is not None else 0
         rows = pa.Table.from_batches([b for b in (carried, batch) if b is not None]).combine_chunks()
         carried = rows.slice(max(0, rows.num_rows - WINDOW)).to_batches()[0] if rows.num_rows else None
@@ -89,7 +101,23 @@ def _window_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 near = np.flatnonzero(np.einsum("ij,ij->i", unit[:-step], unit[step:]) >= SIMILARITY)
                 near = near[near + start + step >= fresh]  # earlier rows were compared with the last batch
                 if len(near):
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[near + start]), pa.array(ids[near + start + step])], ["a", "b"])
+                    none = pa.nulls(len(near), pa.struct(list(batch.schema)))
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[near + start]), pa.array(ids[near + start + step]), none], ["a", "b", "edge"])
+    if carried is not None and seen > WINDOW:
+        yield edge(carried.slice(max(0, carried.num_rows - (seen - WINDOW))))
+
+
+def neighbour_links(placed: DataFrame, work: Workspace) -> DataFrame:
+    """Links between all rows that are at most a window apart in their pass, however the rows are partitioned.
+
+    Rows next to the borders of partitions are few; they are compared once more, side by side, which can also
+    link some that are farther apart.
+    """
+    order = ["pass", "label", "length", "key", "id"]
+    out = T.StructType().add("a", T.LongType()).add("b", T.LongType()).add("edge", placed.schema)
+    within = work.store(placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_window_links, out))
+    edges = within.where("edge is not null").select("edge.*").repartition("pass", "label", "length").sortWithinPartitions(*order)
+    return within.unionByName(edges.mapInArrow(_window_links, out)).where("edge is null").select("a", "b")
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
@@ -189,9 +217,7 @@ def vector_groups(vectors: DataFrame) -> DataFrame:
     keys = _sort_keys(passes_needed(largest))("embedding").alias("keys")
     hashed = work.store(classes.select("id", "embedding", F.col("same.label").alias("label"), F.col("same.length").alias("length"), keys))
     placed = hashed.select("id", "embedding", "label", "length", F.posexplode("keys").alias("pass", "key"))
-    order = ["pass", "label", "length", "key", "id"]
-    links = placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_window_links, "a bigint, b bigint")
-    groups = work.store(connected_components(links.unionByName(_dense_links(placed, int(telling_bits(largest)))), work))
+    groups = work.store(connected_components(neighbour_links(placed, work).unionByName(_dense_links(placed, int(telling_bits(largest)))), work))
     work.drop(hashed)
 
     size = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
