@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -49,7 +50,7 @@ def test_token_counts_equal_the_library(spark):
 
 def benchmark_hits(text, items, window):
     """Every window of every item, looked up at every word."""
-    words = lambda t: decontamination.normalise(t or "").split()
+    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda c: c[0].lower(), t or ""))
     own, hit, found = words(text), set(), set()
     for item_id, item in items:
         w = words(item)
@@ -64,15 +65,15 @@ def benchmark_hits(text, items, window):
 
 def test_benchmark_text_is_found_where_it_occurs(spark):
     draw = random.Random(5)
-    word = lambda: draw.choice(["a", "b", "É", "c3"])
+    word = lambda: draw.choice(["a", "b", "É", "c3", "no\u00a0break", "\u2003", "\x85"])
     items = [(i, " ".join(word() for _ in range(draw.randint(1, 14)))) for i in range(12)] + [(50, None), (51, " - "), (None, "b b b b")]
-    texts = [None, "", "..."] + [" , ".join(word().upper() for _ in range(draw.randint(1, 40))) for _ in range(150)]
+    texts = [None, "", "..."] + [" , ".join(word() if draw.random() < 0.5 else word().replace("a", "A").replace("b", "B") for _ in range(draw.randint(1, 40))) for _ in range(150)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     for r in decontamination.find_benchmark_text(docs, benchmark, window=6).collect():
         hits = r.benchmark_hits
         assert (hits.n_words, hits.n_hit, hits["items"]) == benchmark_hits(r.text, items, 6)
-        assert sum(len(decontamination.normalise(r.text[s.start:s.end]).split()) for s in hits.spans) == hits.n_hit
+        assert sum(len(decontamination.words_of(decontamination.normalise(r.text[s.start:s.end]))) for s in hits.spans) == hits.n_hit
 
 
 def test_a_large_benchmark_is_read_in_parts(spark, monkeypatch):

@@ -44,12 +44,17 @@ def normalise(text: str) -> str:
     return f" {b' '.join(words).decode()} " if words else " "
 
 
+def words_of(normal: str) -> list[str]:
+    """Words of a normalised text.  Only spaces separate them; other Unicode spaces belong to words."""
+    return normal[1:-1].split(" ") if len(normal) > 1 else []
+
+
 class BenchmarkScanner:
     """The automaton over benchmark items ``(item_id, text)``."""
 
     def __init__(self, items: list[tuple[int | None, str]], window: int):
         self.window, self.block = window, max(1, window // 2)
-        self.items = [(item_id, normalise(text).split()) for item_id, text in items]
+        self.items = [(item_id, words_of(normalise(text))) for item_id, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         for i, (_, words) in enumerate(self.items):
             size = self.block if len(words) >= window else len(words)
@@ -67,7 +72,7 @@ class BenchmarkScanner:
         if not matches:
             return [], set()
         spaces = np.flatnonzero(np.frombuffer(normal.encode("utf-32-le"), "<u4") == 32)
-        words, runs, ids = normal.split(), [], set()
+        words, runs, ids = words_of(normal), [], set()
         read: dict[tuple[int, int], int] = {}  # how far an item has been compared at an offset
         for end, (size, found) in matches:
             first = int(np.searchsorted(spaces, end)) - size
