@@ -9,9 +9,11 @@ agree by chance, then on their full shingle sets.
 
 Documents with equal sets are one class from the start.  In each band bucket
 all classes are compared with the first one.  Buckets that hold several groups
-afterwards are compared in full, in blocks of bounded size: a task counts the
-common shingles of two blocks as a matrix product and returns only links
-between groups.  So no such link is lost, and no pairs are made as rows.
+afterwards are compared in full, in blocks of bounded size: first by
+registers, then, for classes that may be similar to one of another group, on
+shingle sets.  A task counts the common shingles of two blocks as a matrix
+product and returns only links between groups.  So no such link is lost, and
+no pairs are made as rows.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +36,11 @@ BUCKETS, MANTISSA_BITS, BAND = 128, 10, 4
 MARGIN = 0.18
 #: About so many classes and shingles of a bucket make a block; one task compares two blocks at a time.
 BLOCK_CLASSES, BLOCK_SHINGLES, BLOCK_COLUMNS = 2048, 2_000_000, 1024
+#: Pairs whose registers are compared at a time.
+BLOCK_PAIRS = 1_000_000
+
+#: Words whose hashes a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 100_000
 
 _EDGES = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(57)
 _NUMBERS = np.arange(BUCKETS, dtype=np.uint64)
@@ -51,7 +58,7 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered up to a number of words."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
@@ -146,18 +153,23 @@ def _estimate(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> p
     return pa.array(list(map(estimate, a.to_pylist(), b.to_pylist(), size_a.to_pylist(), size_b.to_pylist())), pa.float64())
 
 
-@F.arrow_udf(T.BooleanType())
-def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether the full shingle sets are similar enough."""
-    known: tuple[str | None, np.ndarray] = (None, np.zeros(0, np.uint64))
-    out = []
-    for left, right in zip(a.to_pylist(), b.to_pylist()):
-        if right != known[0]:
-            known = (right, shingles(right))
-        members = shingles(left)
-        common = len(np.intersect1d(members, known[1], assume_unique=True))
-        out.append(100 * common >= PERCENT * (len(members) + len(known[1]) - common))
-    return pa.array(out, pa.bool_())
+def _blocks(rows: Column, shingles_: Column) -> Column:
+    """Number of blocks of bounded size for a group of so many sets and shingles in all."""
+    return F.greatest(F.ceil(rows / BLOCK_CLASSES), F.ceil(shingles_ / BLOCK_SHINGLES)).cast("int")
+
+
+def _similar_to_first(block: pa.Table) -> pa.Table:
+    """The texts of a block that are similar to the one its rows name as ``b``, compared on full shingle sets."""
+    ids, b = block["id"].to_pylist(), block["b"][0].as_py()
+    first = shingles(block["text"][ids.index(b)].as_py())
+    found = []
+    for i, text in zip(ids, block["text"]):
+        if i != b:
+            members = shingles(text.as_py())
+            common = len(np.intersect1d(members, first, assume_unique=True))
+            if 100 * common >= PERCENT * (len(members) + len(first) - common):
+                found.append(i)
+    return pa.table({"a": pa.array(found, pa.int64()), "b": pa.array([b] * len(found), pa.int64())})
 
 
 def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
@@ -166,14 +178,13 @@ def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, work: Worksp
     likely = (pairs.join(side("a"), "a").join(side("b"), "b")
               .where(F.col("na") * 100 >= F.col("nb") * PERCENT).where(F.col("nb") * 100 >= F.col("na") * PERCENT)
               .where(_estimate("ra", "rb", "na", "nb") >= PERCENT / 100 - MARGIN))
-    likely = work.store(likely.select("a", "b"))
-    # Every text moves once, to the pairs it is in; only those texts move on to their pair.
-    ends = likely.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(True).alias("first"), "a", "b"),
-                                           F.struct(F.col("b").alias("id"), F.lit(False).alias("first"), "a", "b"))).alias("e"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(ends.select("e.*"), "id")
-    both = texts.groupBy("b", "a").agg(F.max(F.when(F.col("first"), F.col("text"))).alias("ta"),
-                                       F.max(F.when(~F.col("first"), F.col("text"))).alias("tb"))
-    return work.store(both.where(_similar("ta", "tb")).select("a", "b"))
+    likely = work.store(likely.select("a", "b", "na"))
+    # Texts move to blocks of bounded size: each with the first document's text, and those compared with it.
+    blocks = likely.groupBy("b").agg(_blocks(F.count("*"), F.sum("na")).alias("blocks"))
+    dealt = likely.join(blocks, "b").select(F.col("a").alias("id"), "b", F.pmod(F.xxhash64("a"), "blocks").cast("int").alias("block"))
+    ends = dealt.unionByName(dealt.select(F.col("b").alias("id"), "b", "block").distinct())
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ends.withColumn("b", F.col("b").cast("long")), "id")
+    return work.store(texts.groupBy("b", "block").applyInArrow(_similar_to_first, "a long, b long").distinct())
 
 
 @F.arrow_udf(T.BinaryType())
@@ -214,17 +225,46 @@ def _links_between_groups(blocks: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _compare_buckets(buckets: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
-    """Links between groups within ``buckets`` (band, key, id, component, n_shingles), on full shingle sets."""
-    count = buckets.groupBy("band", "key").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_CLASSES), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+def _with_likely_partners(blocks: pa.Table) -> pa.Table:
+    """Classes of one or two blocks whose registers agree with those of a class in another group often enough to be similar.
+
+    The estimate is taken before chance agreement is deducted, so it is never too low.
+    """
+    ids, groups, sizes, block = (blocks[c].to_numpy() for c in ("id", "component", "n_shingles", "block"))
+    likely = np.zeros(len(ids), bool)
+    if groups.min() < groups.max():
+        registers = np.frombuffer(b"".join(blocks["registers"].to_pylist()), np.uint16).reshape(len(ids), BUCKETS)
+        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        for rows in np.array_split(left, 1 + len(left) * len(right) // BLOCK_PAIRS):
+            same = np.zeros((len(rows), len(right)), np.uint8)
+            for bucket in range(BUCKETS):
+                same += registers[rows, bucket][:, None] == registers[right, bucket]
+            near = (same >= (PERCENT / 100 - MARGIN) * BUCKETS) & (groups[rows][:, None] != groups[right])
+            near &= (100 * sizes[rows][:, None] >= PERCENT * sizes[right]) & (100 * sizes[right] >= PERCENT * sizes[rows][:, None])
+            likely[rows] |= near.any(1)
+            likely[right] |= near.any(0)
+    return blocks.select(["band", "key", "id"]).filter(pa.array(likely))
+
+
+def _in_blocks(buckets: DataFrame) -> DataFrame:
+    """Classes of each bucket dealt into blocks of bounded size, once for every block that theirs is compared with."""
+    count = buckets.groupBy("band", "key").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
     dealt = buckets.join(count, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.select("band", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                        F.col("id").cast("long"), F.col("component").cast("long"), "n_shingles", "block")
+
+
+def _compare_buckets(buckets: DataFrame, classes: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
+    """Links between groups within ``buckets`` (band, key, id, component, n_shingles): by registers first, then on full shingle sets."""
+    pair = ["band", "key", "low", "high"]
+    sketched = _in_blocks(buckets).join(classes.select(F.col("id").cast("long"), "registers"), "id")
+    likely = sketched.groupBy(*pair).applyInArrow(_with_likely_partners, "band int, key long, id long")
+    buckets = work.store(buckets.join(likely.distinct(), ["band", "key", "id"], "left_semi"))
     sets = docs.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id").groupBy("doc_id").agg(F.first("text").alias("text"))
-    sets = work.store(sets.select(F.col("doc_id").alias("id"), _members("text").alias("members")))
-    pairs = dealt.join(sets, "id").select("band", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                                          F.col("id").cast("long"), F.col("component").cast("long"), "block", "members")
-    return work.store(pairs.groupBy("band", "key", "low", "high").applyInArrow(_links_between_groups, "a long, b long").distinct())
+    sets = work.store(sets.select(F.col("doc_id").cast("long").alias("id"), _members("text").alias("members")))
+    blocks = _in_blocks(buckets).join(sets, "id").select(*pair, "id", "component", "block", "members")
+    return work.store(blocks.groupBy(*pair).applyInArrow(_links_between_groups, "a long, b long").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -252,7 +292,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     placed = work.store(members.where("n > 2").join(groups, "id", "left").select(
         "band", "key", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
     mixed = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    more = _compare_buckets(work.store(placed.join(mixed.select("band", "key"), ["band", "key"])), docs, work)
+    more = _compare_buckets(work.store(placed.join(mixed.select("band", "key"), ["band", "key"])), classes, docs, work)
+    work.drop(shared, members, placed)
     groups = connected_components(links.unionByName(more), work)
 
     named = work.store(classes.select("set_hash", "id").join(groups, "id", "left").select(

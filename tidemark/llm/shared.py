@@ -13,8 +13,21 @@ from tidemark.session import new_work_dir
 from tidemark.sources.tables import table_path
 
 
+#: Python workers get rows in batches of so many rows and bytes unless the session says otherwise:
+#: they hold whole texts and what is made of them, and keep much of the memory they once needed.
+BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000", "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024)}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Apply ``BATCHES`` to the session where it has no such setting."""
+    for key, value in BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One stored table, read by Spark with its own schema."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -33,6 +46,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, name: str):
+        use_small_batches(spark)
         self.spark = spark
         self.root = new_work_dir(spark, name)
         self._n = 0
