@@ -29,12 +29,13 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark):
     texts = ODD_TEXTS + random_texts()
     # Extra columns with the names of the results are replaced.
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id bigint, text string, ids string")
-    _, decode = byte_pairs.byte_pair_codec(spark, path)
-    rows = byte_pairs.encode_documents(docs, path).withColumn("back", decode("ids")).collect()
+    _, decode, both = byte_pairs.byte_pair_codec(spark, path)
+    rows = byte_pairs.encode_documents(docs, path).withColumn("back", decode("ids")).withColumn("both", both("text")).collect()
     for r in rows:
         assert np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(r.text or "")
         assert r.n_tokens == len(r.ids) // 4
         assert bytes(r.back) == (r.text or "").encode()
+        assert (r.both.ids, r.both.decoded) == (r.ids, r.back)
 
 
 def test_token_counts_equal_the_library(spark):

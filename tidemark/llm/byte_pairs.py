@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.characters import Splitter
-from tidemark.llm.shared import load, per_worker, tokenizer_file
+from tidemark.llm.shared import load, per_worker, tokenizer_file, use_small_batches
 
 #: Split pattern that the rank files of this kind are used with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,8 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A vocabulary is sent to every executor; a larger file is refused.
 MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
 
-#: Pieces remembered by a worker before it starts afresh, and the longest one remembered.
-REMEMBERED_PIECES, REMEMBERED_LENGTH = 500_000, 64
+#: Pieces, and neighbours and edges of tokens, that a worker remembers before it starts afresh, and the longest piece remembered.
+REMEMBERED_PIECES, REMEMBERED_SEAMS, REMEMBERED_LENGTH = 60_000, 30_000, 64
 
 #: No token is this long; rank files with longer ones are refused.
 MAX_TOKEN_BYTES = 1024
@@ -69,6 +69,7 @@ class BytePairCodec(dict):
         super().__init__()
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
+        self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.split = Splitter(pattern)
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
@@ -114,9 +115,8 @@ class BytePairCodec(dict):
                 return piece[at:at + n]
         return None
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        if piece in self.ranks:
-            return [self.ranks[piece]]
+    def encode_piece(self, piece: bytes) -> list[bytes]:
+        """The tokens of a piece."""
         text = piece.decode("latin-1")
         tokens: list[bytes] = []
         dead: set[int] = set()
@@ -132,10 +132,11 @@ class BytePairCodec(dict):
             else:
                 tokens.append(token)
                 at, below = at + len(token), MAX_TOKEN_BYTES
-        return [self.ranks[t] for t in tokens]
+        return tokens
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.encode_piece(piece.encode()), dtype="<u4").tobytes()
+        raw = piece.encode()
+        packed = self.packed.get(raw) or b"".join(map(self.packed.__getitem__, self.encode_piece(raw)))
         if len(piece) <= REMEMBERED_LENGTH:
             self[piece] = packed
         return packed
@@ -144,45 +145,57 @@ class BytePairCodec(dict):
         """Ids of a text as little-endian unsigned 32-bit integers."""
         if len(self) > REMEMBERED_PIECES:
             self.clear()
+        for known in (self._fits, self._edges):
+            if len(known) > REMEMBERED_SEAMS:
+                known.clear()
         return b"".join(map(self.__getitem__, self.split(text)))
 
     def decode(self, packed: bytes) -> bytes:
         return b"".join(map(self.token.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-def byte_pair_codec(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
-    """Column functions ``(encode, decode)`` for one vocabulary.
+def byte_pair_codec(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN) -> tuple[Callable[[Column], Column], ...]:
+    """Column functions ``(encode, decode, both)`` for one vocabulary.
 
     ``encode`` turns text into ids packed as little-endian unsigned 32-bit
     integers (the layout of token files), null and empty text into no ids.
     ``decode`` turns packed ids into the text's UTF-8 bytes, null into none.
+    ``both`` gives ``ids`` and the bytes ``decoded`` from them in one pass.
     """
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast((read_ranks(rank_file), pattern))
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = per_worker(shared, lambda v: BytePairCodec(*v))
         for texts in batches:
-            yield pa.array([codec.encode(t) if t else b"" for t in texts.to_pylist()], pa.binary())
+            yield pa.array([codec.encode(t.as_py() or "") for t in texts], pa.binary())
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = per_worker(shared, lambda v: BytePairCodec(*v))
         for ids in batches:
-            yield pa.array([codec.decode(i) if i else b"" for i in ids.to_pylist()], pa.binary())
+            yield pa.array([codec.decode(i.as_py() or b"") for i in ids], pa.binary())
 
-    return encode, decode
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = per_worker(shared, lambda v: BytePairCodec(*v))
+        for texts in batches:
+            ids = [codec.encode(t.as_py() or "") for t in texts]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.binary())], ["ids", "decoded"])
+
+    return encode, decode, both
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """``docs`` with ``ids`` (packed token ids) and ``n_tokens``; columns of these names are replaced."""
-    encode, _ = byte_pair_codec(docs.sparkSession, rank_file)
+    encode, *_ = byte_pair_codec(docs.sparkSession, rank_file)
     return docs.withColumn("ids", encode(F.col("text"))).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 def encoded_documents_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token count, a digest of its ids and a digest of the text decoded from them."""
-    encode, decode = byte_pair_codec(spark, tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    docs = load(spark, tables_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    *_, both = byte_pair_codec(spark, tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    docs = load(spark, tables_dir, "documents").select("doc_id", both("text").alias("coded")).select("doc_id", "coded.*")
     return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
