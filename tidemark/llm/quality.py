@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import load
+from tidemark.llm.shared import drawn, load
 
 #: About so many rows of each kind are drawn for training, at any size of the input.
 POSITIVES, UNLABELLED = 10_000, 20_000
@@ -135,8 +135,8 @@ def _sample(docs: DataFrame, rows: int) -> np.ndarray:
 
     share = min(1.0, rows / max(1, docs.count()))
     key = F.xxhash64("doc_id", F.length("text"))
-    drawn = docs.where(F.pmod(key, F.lit(1_000_000)) < int(1_000_000 * share)).select(key.alias("key"), extract("text").alias("x"))
-    found = sorted((r.key, r.x) for r in drawn.collect())
+    chosen = docs.where(drawn(key, share)).select(key.alias("key"), extract("text").alias("x"))
+    found = sorted((r.key, r.x) for r in chosen.collect())
     return np.array([x for _, x in found])
 
 

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.core.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import new_work_dir
 from tidemark.sources.tables import table_path
@@ -73,6 +74,11 @@ class Workspace:
             self._fs.delete(self._hadoop_path(t._stored_at), True)
 
 
+def drawn(key: Column, share: float) -> Column:
+    """Whether a row belongs to a sample of this share, decided by a 64-bit hash; exact for the smallest shares too."""
+    return key <= F.lit(min(2**63 - 1, int(-2**63 + share * 2**64)))
+
+
 def per_worker(shared: Broadcast, build: Callable[[Any], Any]) -> Any:
     """``build(shared.value)``, made once in each Python worker and kept beside the broadcast value."""
     built = getattr(shared, "_built", None)
