@@ -1,6 +1,6 @@
 """Secret scans: long tokens in texts, with a random forest that removes false positives.
 
-Every run of 16 or more characters that keys and hashes are made of is a
+Every long enough run of the characters that keys and hashes are made of is a
 candidate.  The forest judges it by its length, how its characters change from
 one kind to another, how much of it ordinary words cover, the path of the text
 and the words around it.  It is trained from findings that people, or rules,
@@ -9,6 +9,7 @@ have labelled.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Iterable, Iterator
@@ -20,7 +21,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{16,}={0,2}")
+from tidemark.llm.shared import Workspace, drawn
+
+CANDIDATE = r"[A-Za-z0-9+/_\-]{%d,}={0,2}"
+#: By default, shorter runs are no candidates.
+LEAST_LENGTH = 16
 #: Characters looked at on either side of a candidate, and the columns their words are hashed into.
 AROUND, WORD_COLUMNS = 40, 32
 #: Findings drawn for training, and dictionary words sent to every executor, at most.
@@ -43,10 +48,10 @@ def word_cover(token: str, words: set[str], longest: int) -> float:
     return covered / len(token)
 
 
-def candidates(text: str | None, path: str | None, words: set[str], longest: int) -> list[dict]:
+def candidates(text: str | None, path: str | None, words: set[str], longest: int, pattern: re.Pattern) -> list[dict]:
     """Spans and features of a text's candidates."""
     found = []
-    for m in CANDIDATE.finditer(text or ""):
+    for m in pattern.finditer(text or ""):
         token = m[0]
         kinds = [kind(c) for c in token]
         changes = [0.0] * 16
@@ -59,41 +64,50 @@ def candidates(text: str | None, path: str | None, words: set[str], longest: int
                 near[zlib.crc32((side + word).encode()) % WORD_COLUMNS] = 1.0
         place = zlib.crc32((path or "").rpartition(".")[2].encode()) % 16
         found.append({"start": m.start(), "end": m.end(), "features": [
-            float(min(len(token), 500)), len(set(token)) / len(token), word_cover(token, words, longest), float(place), *changes, *near]})
+            math.log(len(token)), len(set(token)) / len(token), word_cover(token, words, longest), float(place), *changes, *near]})
     return found
 
 
-def _candidates(shared: Broadcast) -> Column:
+def _candidates(shared: Broadcast, least_length: int) -> Column:
     @F.arrow_udf(CANDIDATES)
     def find(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         words = shared.value
         longest = max(map(len, words), default=0)
+        pattern = re.compile(CANDIDATE % least_length)
         item = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("features", pa.list_(pa.float64()))])
         for texts, paths in batches:
-            yield pa.array([candidates(t, p, words, longest) for t, p in zip(texts.to_pylist(), paths.to_pylist())], pa.list_(item))
+            yield pa.array([candidates(t, p, words, longest, pattern) for t, p in zip(texts.to_pylist(), paths.to_pylist())], pa.list_(item))
 
     return find
 
 
-def find_secrets(docs: DataFrame, labelled: DataFrame, dictionary: Iterable[str], threshold: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, labelled: DataFrame, dictionary: Iterable[str], threshold: float = 0.5,
+                 least_length: int = LEAST_LENGTH) -> DataFrame:
     """``(doc_id, start, end, probability)`` of the secrets in ``docs`` (doc_id, text, source).
 
     ``labelled`` holds reviewed findings: text, source, start, end (character
     offsets) and is_secret.  A candidate that overlaps one has its label.
     ``dictionary`` holds ordinary words.  Null texts have no candidates; other
-    columns are ignored; repeated rows are reported each.  Both labels have to occur.
+    columns are ignored; repeated rows are reported each.  If all labelled candidates have the same label, so have all
+    others; without any, all are reported.  Runs of fewer than ``least_length`` characters are no candidates.
     """
+    work = Workspace(docs.sparkSession, "secrets")
     words = {w.lower() for w in dictionary if len(w) >= 3 and w.isalpha()}
     if len(words) > DICTIONARY_WORDS:
         raise ValueError(f"the dictionary has more than {DICTIONARY_WORDS} words")
-    scan = _candidates(docs.sparkSession.sparkContext.broadcast(words))
+    scan = _candidates(docs.sparkSession.sparkContext.broadcast(words), least_length)
     share = min(1.0, TRAINING_FINDINGS / max(1, labelled.count()))
-    drawn = labelled.where(F.pmod(F.xxhash64("text", "start"), F.lit(1_000_000)) < int(1_000_000 * share))
-    known = (drawn.select("start", "end", F.col("is_secret").cast("double").alias("label"), F.explode(scan("text", "source")).alias("c"))
+    chosen = labelled.where(drawn(F.xxhash64("text", "start"), share))
+    known = (chosen.select("start", "end", F.col("is_secret").cast("double").alias("label"), F.explode(scan("text", "source")).alias("c"))
              .where((F.col("c.start") < F.col("end")) & (F.col("start") < F.col("c.end")) & F.col("label").isNotNull()))
+    known = work.store(known.select("label", "c.features"))  # the forest reads it again for every level of its trees
+    found = docs.select("doc_id", F.explode(scan("text", "source")).alias("c")).select("doc_id", "c.*")
+    labels = [r.label for r in known.select("label").distinct().collect()]
+    if len(labels) < 2:
+        found = found.select("doc_id", "start", "end", F.lit(labels[0] if labels else 1.0).alias("probability"))
+        return found.where(F.col("probability") >= threshold)
     forest = RandomForestClassifier(numTrees=24, maxDepth=8, seed=7, featuresCol="vector", labelCol="label")
-    model = forest.fit(known.select("label", array_to_vector("c.features").alias("vector")))
-    found = docs.select("doc_id", F.explode(scan("text", "source")).alias("c"))
-    judged = model.transform(found.select("doc_id", "c.start", "c.end", array_to_vector("c.features").alias("vector")))
+    model = forest.fit(known.select("label", array_to_vector("features").alias("vector")))
+    judged = model.transform(found.select("doc_id", "start", "end", array_to_vector("features").alias("vector")))
     return (judged.select("doc_id", "start", "end", vector_to_array("probability")[1].alias("probability"))
             .where(F.col("probability") >= threshold))
