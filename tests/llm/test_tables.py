@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -94,6 +95,18 @@ def test_repeated_lines_keep_the_earliest(spark):
     assert line_dedup.remove_repeated_lines(df.limit(0)).count() == 0
 
 
+def without_repeats(lines, least_words, least_edited):
+    """One-line texts after each line has been compared with all earlier ones that stay."""
+    stay, out = [], []
+    for line in lines:
+        n = len(line.split())
+        again = line in lines[:len(out)] or n >= least_edited and any(
+            len(b.split()) >= least_edited and line_dedup.one_edit_apart(line, b) for b in stay)
+        out.append("" if again and n >= least_words else line)
+        stay += [] if again else [line]
+    return out
+
+
 def test_lines_one_word_apart_equal_all_pairs(spark):
     draw = random.Random(8)
     lines = []
@@ -108,8 +121,20 @@ def test_lines_one_word_apart_equal_all_pairs(spark):
     draw.shuffle(lines)
     found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(
         spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")).collect()}
-    near = lambda a, b: a == b or min(len(a.split()), len(b.split())) >= 10 and line_dedup.one_edit_apart(a, b)
-    assert found == {i: "" if any(near(a, b) for b in lines[:i]) else a for i, a in enumerate(lines)}
+    assert found == dict(enumerate(without_repeats(lines, 5, 10)))
+    lines = [" ".join(draw.choice("abcd") for _ in range(draw.randint(1, 4))) for _ in range(120)]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string"), 1, 2)
+    assert {r.doc_id: r.text for r in found.collect()} == dict(enumerate(without_repeats(lines, 1, 2)))
+
+
+def test_a_line_goes_only_for_one_that_stays(spark):
+    words = [f"w{i}" for i in range(12)]
+    chain = [" ".join(["x"] * n + words[n:]) for n in range(6)]  # each one word from the one before
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(chain)] + [(None, chain[0]), (None, chain[0]), (None, "z " + chain[0])], "doc_id bigint, text string")
+    found = line_dedup.remove_repeated_lines(df).collect()
+    assert {r.doc_id: r.text for r in found if r.doc_id} == {1: "", 2: chain[2], 3: "", 4: chain[4], 5: ""}
+    # Rows without an id come first, each for itself.
+    assert sorted(r.text for r in found if r.doc_id is None) == ["", "", chain[0]] and [r.text for r in found if r.doc_id == 0] == [""]
 
 
 def test_vector_groups_equal_all_pairs(spark):
@@ -197,9 +222,13 @@ def test_secrets_are_told_from_checksums(spark):
     found = {r.doc_id: r for r in secrets.find_secrets(docs, labelled, ["some", "words", "more"]).collect()}
     assert set(found) == {i for i in range(400) if i % 2}
     assert rows[1][1][found[1].start:found[1].end] == rows[1][1].split()[4]
+    assert secrets.find_secrets(docs.limit(0), labelled.limit(0), []).count() == 0
+    # Of one label alone there is nothing to learn; repeated rows and short runs are looked at as asked.
+    short = spark.createDataFrame([(1, "key 0a1b2c3d", "a"), (1, "key 0a1b2c3d", "a")], "doc_id bigint, text string, source string")
+    assert [tuple(r) for r in secrets.find_secrets(short, labelled.where("is_secret"), [], least_length=8).collect()] == [(1, 4, 12, 1.0)] * 2
 
 
 def test_ordinary_words_are_looked_for_in_all_of_a_candidate():
     # A made-up run of words with key material behind them.
-    found, = secrets.candidates("word" * 150 + "q7x9" * 150, "a.txt", {"word"}, 4)
+    found, = secrets.candidates("word" * 150 + "q7x9" * 150, "a.txt", {"word"}, 4, re.compile(secrets.CANDIDATE % 16))
     assert found["features"][2] == 0.5

@@ -26,9 +26,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tidemark.llm.shared import Workspace, load
 
-#: Lines with fewer words are no passages and always stay.
+#: By default, lines with fewer words are no passages and always stay.
 LEAST_WORDS = 5
-#: Shorter lines have to be equal: one word of them is too much of a difference.
+#: By default, shorter lines have to be equal: one word of them is too much of a difference.
 LEAST_WORDS_EDITED = 10
 
 #: Sides of a line: which of its halves another line has as well.
@@ -128,25 +128,25 @@ _PLACED = T.ArrayType(T.StructType(_KEYS.fields + [T.StructField("at", T.Integer
 _LEFT = T.StructType().add("text", T.StringType()).add("n_words", T.LongType()).add("n_words_removed", T.LongType())
 
 
-def passages(text: str | None) -> Iterator[tuple[int, bytes, tuple[int, int]]]:
+def passages(text: str | None, least_words: int) -> Iterator[tuple[int, bytes, tuple[int, int]]]:
     """Position, trimmed line and 128-bit key of each line with enough words."""
     for at, line in enumerate((text or "").encode().split(b"\n")):
         data = line.strip(b" ")
-        if len(data.split(None, LEAST_WORDS - 1)) == LEAST_WORDS:
+        if len(data.split(None, least_words - 1)) == least_words:
             yield at, data, struct.unpack("<qq", xxhash.xxh3_128_digest(data))
 
 
 @F.arrow_udf(_LINES)
-def _distinct_lines(texts: pa.Array) -> pa.Array:
+def _distinct_lines(texts: pa.Array, least_words: pa.Array, least_edited: pa.Array) -> pa.Array:
     """Keys of a text's distinct lines, how often it has each, and the keys of their halves."""
     out = []
-    for text in texts.to_pylist():
-        lines = list(passages(text))
+    for text, least, edited in zip(texts.to_pylist(), least_words.to_pylist(), least_edited.to_pylist()):
+        lines = list(passages(text, least))
         times = Counter(key for _, _, key in lines)
         out.append([])
         for key, line in {key: line for _, line, key in lines}.items():
             words = line.split()
-            out[-1].append((*key, times[key], *(halves(words) if len(words) >= LEAST_WORDS_EDITED else [None] * 4)))
+            out[-1].append((*key, times[key], *(halves(words) if len(words) >= edited else [None] * 4)))
     return _lists(out, _LINES)
 
 
@@ -156,7 +156,7 @@ def _chosen_lines(texts: pa.Array, chosen: pa.Array) -> pa.Array:
     out = []
     for text, keys in zip(texts.to_pylist(), chosen.to_pylist()):
         open_ = {key["x"]: key["sides"] for key in keys}
-        out.append([(x, y, at, line.decode(), open_.pop(x)) for at, line, (x, y) in passages(text) if x in open_])
+        out.append([(x, y, at, line.decode(), open_.pop(x)) for at, line, (x, y) in passages(text, 1) if x in open_])
     return _lists(out, _PLACED)
 
 
@@ -168,7 +168,7 @@ def _without(texts: pa.Array, gone: pa.Array) -> pa.Array:
         n = len((text or "").encode().split())
         stays = {line["x"]: line["stays"] for line in lines or []}
         cut = set()
-        for at, _, (x, _) in passages(text) if stays else ():
+        for at, _, (x, _) in passages(text, 1) if stays else ():
             if stays.get(x):
                 stays[x] = False
             elif x in stays:
@@ -179,7 +179,7 @@ def _without(texts: pa.Array, gone: pa.Array) -> pa.Array:
 
 
 def edited_lines(docs: DataFrame, distinct: DataFrame, work: Workspace) -> DataFrame:
-    """``(x, y)`` of lines that an earlier line with one word changed replaces."""
+    """``(x, y)`` of lines that differ by one word from an earlier line that stays."""
     keys = F.posexplode(F.array(*(f"half{i}" for i in range(4)))).alias("i", "key")
     half = distinct.select("x", "y", "first", keys).where("key is not null")
     met = half.groupBy("key").count().where("count > 1").select("key")
@@ -194,29 +194,53 @@ def edited_lines(docs: DataFrame, distinct: DataFrame, work: Workspace) -> DataF
     shared = every.join(every.groupBy("key").count().where("count > 1").select("key"), "key", "left_semi")
     keyed = work.store(shared.join(near.select(F.col("hash.x").alias("x"), "hash", "first"), "x").drop("x"))
     line = F.struct("first", "hash")
-    earliest = work.store(keyed.groupBy("key").agg(F.count("*").alias("n"), *(
-        F.min(F.when(F.col("role") == role, line)).alias(f"e{role}") for role in (REPLACED, WHOLE, LONGER))).where("n > 1"))
+    texts = near.select("hash", "line")
+    gone = None
+    while True:
+        pairs = work.store(_earlier_neighbours(keyed, texts))
+        # Lines without an earlier neighbour stay; their neighbours go.  The others wait until it is known what stays before them.
+        waiting = pairs.select("hash").distinct()
+        settled = work.store(pairs.join(waiting.withColumnRenamed("hash", "other"), "other", "left_anti").select("hash").distinct())
+        gone = settled if gone is None else gone.unionByName(settled)
+        open_ = work.store(waiting.join(settled, "hash", "left_anti"))
+        if open_.isEmpty():
+            return gone.select("hash.*")
+        keys = keyed.join(open_, "hash", "left_semi").select("key").distinct()
+        keyed = work.store(keyed.join(settled, "hash", "left_anti").join(keys, "key", "left_semi"))
+
+
+def _earlier_neighbours(keyed: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(hash, other)``: lines and the earliest line with one word changed that they share a variant with."""
+    line = F.struct("first", "hash")
+    earliest = keyed.groupBy("key").agg(F.count("*").alias("n"), *(
+        F.min(F.when(F.col("role") == role, line)).alias(f"e{role}") for role in (REPLACED, WHOLE, LONGER))).where("n > 1")
     other = F.when(F.col("role") == REPLACED, F.col(f"e{REPLACED}")).when(
         F.col("role") == WHOLE, F.col(f"e{LONGER}")).otherwise(F.col(f"e{WHOLE}"))
     pairs = (keyed.join(earliest, "key").select("hash", "first", other.alias("e")).where("e.first < first and e.hash <> hash")
              .select("hash", F.col("e.hash").alias("other")).distinct())
-    texts = near.select("hash", "line")
     return (pairs.join(texts, "hash").join(texts.select(F.col("hash").alias("other"), F.col("line").alias("before")), "other")
-            .where(_edited("line", "before")).select("hash.*").distinct())
+            .where(_edited("line", "before")).select("hash", "other"))
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, least_words_edited: int = LEAST_WORDS_EDITED) -> DataFrame:
     """``docs`` without lines that an earlier document or line has already, and how much went.
 
-    Adds ``n_words`` and ``n_words_removed`` (columns of these names are replaced).  Documents are in the order of
-    doc_id, rows without one first.  Lines of fewer than five words stay.  Null
+    Adds ``n_words`` and ``n_words_removed`` (columns of these names are replaced).  Lines of fewer than ``least_words``
+    words stay, and those of fewer than ``least_words_edited`` (at least 2) go only if they are equal to an earlier one; with 1 for
+    the first, no repeated line with a word stays.  Documents are in the order of
+    doc_id; each row without one is a document of its own, before all others.  Null
     texts stay null, and a text without repeated lines stays as it is.  Rows that repeat a doc_id
     are one document: they do not remove each other's lines.
     """
     work = Workspace(docs.sparkSession, "line_dedup")
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63))
-    texts = docs.select(doc_id.alias("id"), "text")
-    lines = work.store(texts.select("id", F.explode(_distinct_lines("text")).alias("l")).select("id", "l.*"))
+    names = [c for c in docs.columns if c not in ("n_words", "n_words_removed")]
+    rows = docs.select(F.struct(*names).alias("doc"))
+    # Numbers given to rows without an id hold only once they are stored.
+    unnamed = work.store(rows.where("doc.doc_id is null").withColumn("id", F.monotonically_increasing_id() - F.lit(2**63 - 1)))
+    rows = rows.where("doc.doc_id is not null").withColumn("id", F.col("doc.doc_id").cast("long")).unionByName(unnamed)
+    texts = rows.select("id", "doc.text")
+    found = _distinct_lines("text", F.lit(max(1, least_words)), F.lit(max(2, least_words_edited)))
+    lines = work.store(texts.select("id", F.explode(found).alias("l")).select("id", "l.*"))
     distinct = work.store(lines.groupBy("x", "y").agg(
         F.min("id").alias("first"), F.sum("n").alias("n"), *(F.min(f"half{i}").alias(f"half{i}") for i in range(4))))
     edited = edited_lines(texts, distinct, work).withColumn("edited", F.lit(True))
@@ -225,9 +249,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     gone = lines.select("id", "x", "y", "n").join(repeated, ["x", "y"]).withColumn("stays", F.coalesce(F.col("first") == F.col("id"), F.lit(False)))
     gone = work.store(gone.where("n > 1 or not stays").groupBy("id").agg(F.collect_set(F.struct("x", "stays")).alias("gone")))
 
-    names = [c for c in docs.columns if c not in ("n_words", "n_words_removed")]
-    whole = docs.select(F.struct(*names).alias("doc"), doc_id.alias("id")).join(gone, "id", "left")
-    parts = whole.select("doc", _without("doc.text", "gone").alias("left"))
+    parts = rows.join(gone, "id", "left").select("doc", _without("doc.text", "gone").alias("left"))
     return parts.select(*(F.coalesce("left.text", "doc.text").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in names),
                         "left.n_words", "left.n_words_removed")
 
