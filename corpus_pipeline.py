@@ -20,7 +20,7 @@ from tidemark.llm.shared import Workspace, load, tokenizer_file
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.  Null and empty texts are scored as any other."""
     scored = score_documents(docs, load(spark, sf_dir, "labels"))
     return scored.where(F.col("quality_score") >= THRESHOLD).select(docs.columns)
 
@@ -36,18 +36,29 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    copies = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Where an id is missing or stands for several rows, its rows are told apart by
+    their texts, so equal rows leave one and different texts all take part.
+    """
+    work = Workspace(spark, "distinct_documents")
+    unclear = work.store(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("unclear")))
+    keyed = docs.withColumn("_key", F.col("doc_id").cast("long"))
+    if not unclear.isEmpty():
+        same = F.col("doc_id").eqNullSafe(F.col("unclear"))
+        by_text = docs.join(unclear, same, "left_semi").withColumn("_key", F.xxhash64("doc_id", "text")).dropDuplicates(["_key"])
+        keyed = work.store(keyed.join(unclear, same, "left_anti").unionByName(by_text))
+    copies = near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text")).where(~F.col("kept")).select(F.col("doc_id").alias("_key"))
+    return keyed.join(copies, "_key", "left_anti").select(docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without benchmark text."""
+    """Documents without benchmark text; null and empty texts have none."""
     return find_benchmark_text(docs, load(spark, sf_dir, "benchmark")).where("benchmark_hits.n_hit = 0").select(docs.columns)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as packed token ids."""
+    """Documents as packed token ids; null and empty texts have no ids."""
     encoded = encode_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
     return encoded.select("doc_id", "lang", "source", "n_tokens", "ids")
 
