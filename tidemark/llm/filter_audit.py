@@ -29,7 +29,8 @@ WITH RECURSIVE orders(part, filter_order, step, applied, totals) AS (
   UNION ALL
   SELECT o.part, concat(o.filter_order, f.letter), o.step + 1, o.applied | f.bit,
          aggregate(c.cells, CAST({zeros} AS {totals}), (t, x) -> CAST({sums} AS {totals}))
-  FROM orders o JOIN {filters} f ON o.applied & f.bit = 0 JOIN {cells} c ON c.part = o.part
+  FROM orders o JOIN {cells} c ON c.part = o.part LATERAL VIEW inline({filters}) f AS letter, bit
+  WHERE o.applied & f.bit = 0
 )
 SELECT part, filter_order, step, totals.* FROM orders WHERE step > 0
 """
@@ -51,7 +52,7 @@ def audit_filters(docs: DataFrame, filters: dict[str, Column], part: Column, los
     orders.  Repeated rows count each.  Without documents there are no rows.
     """
     letters = list(filters)
-    if not letters or len(letters) > MOST_FILTERS or any(len(letter) != 1 for letter in letters):
+    if not letters or len(letters) > MOST_FILTERS or not all(len(letter) == 1 and letter.isalpha() for letter in letters):
         raise ValueError(f"name 1 to {MOST_FILTERS} filters by single letters")
     work = Workspace(docs.sparkSession, "filter_audit")
     mask = reduce(add, (F.when(fails, 1 << i).otherwise(0) for i, fails in enumerate(filters.values())))
@@ -68,9 +69,9 @@ def audit_filters(docs: DataFrame, filters: dict[str, Column], part: Column, los
     finally:
         spark.conf.set(ROW_LIMIT, limit)
 
-    whole = steps.where(F.col("step") == len(letters)).select("part", F.col("filter_order").alias("whole"))
-    begins = (F.col("p.part") == F.col("w.part")) & (F.col("p.filter_order") == F.substring("w.whole", 1, F.col("p.step")))
-    every = whole.alias("w").join(steps.withColumn("step", F.col("step").cast("int")).alias("p"), begins).select("w.whole", "p.*")
+    each = F.explode(F.sequence(F.lit(1), F.lit(len(letters))))
+    whole = steps.where(F.col("step") == len(letters)).select("part", F.col("filter_order").alias("whole"), each.alias("n"))
+    every = whole.withColumn("filter_order", F.substring("whole", F.lit(1), F.col("n"))).join(steps, ["part", "filter_order"])
     every = every.withColumn("letter", F.substring("filter_order", -1, 1))
     shares = every.groupBy("part", "letter").agg(F.sum("removed").alias("shapley"))
     return every.join(shares, ["part", "letter"]).select(
@@ -79,16 +80,15 @@ def audit_filters(docs: DataFrame, filters: dict[str, Column], part: Column, los
 
 def _extend_orders(cells: DataFrame, letters: list[str], losses: list[str]) -> DataFrame:
     """Figures of every order's last step, for orders of any length."""
-    spark = cells.sparkSession
-    bits = spark.createDataFrame([(letter, 1 << i) for i, letter in enumerate(letters)], "letter string, bit int")
+    filters = "array(" + ", ".join(f"struct('{letter}', {1 << i})" for i, letter in enumerate(letters)) + ")"
     free, fails = "x.mask & o.applied = 0", "x.mask & f.bit <> 0"
     sums = {"kept": ("docs", "x.mask & (o.applied | f.bit) = 0"), "removed": ("docs", f"{free} AND {fails}"),
             "redundant": ("docs", f"NOT {free} AND {fails}"), "unique_fails": ("docs", "x.mask = f.bit"),
             **{name: (name, f"{free} AND {fails}") for name in losses}}
     struct = lambda value: "named_struct(" + ", ".join(f"'{name}', {value(name, *of)}" for name, of in sums.items()) + ")"
-    sql = ORDERS.format(cells="{cells}", filters="{filters}", totals="STRUCT<" + ", ".join(f"{name}: BIGINT" for name in sums) + ">",
+    sql = ORDERS.format(cells="{cells}", filters=filters, totals="STRUCT<" + ", ".join(f"{name}: BIGINT" for name in sums) + ">",
                         zeros=struct(lambda *_: "0"), sums=struct(lambda name, count, where: f"t.{name} + IF({where}, x.{count}, 0)"))
-    return spark.sql(sql, cells=cells, filters=bits)
+    return cells.sparkSession.sql(sql, cells=cells)
 
 
 def repeats_earlier_text(docs: DataFrame) -> DataFrame:
