@@ -9,11 +9,9 @@ agree by chance, then on their full shingle sets.
 
 Documents with equal sets are one class from the start.  In each band bucket
 all classes are compared with the first one.  Buckets that hold several groups
-afterwards are compared in full, in blocks of bounded size: first by
-registers, then, for classes that may be similar to one of another group, on
-shingle sets.  A task counts the common shingles of two blocks as a matrix
-product and returns only links between groups.  So no such link is lost, and
-no pairs are made as rows.
+afterwards are compared in full, in blocks of bounded size: a task counts the
+common shingles of two blocks as a matrix product and returns only links
+between groups.  So no such link is lost, and no pairs are made as rows.
 """
 
 from __future__ import annotations
@@ -36,8 +34,6 @@ BUCKETS, MANTISSA_BITS, BAND = 128, 10, 4
 MARGIN = 0.18
 #: About so many classes and shingles of a bucket make a block; one task compares two blocks at a time.
 BLOCK_CLASSES, BLOCK_SHINGLES, BLOCK_COLUMNS = 2048, 2_000_000, 1024
-#: Pairs whose registers are compared at a time.
-BLOCK_PAIRS = 1_000_000
 
 #: Words whose hashes a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 100_000
@@ -225,42 +221,36 @@ def _links_between_groups(blocks: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _with_likely_partners(blocks: pa.Table) -> pa.Table:
-    """Classes of one or two blocks whose registers agree with those of a class in another group often enough to be similar.
-
-    The estimate is taken before chance agreement is deducted, so it is never too low.
-    """
-    ids, groups, sizes, block = (blocks[c].to_numpy() for c in ("id", "component", "n_shingles", "block"))
-    likely = np.zeros(len(ids), bool)
-    if groups.min() < groups.max():
-        registers = np.frombuffer(b"".join(blocks["registers"].to_pylist()), np.uint16).reshape(len(ids), BUCKETS)
-        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-        for rows in np.array_split(left, 1 + len(left) * len(right) // BLOCK_PAIRS):
-            same = np.zeros((len(rows), len(right)), np.uint8)
-            for bucket in range(BUCKETS):
-                same += registers[rows, bucket][:, None] == registers[right, bucket]
-            near = (same >= (PERCENT / 100 - MARGIN) * BUCKETS) & (groups[rows][:, None] != groups[right])
-            near &= (100 * sizes[rows][:, None] >= PERCENT * sizes[right]) & (100 * sizes[right] >= PERCENT * sizes[rows][:, None])
-            likely[rows] |= near.any(1)
-            likely[right] |= near.any(0)
-    return blocks.select(["band", "key", "id"]).filter(pa.array(likely))
-
-
 def _in_blocks(buckets: DataFrame) -> DataFrame:
     """Classes of each bucket dealt into blocks of bounded size, once for every block that theirs is compared with."""
     count = buckets.groupBy("band", "key").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
     dealt = buckets.join(count, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return dealt.select("band", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                        F.col("id").cast("long"), F.col("component").cast("long"), "n_shingles", "block")
+                        F.col("id").cast("long"), F.col("component").cast("long"), "block")
 
 
-def _compare_buckets(buckets: DataFrame, classes: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
-    """Links between groups within ``buckets`` (band, key, id, component, n_shingles): by registers first, then on full shingle sets."""
+def _joined_buckets(buckets: DataFrame, work: Workspace) -> DataFrame:
+    """``buckets`` with those that have classes in common made one, where that moves fewer sets.
+
+    Classes that are alike meet in many buckets, and each would be sent to all of them.
+    """
+    least = buckets.groupBy("band", "key").agg(F.min("id").alias("b"))
+    area = connected_components(buckets.join(least, ["band", "key"]).select(F.col("id").alias("a"), "b"), work)
+    placed = work.store(buckets.join(area.withColumnRenamed("component", "area"), "id"))
+    sent = lambda *group: placed.dropDuplicates([*group, "id"]).groupBy(*group).agg(
+        (F.count("*") * _blocks(F.count("*"), F.sum("n_shingles"))).alias("sent"))
+    apart = sent("area", "band", "key").groupBy("area").agg(F.sum("sent").alias("apart"))
+    joined = sent("area").join(apart, "area").where("sent < apart").select("area", F.lit(True).alias("joined"))
+    whole = placed.join(joined, "area", "left").withColumn("band", F.when(F.col("joined"), -1).otherwise(F.col("band"))).withColumn(
+        "key", F.when(F.col("joined"), F.col("area")).otherwise(F.col("key")))
+    return work.store(whole.select("band", "key", "id", "component", "n_shingles").distinct())
+
+
+def _compare_buckets(buckets: DataFrame, docs: DataFrame, work: Workspace) -> DataFrame:
+    """Links between groups within ``buckets`` (band, key, id, component, n_shingles), on full shingle sets."""
     pair = ["band", "key", "low", "high"]
-    sketched = _in_blocks(buckets).join(classes.select(F.col("id").cast("long"), "registers"), "id")
-    likely = sketched.groupBy(*pair).applyInArrow(_with_likely_partners, "band int, key long, id long")
-    buckets = work.store(buckets.join(likely.distinct(), ["band", "key", "id"], "left_semi"))
+    buckets = _joined_buckets(buckets, work)
     sets = docs.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id").groupBy("doc_id").agg(F.first("text").alias("text"))
     sets = work.store(sets.select(F.col("doc_id").cast("long").alias("id"), _members("text").alias("members")))
     blocks = _in_blocks(buckets).join(sets, "id").select(*pair, "id", "component", "block", "members")
@@ -292,7 +282,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     placed = work.store(members.where("n > 2").join(groups, "id", "left").select(
         "band", "key", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
     mixed = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    more = _compare_buckets(work.store(placed.join(mixed.select("band", "key"), ["band", "key"])), classes, docs, work)
+    more = _compare_buckets(work.store(placed.join(mixed.select("band", "key"), ["band", "key"])), docs, work)
     work.drop(shared, members, placed)
     groups = connected_components(links.unionByName(more), work)
 
