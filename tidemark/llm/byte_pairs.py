@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
 
 #: Pieces, and neighbours and edges of tokens, that a worker remembers before it starts afresh, and the longest piece remembered.
-REMEMBERED_PIECES, REMEMBERED_SEAMS, REMEMBERED_LENGTH = 60_000, 30_000, 64
+REMEMBERED_PIECES, REMEMBERED_SEAMS, REMEMBERED_LENGTH = 400_000, 400_000, 64
 
 #: No token is this long; rank files with longer ones are refused.
 MAX_TOKEN_BYTES = 1024
