@@ -272,3 +272,15 @@ def test_funnel_counts_steps_in_order(spark):
             act("c", "2026-05-01 10:00:00", click=3), act("c", "2026-05-01 11:00:00", pay="3"), act("d", "no time", click=3)]
     got = clickstream.daily_session_funnel(spark.createDataFrame(rows, SCHEMAS["visit_actions"])).collect()
     assert [tuple(r) for r in got] == [(dt.date(2026, 5, 1), 3, 3, 1, 1, 1 / 3, 1.0)]
+
+
+def test_no_payload_time_stops_the_decoder(spark):
+    # Made-up payloads: texts and numbers that are no times, and the first and last times that are.
+    times = ['"NaN"', '"Infinity"', '"-Infinity"', '"1777593600000"', "1e300", "-1e300", "253402300800000", "null", "true",
+             "253402300799999", "-62135596800000", "1777593600000.9"]
+    rows = [(i, f' {{"logType":"event","mid":"m","ts":{ts}}}') for i, ts in enumerate(times)]
+    rows += [(20, "[]"), (21, None), (22, '{"ts":1} {"ts":2}'), (23, '{"ts":1'), (24, '[{"logType":"event","ts":1}]'), (25, "")]
+    logs = spark.createDataFrame(rows, "offset_id bigint, payload string")
+    decoded = {r.offset_id: r.log_date for r in decode_events(logs).select("offset_id", "log_date").collect()}
+    assert decoded == {9: "9999-12-31", 10: "0001-01-01", 11: "2026-05-01"}
+    assert {r.offset_id for r in invalid_payloads(logs).collect()} == {i for i, _ in rows} - set(decoded)

@@ -45,10 +45,12 @@ def test_plan_check_sees_global_windows(spark):
 
 
 def test_filters_and_columns_reach_the_scan(spark):
+    from tidemark.operators.windows import sliding_counts
     from tidemark.plans import traffic
     from tidemark.sources.tables import read_table
 
-    df = traffic.hot_items(read_table(spark, os.path.join(data_root(), "sf0.001"), "user_behavior"))
+    behavior = read_table(spark, os.path.join(data_root(), "sf0.001"), "user_behavior")
+    df = sliding_counts(traffic.views(behavior).select("item_id", "ts"), "ts", "1 hour", "5 minutes", ["item_id"])
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(behavior), EqualTo(behavior,pv)]" in text
     assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:timestamp>" in text

@@ -12,23 +12,30 @@ PAYLOAD_SCHEMA = (
 )
 
 
+#: Epoch milliseconds of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def is_json_object(payload: Column) -> Column:
     """True when the text is one JSON object with nothing after it."""
     alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(payload).isNotNull() & alone, F.lit(False))
+    return F.coalesce(F.ltrim(F.translate(payload, "\t\r\n", "   ")).startswith("{") & alone, F.lit(False))
 
 
 def parse_payloads(logs: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``msg`` (the decoded struct) and ``reason`` (why a payload is invalid, or ``NULL``).
 
-    A payload is valid when it is a JSON object whose ``ts`` is a JSON number; fractions of a millisecond are cut off.
+    A payload is valid when it is a JSON object whose ``ts`` is a JSON number within the years 1 to 9999; fractions
+    of a millisecond are cut off.  Texts such as "NaN" are no numbers.
     """
     p = F.col(payload)
-    msg = F.from_json(p, PAYLOAD_SCHEMA)
-    msg = msg.withField("ts", F.floor(msg["ts"]).cast("bigint"))
+    read = logs.withColumn("msg", F.from_json(p, PAYLOAD_SCHEMA))
+    ts = F.col("msg.ts")
+    in_range = F.coalesce((ts >= FIRST_MS) & (ts < LAST_MS + 1), F.lit(False))
     reason = (F.when(~is_json_object(p) | p.isNull(), F.lit("not a JSON object"))
-              .when(msg["ts"].isNull(), F.lit("ts is not a number")))
-    return logs.withColumn("msg", msg).withColumn("reason", reason)
+              .when(ts.isNull() | F.isnan(ts), F.lit("ts is not a number")).when(~in_range, F.lit("ts is no time")))
+    msg = F.col("msg").withField("ts", F.when(in_range, F.floor(ts)).cast("bigint"))
+    return read.withColumn("reason", reason).withColumn("msg", msg)
 
 
 def decode_events(logs: DataFrame) -> DataFrame:

@@ -218,6 +218,18 @@ class ClickCap(OrderedProcessor):
         return self._due
 
 
+class ClickCapClock(ClickCap):
+    """A click cap that also tells up to which time it has released clicks, and when a day is closed."""
+
+    output_columns = [*ClickCap.output_columns, "released_us"]
+
+    def process(self, key, rows: pd.DataFrame, wm_us: int) -> list[tuple]:
+        out = super().process(key, rows, wm_us)
+        if self.due_us() is None:
+            out.append(("closed", None, None, None, None))
+        return [(*row, int(wm_us)) for row in out]
+
+
 class OrderTimeout(OrderedProcessor):
     """Per order: report ``unpaid`` at the deadline and revise to ``paid_late`` within the retention period."""
 

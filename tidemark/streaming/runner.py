@@ -74,3 +74,30 @@ def read_batch(spark: SparkSession, out_dir: str, batch_id: int, schema: str) ->
 def read_batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """All written micro-batches of an output folder, with their ``batch_id``."""
     return spark.read.schema(schema + ", batch_id bigint").parquet(out_dir)
+
+
+class BatchState:
+    """A table handed from one micro-batch to the next.
+
+    Batch N reads what batch N-1 has left and leaves its own, so a repeated
+    batch starts from the same rows.  Tables written by this object are removed two batches later.
+    """
+
+    def __init__(self, folder: str, schema: str):
+        self.folder, self.schema = folder, schema
+        self._written: set[int] = set()
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What the batch before has left: no rows at the first one."""
+        return read_batch(spark, self.folder, batch_id - 1, self.schema) if batch_id else spark.createDataFrame([], self.schema)
+
+    def leave(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write this batch's rows and read them back."""
+        spark = df.sparkSession
+        batch_writer(self.folder)(df, batch_id)
+        self._written.add(batch_id)
+        if batch_id - 2 in self._written:
+            self._written.remove(batch_id - 2)
+            old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.folder, f"batch_id={batch_id - 2}"))
+            old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        return read_batch(spark, self.folder, batch_id, self.schema)
