@@ -8,6 +8,8 @@ for logic a user supplies.  All of them move data to Python as Arrow batches
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,14 +109,62 @@ def window_apply(df: DataFrame, key, ts: str, size, func: Callable[[pd.DataFrame
     """Apply ``func`` to all rows of each tumbling window and key.
 
     ``func`` receives a pandas frame with the rows plus ``window_start`` and
-    ``window_end`` and returns rows of ``schema``.  Each group holds one key's
-    rows of one window, so its size is bounded by the window length.
+    ``window_end`` and returns rows of ``schema``.  Each group that moves to
+    Python holds one key's rows of an hour, or of one window if that is longer,
+    and is split into its windows there.
     """
     keys = [key] if isinstance(key, str) else list(key)
     size_us = duration_us(size)
     w = df.withColumn("_ws", floor_to(ts, size)).withColumn("window_start", ts_from_us("_ws")).withColumn(
         "window_end", ts_from_us(F.col("_ws") + F.lit(size_us))).drop("_ws")
-    return w.groupBy(*keys, "window_start").applyInPandas(func, schema)
+    chunk_us = max(1, 3_600_000_000 // size_us) * size_us
+
+    def per_window(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([func(window) for _, window in rows.drop(columns="_chunk").groupby("window_start", sort=False)], ignore_index=True)
+
+    chunk = F.floor(F.unix_micros("window_start") / F.lit(chunk_us))
+    return w.withColumn("_chunk", chunk).groupBy(*keys, "_chunk").applyInPandas(per_window, schema)
+
+
+def running_fold(df: DataFrame, key, ts: str, order: list[str], columns: list[str], combine: Callable[[tuple, tuple], tuple],
+                 chunk="1 hour", prefix: str = "folded_") -> DataFrame:
+    """Fold each key's rows one after another with the caller's ``combine``; every row gets the result so far.
+
+    ``combine(before, row)`` makes one tuple of ``columns`` out of two and has to be
+    associative; a key's first row is its own result.  ``order`` starts with
+    ``ts`` and leaves no ties.  A key is split into chunks of time: the totals of all chunks,
+    one row for each, are combined per key, and every chunk then starts from the total of those before it.
+    Adds the result's columns under ``prefix``.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    ddl = lambda names: ", ".join(f"`{n}` {types[n]}" for n in names)
+    results = ", ".join(f"`{prefix}{c}` {types[c]}" for c in columns)
+    chunked = df.withColumn("_chunk", floor_to(ts, chunk))
+
+    def tuples(rows: pd.DataFrame) -> list[tuple]:
+        plain = rows[columns].astype(object)
+        return list(plain.where(plain.notna(), None).itertuples(index=False, name=None))
+
+    def total(rows: pd.DataFrame) -> pd.DataFrame:
+        out = rows.iloc[:1][[*keys, "_chunk"]].reset_index(drop=True)
+        return out.join(pd.DataFrame([reduce(combine, tuples(rows.sort_values(order)))], columns=columns))
+
+    def before(totals: pd.DataFrame) -> pd.DataFrame:
+        totals = totals.sort_values("_chunk")
+        so_far = list(accumulate(tuples(totals), combine))[:-1]
+        return totals.iloc[1:][[*keys, "_chunk"]].reset_index(drop=True).join(pd.DataFrame(so_far, columns=columns))
+
+    def fold(rows: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(order).reset_index(drop=True)
+        first = tuples(start)
+        so_far = list(accumulate(first + tuples(rows), combine))[len(first):]
+        return rows.drop(columns="_chunk").join(pd.DataFrame(so_far, columns=[prefix + c for c in columns]))
+
+    group = [*keys, "_chunk"]
+    totals = chunked.select(*dict.fromkeys([*group, *order, *columns])).groupBy(*group).applyInPandas(total, f"{ddl(keys)}, _chunk bigint, {ddl(columns)}")
+    starts = totals.groupBy(*keys).applyInPandas(before, f"{ddl(keys)}, _chunk bigint, {ddl(columns)}")
+    return chunked.groupBy(*group).cogroup(starts.groupBy(*group)).applyInPandas(fold, f"{ddl(df.columns)}, {results}")
 
 
 def register_table_function(spark: SparkSession, name: str, cls, return_type: str):

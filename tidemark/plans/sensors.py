@@ -10,6 +10,8 @@ still spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import os
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -556,6 +558,24 @@ def window_levels(readings: DataFrame, size="5 seconds") -> DataFrame:
         "median_level double, level_range int")
 
 
+def higher_level(before: tuple, reading: tuple) -> tuple:
+    """Of two readings ``(reading_id, ts, level)`` the one with the higher level, the later one if they are equal."""
+    return before if before[2] > reading[2] else reading
+
+
+def folded_readings(readings: DataFrame, combine: Callable[[tuple, tuple], tuple] = higher_level) -> DataFrame:
+    """Each distinct reading with what ``combine`` has made of it and all earlier ones of its sensor: by default the record so far."""
+    from tidemark.operators.udf import running_fold
+
+    columns = ["reading_id", "ts", "level"]
+    out = running_fold(distinct_readings(readings), "sensor_id", "ts", ["ts", "reading_id"], columns, combine, prefix="record_")
+    return out.select("reading_id", "sensor_id", F.col("record_reading_id").alias("record_id"), "record_ts", "record_level")
+
+
+def sensor_running_fold_job(spark, tables_dir):
+    return folded_readings(_readings(spark, tables_dir))
+
+
 def window_user_function_job(spark, tables_dir):
     return window_levels(_readings(spark, tables_dir))
 

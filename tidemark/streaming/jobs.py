@@ -22,7 +22,7 @@ from tidemark.sources.app_log import decode_events, invalid_payloads
 from tidemark.sources.tables import stream_table
 from tidemark.streaming.processors import (ClickCap, ConsecutiveFailures, CountChangelog, LoginFailPairs, OrderTimeout,
                                           PaymentOutcomes, Reconcile, RisingAlert, RunningLevels, SensorDigest)
-from tidemark.streaming.runner import batch_writer, read_batch, read_batches, run_to_end, split_batch_writer, use_rocksdb_state
+from tidemark.streaming.runner import BatchState, batch_writer, read_batch, read_batches, run_to_end, split_batch_writer, use_rocksdb_state
 
 
 def _drop_heartbeats(df: DataFrame, heartbeat: Column | None, ts: str = "ts") -> DataFrame:
@@ -272,9 +272,11 @@ def payment_reconciliation_stream(orders: DataFrame, receipts: DataFrame, out_di
     r = receipts.select("tx_id", "ts", F.lit(1).alias("is_receipt"), F.lit(None).cast("bigint").alias("order_id"),
                         "pay_channel", F.lit(False).alias("_hb"))
     s = p.unionByName(r).withWatermark("ts", horizon).filter(~(F.col("_hb") & F.col("ts").isNotNull()))
-    ev = s.select("tx_id", F.unix_micros("ts").alias("t_us"), "is_receipt", "order_id", "pay_channel")
-    out = _transform(ev, ["tx_id"], Reconcile(duration_us(horizon)),
-                     "tx_id string, outcome string, order_id bigint, pay_us bigint, receipt_us bigint, pay_channel string")
+    # Receipts without a transaction match nothing: they are spread over many keys.
+    spread = F.when(F.coalesce("tx_id", F.lit("")) == "", F.pmod(F.xxhash64("ts", "pay_channel"), F.lit(4096))).otherwise(0).cast("int")
+    ev = s.select("tx_id", spread.alias("spread"), F.unix_micros("ts").alias("t_us"), "is_receipt", "order_id", "pay_channel")
+    out = _transform(ev, ["tx_id", "spread"], Reconcile(duration_us(horizon)),
+                     "tx_id string, spread int, outcome string, order_id bigint, pay_us bigint, receipt_us bigint, pay_channel string")
     flat = out.select("tx_id", "outcome", "order_id", _micros_to_ts("pay_us").alias("pay_ts"),
                       _micros_to_ts("receipt_us").alias("receipt_ts"), "pay_channel")
     run_to_end(flat, checkpoint, batch_writer(out_dir))
@@ -552,24 +554,23 @@ def early_firing_visitors_stream(behavior: DataFrame, out_dir: str, checkpoint:
 
     ``dropDuplicates`` on (window, user) keeps each viewer's first view of a
     window (state expires with the watermark); each batch adds its new
-    viewers to the window totals written by earlier batches.
+    viewers to the totals of open windows, which the batch before has left.
     """
+    delay_us, size_us = duration_us(delay), duration_us(size)
+    totals = BatchState(os.path.join(checkpoint, "totals"), "window_start timestamp, window_end timestamp, uv bigint, changed boolean")
     v = behavior.withWatermark("ts", delay).filter(_kept(F.col("behavior") == "pv"))
     firsts = v.select(F.window("ts", size).alias("w"), "user_id").dropDuplicates(["w", "user_id"])
     write = batch_writer(out_dir)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         new = batch.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
-            F.count(F.lit(1)).alias("new"))
-        if batch_id > 0:
-            prev = latest(read_batches(spark, out_dir, "window_start timestamp, window_end timestamp, uv bigint")
-                          .filter(F.col("batch_id") < batch_id), ["window_start"], ["batch_id"]).drop("batch_id")
-            new = new.join(prev, ["window_start", "window_end"], "left").select(
-                "window_start", "window_end", (F.col("new") + F.coalesce("uv", F.lit(0))).alias("uv"))
-        else:
-            new = new.select("window_start", "window_end", F.col("new").alias("uv"))
-        write(new, batch_id)
+            F.count(F.lit(1)).alias("uv")).withColumn("changed", F.lit(True))
+        before = totals.before(batch.sparkSession, batch_id).withColumn("changed", F.lit(False))
+        both = before.unionByName(new).groupBy("window_start", "window_end").agg(F.sum("uv").alias("uv"), F.max("changed").alias("changed"))
+        # A window can still change while its end is less than the delay behind the newest one.
+        newest = F.max(F.unix_micros("window_end")).over(Window.partitionBy())
+        open_ = both.withColumn("_newest", newest).filter(F.col("changed") | (F.unix_micros("window_end") > F.col("_newest") - (delay_us + size_us)))
+        write(totals.leave(open_.drop("_newest"), batch_id).filter("changed").drop("changed"), batch_id)
 
     run_to_end(firsts, checkpoint, add)
 
