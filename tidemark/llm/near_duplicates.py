@@ -178,7 +178,8 @@ def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, work: Worksp
     # Texts move to blocks of bounded size: each with the first document's text, and those compared with it.
     blocks = likely.groupBy("b").agg(_blocks(F.count("*"), F.sum("na")).alias("blocks"))
     dealt = likely.join(blocks, "b").select(F.col("a").alias("id"), "b", F.pmod(F.xxhash64("a"), "blocks").cast("int").alias("block"))
-    ends = dealt.unionByName(dealt.select(F.col("b").alias("id"), "b", "block").distinct())
+    # Once stored, their size is known: where they are few, Spark sends them to the texts instead of moving all texts.
+    ends = work.store(dealt.unionByName(dealt.select(F.col("b").alias("id"), "b", "block").distinct()))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ends.withColumn("b", F.col("b").cast("long")), "id")
     return work.store(texts.groupBy("b", "block").applyInArrow(_similar_to_first, "a long, b long").distinct())
 
