@@ -71,6 +71,14 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates.near_duplicate_groups(df.limit(0)).count() == 0
 
 
+def test_texts_named_by_id_pass_the_filter(spark):
+    ids = [*range(0, 3000, 7), -5, 2**62]
+    docs = spark.createDataFrame([(i, "") for i in [*range(3000), -5, 2**62, None]], "doc_id bigint, text string")
+    passed = [r.doc_id for r in near_duplicates._without_most_others(docs, spark.createDataFrame([(i,) for i in ids], "id bigint")).collect()]
+    assert set(ids) <= set(passed) and len(passed) == len(set(passed)) < 1000
+    assert near_duplicates._without_most_others(docs, docs.selectExpr("doc_id as id").limit(0)).count() == 0
+
+
 def test_similarity_estimates_are_close():
     draw = np.random.default_rng(1)
     for size in (3, 40, 2000):

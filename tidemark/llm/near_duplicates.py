@@ -35,6 +35,9 @@ MARGIN = 0.18
 #: About so many classes and shingles of a bucket make a block; one task compares two blocks at a time.
 BLOCK_CLASSES, BLOCK_SHINGLES, BLOCK_COLUMNS = 2048, 2_000_000, 1024
 
+#: Bits for each document id in the bitmap that spares other texts a shuffle, and most bits in all (16 MB).
+BITS_PER_ID, MOST_BITS = 16, 2**27
+
 #: Words whose hashes a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 100_000
 
@@ -149,6 +152,22 @@ def _estimate(a: pa.Array, b: pa.Array, size_a: pa.Array, size_b: pa.Array) -> p
     return pa.array(list(map(estimate, a.to_pylist(), b.to_pylist(), size_a.to_pylist(), size_b.to_pylist())), pa.float64())
 
 
+def _without_most_others(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose doc_id is not in ``ids`` (id): a filter by hash, so that few other texts are shuffled.
+
+    It sends a bitmap of bounded size to all tasks.  More ids fill it further and let
+    more other rows pass, but every row with one of the ids stays.
+    """
+    bits = min(MOST_BITS, max(1, ids.count()) * BITS_PER_ID)
+    slot = lambda column: F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(bits)) + 1
+    bitmaps = ids.select(slot("id").alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bitmap"))
+    bit = F.bitmap_bit_position(slot("doc_id"))
+    byte = F.conv(F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.pmod((byte / F.pow(F.lit(2), bit % 8)).cast("int"), F.lit(2)) == 1
+    return docs.join(F.broadcast(bitmaps), (F.bitmap_bucket_number(slot("doc_id")) == F.col("part")) & is_set, "left_semi")
+
+
 def _blocks(rows: Column, shingles_: Column) -> Column:
     """Number of blocks of bounded size for a group of so many sets and shingles in all."""
     return F.greatest(F.ceil(rows / BLOCK_CLASSES), F.ceil(shingles_ / BLOCK_SHINGLES)).cast("int")
@@ -178,9 +197,9 @@ def _confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, work: Worksp
     # Texts move to blocks of bounded size: each with the first document's text, and those compared with it.
     blocks = likely.groupBy("b").agg(_blocks(F.count("*"), F.sum("na")).alias("blocks"))
     dealt = likely.join(blocks, "b").select(F.col("a").alias("id"), "b", F.pmod(F.xxhash64("a"), "blocks").cast("int").alias("block"))
-    # Once stored, their size is known: where they are few, Spark sends them to the texts instead of moving all texts.
     ends = work.store(dealt.unionByName(dealt.select(F.col("b").alias("id"), "b", "block").distinct()))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ends.withColumn("b", F.col("b").cast("long")), "id")
+    needed = _without_most_others(docs, ends.select("id"))
+    texts = needed.select(F.col("doc_id").cast("long").alias("id"), "text").join(ends.withColumn("b", F.col("b").cast("long")), "id")
     return work.store(texts.groupBy("b", "block").applyInArrow(_similar_to_first, "a long, b long").distinct())
 
 
@@ -252,7 +271,8 @@ def _compare_buckets(buckets: DataFrame, docs: DataFrame, work: Workspace) -> Da
     """Links between groups within ``buckets`` (band, key, id, component, n_shingles), on full shingle sets."""
     pair = ["band", "key", "low", "high"]
     buckets = _joined_buckets(buckets, work)
-    sets = docs.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id").groupBy("doc_id").agg(F.first("text").alias("text"))
+    ids = buckets.select("id").distinct()
+    sets = _without_most_others(docs, ids).join(ids.withColumnRenamed("id", "doc_id"), "doc_id").groupBy("doc_id").agg(F.first("text").alias("text"))
     sets = work.store(sets.select(F.col("doc_id").cast("long").alias("id"), _members("text").alias("members")))
     blocks = _in_blocks(buckets).join(sets, "id").select(*pair, "id", "component", "block", "members")
     return work.store(blocks.groupBy(*pair).applyInArrow(_links_between_groups, "a long, b long").distinct())
