@@ -1,5 +1,6 @@
 """Visits through the SQL table function, and orders stored together with their lines."""
 
+import os
 
 from tests.helpers import rows_of_duckdb, rows_of_spark
 from tidemark.plans import orders, visits
@@ -34,3 +35,13 @@ def test_orders_stored_by_key_join_without_a_shuffle(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
         for table in ("orders_by_key_tested", "lines_by_key_tested"):
             spark.sql(f"DROP TABLE {table}")
+
+
+def test_purchase_documents_take_less_room_than_their_text(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(orders, "new_work_dir", lambda spark, name: scratch)
+    orders.customer_purchase_analysis_job(spark, sf001)
+    folder = os.path.join(scratch, "documents")
+    found = spark.read.text(folder)
+    assert found.count() == spark.read.parquet(os.path.join(scratch, "purchases")).count() > 0
+    stored = sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder))
+    assert stored * 4 < found.selectExpr("sum(length(value))").first()[0]
