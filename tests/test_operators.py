@@ -273,3 +273,15 @@ def test_slot_hash_matches_a_plain_fold(spark):
     assert got == [fold(str(abs(v))) for v in values]
     long_text = spark.createDataFrame([("x" * 40,)], "t string")
     assert long_text.select(slot_hash("t").alias("h")).first().h == fold("x" * 40)
+
+
+def test_repeated_keys_are_trimmed_before_they_are_copied_into_windows(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.windows import tail_trimmed_window_counts
+
+    # 2000 keys, each seen twice in the same ten minutes: all would be copied into 120 windows
+    rows = spark.range(4000).select((F.col("id") % 2000).alias("k"), F.timestamp_seconds(1_777_600_000 + F.col("id") % 300).alias("ts"))
+    counts = tail_trimmed_window_counts(rows, "ts", "k", "10 minutes", "5 seconds", 3, [F.col("k")])
+    per_window = counts.groupBy("window_end").count().agg(F.max("count")).first()[0]
+    assert 3 <= per_window <= 3 * 7

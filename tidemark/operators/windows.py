@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from tidemark.functions import col_of, duration_us, floor_to, pane_width_us, ts_from_us
 
 
+#: Partitions over which the keys of one block of windows are spread.
+SPREAD = 32
+
+
 def window_ends(pane: Column, size_us: int, slide_us: int) -> Column:
     """The ends of all sliding windows holding a pane that starts at ``pane`` (epoch microseconds).
 
@@ -105,10 +109,10 @@ def windowed_top_n(df: DataFrame, ts: str, keys, size, slide, n: int, tie_order:
     counted per window; see ``pruned_window_counts``.  Pruning pays off when
     a few heavy keys dominate every window; with a long tail of keys of equal
     weight nothing can be pruned and the extra passes cost more, so it is off
-    by default.  With ``trim_tail`` (the default) keys seen only once within
-    any window are trimmed per pane before pane counts are copied into
-    windows; see ``tail_trimmed_window_counts``.  It bounds the copies of a
-    long tail of rare keys, which dominates at scale.
+    by default.  With ``trim_tail`` (the default) keys are trimmed over
+    stretches of windows before counts are copied into windows; see
+    ``tail_trimmed_window_counts``.  It bounds the copies of a long tail of
+    rare keys, which dominates at scale.
     """
     keys = _keys(keys)
     ties = list(tie_order) if tie_order else [F.col(k).asc() for k in keys]
@@ -125,43 +129,53 @@ def windowed_top_n(df: DataFrame, ts: str, keys, size, slide, n: int, tie_order:
 
 
 def tail_trimmed_window_counts(df: DataFrame, ts: str, keys, size, slide, n: int,
-                               ties: Sequence[Column]) -> DataFrame:
-    """Window counts sufficient for an exact top ``n`` when many keys occur only once per window.
-
-    A key's pane count is *isolated* when it is the key's only row in the
-    surrounding three window-long blocks (its own block and both neighbours):
-    then no other row of the key can share a window with it, so the key
-    counts exactly 1 in every window holding that pane.  All other (*dense*)
-    pane counts are copied into their windows and summed as usual.  Of the
-    isolated ones, only the first ``n`` of each pane in tie order can rank
-    among a window's count-1 keys, so only those are copied.  On a long tail
-    of rare keys this copies a bounded number of rows per pane instead of
-    every row.  The test uses block counts only: hash aggregations and a
-    join, no per-key sort.  The pane counts are written to the shared
-    checkpoint folder once, so the input is read and counted a single time.
+                               ties: Sequence[Column], weight: str | None = None) -> DataFrame:
+    """Window counts sufficient for an exact top ``n``, without copying every pane count into all its windows.
+
+    A key's count changes only where one of its panes enters or leaves the
+    window, so between two changes a whole *span* of windows shares one count.
+    Time is cut into blocks of ``size / slide`` windows.  Per block:
+
+    1. Every pane count adds to the count where it enters and is taken off
+       where it leaves; running sums give each key's spans.
+    2. A span is cut into aligned *stretches* of 1, 2, 4, ... windows.  A
+       stretch's keys all count in each of its windows, so only its first
+       ``n`` keys can rank in any of them.
+    3. Those few are copied into their windows.
+
+    Keys of a block are spread over ``SPREAD`` partitions, and each partition trims its stretches before
+    they are shuffled: what moves on depends on the number of windows, not of rows.
+    ``weight`` sums a column instead of counting rows.
     """
-    from tidemark.operators.general import reuse
-
     keys = _keys(keys)
     size_us, slide_us = duration_us(size), duration_us(slide)
     if size_us % slide_us:
         raise ValueError("window size must be a whole multiple of the slide")
-    pane_us = pane_width_us(size, slide)
-    panes = reuse(df.groupBy(floor_to(ts, pane_us / 1e6).alias("_p"), *keys).agg(F.count(F.lit(1)).alias("_n")), durable=True)
-    block = F.floor(F.col("_p") / F.lit(size_us))
-    blocks = panes.groupBy(block.alias("_b"), *keys).agg(F.sum("_n").alias("_bn"))
-    around = (blocks.select(F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)).alias("_b"), *keys, "_bn")
-              .groupBy("_b", *keys).agg(F.sum("_bn").alias("_around")))
-    lonely = around.filter(F.col("_around") == 1).select("_b", *keys, F.lit(True).alias("_lonely"))
-    marked = panes.withColumn("_b", block).join(lonely, ["_b", *keys], "left").withColumn(
-        "_dense", ~F.coalesce(F.col("_lonely"), F.lit(False)))
-    ends = F.explode(window_ends(F.col("_p"), size_us, slide_us)).alias("_we")
-    dense = (marked.filter("_dense").select(ends, *keys, "_n")
-             .groupBy("_we", *keys).agg(F.sum("_n").alias("count")))
-    isolated = top_n(marked.filter(~F.col("_dense")), "_p", ties, n, rank_col="_r") \
-        .select(ends, *keys, F.lit(1).cast("bigint").alias("count"))
-    both = dense.unionByName(isolated)
-    return both.select(ts_from_us(F.col("_we") - F.lit(size_us)).alias("window_start"), ts_from_us("_we").alias("window_end"),
+    width = size_us // slide_us
+    amount = F.sum(col_of(weight)) if weight else F.count(F.lit(1))
+    panes = df.groupBy(F.floor(floor_to(ts, slide) / F.lit(slide_us)).alias("_p"), *keys).agg(amount.alias("_n"))
+    # Windows are numbered by their end: a pane counts in windows _p + 1 to _p + width, which lie in at most two blocks.
+    enter, leave = F.col("_p") + 1, F.col("_p") + width + 1
+    first, last = F.floor(enter / F.lit(width)), F.floor((leave - 1) / F.lit(width))
+    change = lambda block, at, n: F.struct(block.alias("_b"), (at - block * width).cast("int").alias("_at"), n.alias("_d"))
+    changes = F.when(first == last, F.array(change(first, enter, F.col("_n")))).otherwise(
+        F.array(change(first, enter, F.col("_n")), change(last, last * width, F.col("_n")), change(last, leave, -F.col("_n"))))
+    moved = (panes.select(*keys, F.inline(changes)).withColumn("_s", F.pmod(F.xxhash64(*keys), F.lit(SPREAD)))
+             .repartition("_b", "_s"))
+    in_order = Window.partitionBy("_b", "_s", *keys).orderBy("_at")
+    spans = moved.select("_b", "_s", *keys, "_at", F.sum("_d").over(in_order.rangeBetween(Window.unboundedPreceding, 0)).alias("count"),
+                         F.lead("_at", 1, width).over(in_order).alias("_to")).filter("count > 0 AND _to > _at")
+    # Stretch i of length l holds windows i * l to (i + 1) * l - 1 of the block.
+    stretches = []
+    for level in range(width.bit_length()):
+        low, high = F.shiftright(F.col("_at") + ((1 << level) - 1), level), F.shiftright("_to", level)
+        stretch = lambda i: F.struct(F.lit(1 << level).alias("_l"), i.alias("_i"))
+        stretches += [F.when((low < high) & (low % 2 == 1), stretch(low)), F.when((low < high) & (high % 2 == 1), stretch(high - 1))]
+    cut = spans.select("_b", *keys, "count", F.inline(F.array_compact(F.array(*stretches))))
+    best = top_n(cut, ["_b", "_l", "_i"], [F.col("count").desc(), *ties], n, rank_col="_r")
+    window = F.explode(F.sequence(F.col("_i") * F.col("_l"), (F.col("_i") + 1) * F.col("_l") - 1))
+    ends = best.select(*keys, "count", "_b", window.alias("_w")).withColumn("_we", (F.col("_b") * width + F.col("_w")) * F.lit(slide_us))
+    return ends.select(ts_from_us(F.col("_we") - F.lit(size_us)).alias("window_start"), ts_from_us("_we").alias("window_end"),
                        *keys, "count")
 
 

@@ -18,10 +18,8 @@ from tidemark.sources.tables import read_table
 def hot_urls(requests: DataFrame, size="10 minutes", slide="5 seconds", n: int = 3) -> DataFrame:
     """The ``n`` most-requested URLs per sliding window, ties by URL in code-point order.
 
-    A 10 min window sliding by 5 s holds each request 120 times; the pane
-    method counts per 5 s pane first; URLs seen once within any window are
-    trimmed to the first ``n`` per pane, so only the remaining pane counts
-    are copied into windows.
+    A 10 min window sliding by 5 s holds each request 120 times; requests are
+    counted per 5 s pane first, and only URLs that can rank are copied into windows.
     """
     return windowed_top_n(requests.select("url", "ts"), "ts", ["url"], size, slide, n)
 
