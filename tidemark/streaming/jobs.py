@@ -15,14 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import duration_us
-from tidemark.operators.windows import top_n
 from tidemark.plans.text import words
 from tidemark.session import new_work_dir, ship_package
 from tidemark.sources.app_log import decode_events, invalid_payloads
 from tidemark.sources.tables import stream_table
-from tidemark.streaming.processors import (ClickCap, ConsecutiveFailures, CountChangelog, LoginFailPairs, OrderTimeout,
-                                          PaymentOutcomes, Reconcile, RisingAlert, RunningLevels, SensorDigest)
-from tidemark.streaming.runner import BatchState, batch_writer, read_batch, read_batches, run_to_end, split_batch_writer, use_rocksdb_state
+from tidemark.streaming.processors import (ClickCap, ConsecutiveFailures, CountChangelog, LoginFailPairs, OrderTimeout, PaymentOutcomes, Reconcile,
+                                          RisingAlert, RunningLevels, SensorDigest)
+from tidemark.streaming.ranking import TopPerWindow
+from tidemark.streaming.runner import (BatchState, batch_writer, read_batch, read_batches, run_to_end, split_batch_writer,
+                                      use_rocksdb_state)
 
 
 def _drop_heartbeats(df: DataFrame, heartbeat: Column | None, ts: str = "ts") -> DataFrame:
@@ -59,28 +60,32 @@ def latest(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
 
 # --- traffic ----------------------------------------------------------------
 
-def _top_per_window(rows: DataFrame, keys: list[str], out_dir: str, checkpoint: str, size, slide, n: int) -> None:
+def _top_per_window(rows: DataFrame, counts: Column, keys: dict[str, str], out_dir: str, checkpoint: str, size, slide, n: int, delay) -> None:
     """The ``n`` most frequent ``keys`` per sliding window, each window written once after the watermark passes its end.
 
-    The windowed count is Spark's stateful aggregation in append mode; all
-    keys of a window are emitted in the same micro-batch, so ranking each
-    emitted batch gives the exact top ``n``.
+    Only rows that meet ``counts`` are counted; all move the watermark.
     """
-    write = batch_writer(out_dir)
+    top = TopPerWindow(keys, out_dir, os.path.join(checkpoint, "windows"), size, slide, n)
+    delay_us = duration_us(delay)
 
     def rank(batch: DataFrame, batch_id: int) -> None:
-        flat = batch.select(F.col("window.end").alias("window_end"), *keys, "count")
-        ranked = top_n(flat, "window_end", [F.col("count").desc(), *map(F.col, keys)], n)
-        write(ranked.select("window_end", F.col("rank").cast("int").alias("rank"), *keys, "count"), batch_id)
+        _, before = top.mark(batch.sparkSession, batch_id)
+        newest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+        largest = max((t for t in (before, newest) if t is not None), default=None)
+        top.add(batch.filter("counts").drop("counts"), None if before is None else before - delay_us, largest, batch_id)
+
+    run_to_end(rows.select("ts", *keys, F.coalesce(counts, F.lit(False)).alias("counts")), checkpoint, rank)
 
-    run_to_end(rows.groupBy(F.window("ts", size, slide), *keys).count(), checkpoint, rank, "append")
+
+def _no_heartbeat(heartbeat: Column | None) -> Column:
+    return F.lit(True) if heartbeat is None else ~F.coalesce(heartbeat, F.lit(False))
 
 
 def hot_items_stream(behavior: DataFrame, out_dir: str, checkpoint: str, size="1 hour", slide="5 minutes", n: int = 3,
                      delay="4 hours", heartbeat: Column | None = None) -> None:
     """Trending items per sliding window."""
-    s = _drop_heartbeats(behavior.withWatermark("ts", delay), heartbeat)
-    _top_per_window(s.filter(_kept(F.col("behavior") == "pv")), ["item_id"], out_dir, checkpoint, size, slide, n)
+    views = _no_heartbeat(heartbeat) & (F.col("behavior") == "pv")
+    _top_per_window(behavior, views, {"item_id": "bigint"}, out_dir, checkpoint, size, slide, n, delay)
 
 
 def read_hot_items(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -94,8 +99,7 @@ AD_KEYS = {"province": "string", "user_id": "bigint"}
 def hot_ads_stream(clicks: DataFrame, by: str, out_dir: str, checkpoint: str, size="1 hour", slide="5 minutes", n: int = 3,
                    delay="3 hours", heartbeat: Column | None = None) -> None:
     """Trending pairs of ``by`` (a key of ``AD_KEYS``) and ad per sliding window."""
-    s = _drop_heartbeats(clicks.withWatermark("ts", delay), heartbeat)
-    _top_per_window(s, [by, "ad_id"], out_dir, checkpoint, size, slide, n)
+    _top_per_window(clicks, _no_heartbeat(heartbeat), {by: AD_KEYS[by], "ad_id": "bigint"}, out_dir, checkpoint, size, slide, n, delay)
 
 
 def read_hot_ads(spark: SparkSession, out_dir: str, by: str) -> DataFrame:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions import duration_us
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -101,3 +104,22 @@ class BatchState:
             old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.folder, f"batch_id={batch_id - 2}"))
             old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
         return read_batch(spark, self.folder, batch_id, self.schema)
+
+
+class EventClock:
+    """The watermark of a stream that is handled batch by batch: the largest time of earlier batches, less ``delay``."""
+
+    def __init__(self, folder: str, delay):
+        self.delay_us = duration_us(delay)
+        self.marks = BatchState(folder, "largest_us bigint, watermark_us bigint")
+
+    def tick(self, batch: DataFrame, batch_id: int, time: Column) -> tuple[int | None, int | None]:
+        """The watermarks of the batch before and of this one; the times of this batch count from the next one on."""
+        spark = batch.sparkSession
+        largest, previous = self.marks.before(spark, batch_id).first() or (None, None)
+        now = None if largest is None else largest - self.delay_us
+        newest = batch.agg(F.max(F.unix_micros(time))).first()[0]
+        largest = max((t for t in (largest, newest) if t is not None), default=None)
+        self.marks.leave(spark.range(1).select(F.lit(largest).cast("bigint").alias("largest_us"), F.lit(now).cast("bigint").alias("watermark_us")),
+                         batch_id)
+        return previous, now
