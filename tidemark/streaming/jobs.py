@@ -19,7 +19,8 @@ from tidemark.plans.text import words
 from tidemark.session import new_work_dir, ship_package
 from tidemark.sources.app_log import decode_events, invalid_payloads
 from tidemark.sources.tables import stream_table
-from tidemark.streaming.processors import (ClickCap, ConsecutiveFailures, CountChangelog, LoginFailPairs, OrderTimeout, PaymentOutcomes, Reconcile,
+from tidemark.streaming.daily_cap import DailyClickCap
+from tidemark.streaming.processors import (ConsecutiveFailures, CountChangelog, LoginFailPairs, OrderTimeout, PaymentOutcomes, Reconcile,
                                           RisingAlert, RunningLevels, SensorDigest)
 from tidemark.streaming.ranking import TopPerWindow
 from tidemark.streaming.runner import (BatchState, batch_writer, read_batch, read_batches, run_to_end, split_batch_writer,
@@ -180,17 +181,15 @@ def click_cap_stream(clicks: DataFrame, alerts_dir: str, passed_dir: str, checkp
     is emitted when the day closes (the watermark passes midnight), with the
     day's total and the time of the click that broke the cap.
     """
-    s = _drop_heartbeats(clicks.withWatermark("ts", delay), heartbeat)
-    keyed = s.select("user_id", "ad_id", F.to_date("ts").alias("day"), F.unix_micros("ts").alias("t_us"), "province", "city")
-    out = _transform(keyed, ["user_id", "ad_id", "day"], ClickCap(cap),
-                     "user_id bigint, ad_id bigint, day date, kind string, t_us bigint, province string, city string, clicks bigint")
-    sink = split_batch_writer({
-        "alerts": (alerts_dir, lambda b: b.filter(F.col("kind") == "alert").select(
-            "user_id", "ad_id", "day", "clicks", _micros_to_ts("t_us").alias("alert_ts"))),
-        "passed": (passed_dir, lambda b: b.filter(F.col("kind") == "pass").select(
-            "user_id", "ad_id", "province", "city", _micros_to_ts("t_us").alias("ts"))),
-    })
-    run_to_end(out, checkpoint, sink)
+    limit = DailyClickCap(os.path.join(checkpoint, "cap"), cap, delay)
+    write_alerts, write_passed = batch_writer(alerts_dir), batch_writer(passed_dir)
+
+    def release(batch: DataFrame, batch_id: int) -> None:
+        passed, alerts, _ = limit.release(batch, batch_id)
+        write_alerts(alerts, batch_id)
+        write_passed(passed, batch_id)
+
+    run_to_end(limit.marked(clicks, heartbeat), checkpoint, release)
 
 
 def read_click_cap_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
