@@ -8,7 +8,6 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from tidemark.streaming.ordered import OrderedProcessor
 
 US = 1_000_000
-DAY_US = 86_400 * US
 
 
 class LoginFailPairs(OrderedProcessor):
@@ -179,57 +178,6 @@ class RisingAlert(OrderedProcessor):
         return self._deadline
 
 
-class ClickCap(OrderedProcessor):
-    """Per (user, ad, UTC day): pass the first ``cap`` clicks in time order; alert once when the day closes."""
-
-    columns = ["t_us", "province", "city"]
-    column_types = ["bigint", "string", "string"]
-    output_columns = ["kind", "t_us", "province", "city", "clicks"]
-
-    def __init__(self, cap: int = 100):
-        self.cap = cap
-
-    def setup(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("cap", "clicks bigint, alert_us bigint, day_end bigint")
-        self._due = None
-
-    def process(self, key, rows: pd.DataFrame, wm_us: int) -> list[tuple]:
-        clicks, alert_us, day_end = self.state.get() if self.state.exists() else (0, None, None)
-        out = []
-        for t, prov, city in zip(rows["t_us"].tolist(), rows["province"].tolist(), rows["city"].tolist()):
-            if day_end is None:
-                day_end = (t // DAY_US + 1) * DAY_US
-            clicks += 1
-            if clicks <= self.cap:
-                out.append(("pass", int(t), prov, city, None))
-            elif clicks == self.cap + 1:
-                alert_us = t
-        if day_end is not None and day_end <= wm_us:
-            if clicks > self.cap:
-                out.append(("alert", int(alert_us), None, None, int(clicks)))
-            self.state.clear()
-            self._due = None
-        else:
-            self.state.update((int(clicks), None if alert_us is None else int(alert_us), day_end))
-            self._due = None if day_end is None else day_end - 1
-        return out
-
-    def due_us(self):
-        return self._due
-
-
-class ClickCapClock(ClickCap):
-    """A click cap that also tells up to which time it has released clicks, and when a day is closed."""
-
-    output_columns = [*ClickCap.output_columns, "released_us"]
-
-    def process(self, key, rows: pd.DataFrame, wm_us: int) -> list[tuple]:
-        out = super().process(key, rows, wm_us)
-        if self.due_us() is None:
-            out.append(("closed", None, None, None, None))
-        return [(*row, int(wm_us)) for row in out]
-
-
 class OrderTimeout(OrderedProcessor):
     """Per order: report ``unpaid`` at the deadline and revise to ``paid_late`` within the retention period."""
 

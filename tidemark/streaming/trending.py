@@ -1,9 +1,4 @@
-"""Trending keys on streams whose rows may come late or pass another stateful step first.
-
-Rows are counted per pane of one slide.  The counts of panes that open windows
-still need are handed from batch to batch, and a window is ranked and written
-once, when it closes.  A late row still counts in its windows that are open.
-"""
+"""Trending keys on streams whose rows may come late or pass another stateful step first."""
 
 from __future__ import annotations
 
@@ -12,46 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import duration_us, floor_to, ts_from_us
-from tidemark.operators.windows import sliding_counts, top_n
+from tidemark.functions import duration_us, floor_to
 from tidemark.sources.access_log import split_access_log
-from tidemark.streaming.jobs import _drop_heartbeats, _micros_to_ts, _transform
-from tidemark.streaming.processors import ClickCapClock
-from tidemark.streaming.runner import BatchState, batch_writer, read_batches, run_to_end
-
-
-class TopPerWindow:
-    """The ``n`` most frequent keys of each sliding window, written to ``out_dir`` when the window closes."""
-
-    def __init__(self, keys: dict[str, str], out_dir: str, state_dir: str, size, slide, n: int):
-        self.keys, self.size, self.slide, self.n = list(keys), size, slide, n
-        self.size_us, self.slide_us = duration_us(size), duration_us(slide)
-        columns = "".join(f", {name} {kind}" for name, kind in keys.items())
-        self.panes = BatchState(os.path.join(state_dir, "panes"), f"pane bigint{columns}, n bigint")
-        self.marks = BatchState(os.path.join(state_dir, "marks"), "closed_us bigint, largest_us bigint")
-        self.write = batch_writer(out_dir)
-
-    def mark(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
-        """End of the last closed window and largest time seen before a batch."""
-        row = self.marks.before(spark, batch_id).first()
-        return tuple(row) if row else (None, None)
-
-    def add(self, rows: DataFrame, complete_us: int | None, largest_us: int | None, batch_id: int) -> None:
-        """Count ``rows`` (ts and keys), then close all windows that end by ``complete_us``."""
-        spark = rows.sparkSession
-        closed, _ = self.mark(spark, batch_id)
-        until = closed if complete_us is None else max(complete_us // self.slide_us * self.slide_us, closed or 0)
-        new = rows.groupBy(floor_to("ts", self.slide).alias("pane"), *self.keys).agg(F.count("*").alias("n"))
-        every = self.panes.before(spark, batch_id).unionByName(new)
-        if closed is not None:
-            every = every.filter(F.col("pane") + self.size_us > closed)
-        panes = self.panes.leave(every.groupBy("pane", *self.keys).agg(F.sum("n").alias("n")), batch_id)
-        counts = sliding_counts(panes.withColumn("ts", ts_from_us("pane")), "ts", self.size, self.slide, self.keys, weight="n")
-        end = F.unix_micros("window_end")
-        counts = counts.filter((end > F.lit(closed if closed is not None else -2**63)) & (end <= F.lit(until if until is not None else -2**63)))
-        ranked = top_n(counts, "window_end", [F.col("count").desc(), *map(F.col, self.keys)], self.n)
-        self.write(ranked.select("window_end", F.col("rank").cast("int").alias("rank"), *self.keys, "count"), batch_id)
-        self.marks.leave(spark.createDataFrame([(until, largest_us)], self.marks.schema), batch_id)
+from tidemark.streaming.daily_cap import DailyClickCap
+from tidemark.streaming.ranking import TopPerWindow
+from tidemark.streaming.runner import batch_writer, read_batches, run_to_end
 
 
 def hot_urls_stream(lines: DataFrame, out_dir: str, late_dir: str, state_dir: str, checkpoint: str, size="10 minutes", slide="5 seconds",
@@ -95,29 +55,18 @@ def hot_user_ads_capped_stream(clicks: DataFrame, out_dir: str, alerts_dir: str,
                                slide="5 minutes", n: int = 3, delay="3 hours", heartbeat: Column | None = None) -> None:
     """Trending (user, ad) pairs over the clicks that pass the daily cap, and one alert per pair and day over it.
 
-    The cap releases clicks in event-time order together with the time up to
-    which all have been released; that time closes the windows.
+    The cap releases clicks in event-time order, up to the watermark; that time closes the windows.
     """
-    s = _drop_heartbeats(clicks.withWatermark("ts", delay), heartbeat)
-    keyed = s.select("user_id", "ad_id", F.to_date("ts").alias("day"), F.unix_micros("ts").alias("t_us"), "province", "city")
-    released = _transform(keyed, ["user_id", "ad_id", "day"], ClickCapClock(cap),
-                          "user_id bigint, ad_id bigint, day date, kind string, t_us bigint, province string, city string, clicks bigint, "
-                          "released_us bigint")
+    limit = DailyClickCap(os.path.join(state_dir, "cap"), cap, delay)
     top = TopPerWindow({"user_id": "bigint", "ad_id": "bigint"}, out_dir, state_dir, size, slide, n)
     write_alerts = batch_writer(alerts_dir)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_alerts(batch.filter("kind = 'alert'").select("user_id", "ad_id", "day", "clicks", _micros_to_ts("t_us").alias("alert_ts")), batch_id)
-            until = batch.agg(F.max("released_us")).first()[0]
-            # Timers are kept in milliseconds: the last two may still hold clicks back.
-            top.add(batch.filter("kind = 'pass'").select("user_id", "ad_id", _micros_to_ts("t_us").alias("ts")),
-                    None if until is None else until - 2000, until, batch_id)
-        finally:
-            batch.unpersist()
+        passed, alerts, released_us = limit.release(batch, batch_id)
+        write_alerts(alerts, batch_id)
+        top.add(passed.select("user_id", "ad_id", "ts"), released_us, released_us, batch_id)
 
-    run_to_end(released, checkpoint, count)
+    run_to_end(limit.marked(clicks, heartbeat), checkpoint, count)
 
 
 def read_hot_user_ads(spark: SparkSession, out_dir: str) -> DataFrame:
