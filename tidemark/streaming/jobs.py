@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import duration_us
+from tidemark.plans.applogs import coupon_abuse
 from tidemark.plans.text import words
 from tidemark.session import new_work_dir, ship_package
 from tidemark.sources.app_log import decode_events, invalid_payloads
@@ -23,7 +24,7 @@ from tidemark.streaming.daily_cap import DailyClickCap
 from tidemark.streaming.processors import (ConsecutiveFailures, CountChangelog, LoginFailPairs, OrderTimeout, PaymentOutcomes, Reconcile,
                                           RisingAlert, RunningLevels, SensorDigest)
 from tidemark.streaming.ranking import TopPerWindow
-from tidemark.streaming.runner import (BatchState, batch_writer, read_batch, read_batches, run_to_end, split_batch_writer,
+from tidemark.streaming.runner import (BatchState, EventClock, batch_writer, read_batch, read_batches, run_to_end, split_batch_writer,
                                       use_rocksdb_state)
 
 
@@ -354,23 +355,28 @@ def coupon_abuse_stream(logs: DataFrame, out_dir: str, quarantine_dir: str, chec
     """Coupon-abuse alerts from queue payloads; invalid payloads go to quarantine.
 
     Two queries share the source: a stateless one quarantines invalid
-    payloads, and a windowed aggregation in append mode emits each closed
-    window's device summary, of which the alerting ones are written.
+    payloads; the other keeps the events of open windows and looks for alerts,
+    as the batch job does, in the windows that the watermark closes.
     """
     root = checkpoint
     run_to_end(invalid_payloads(logs).select("offset_id", "payload", "reason"), os.path.join(root, "quarantine"),
                batch_writer(quarantine_dir))
-    ev = _drop_heartbeats(decode_events(logs).withWatermark("ts", delay), heartbeat).filter(_kept(F.col("mid").isNotNull()))
-    is_coupon = F.col("event_id") == "coupon"
-    agg = ev.groupBy(F.window("ts", size, slide), "mid").agg(
-        F.sort_array(F.collect_set(F.when(is_coupon, F.col("uid")))).alias("uids"),
-        F.sort_array(F.collect_set(F.when(is_coupon, F.col("item_id").cast("string")))).alias("item_ids"),
-        F.sort_array(F.collect_list("event_id")).alias("events"),
-        F.count_if(F.col("event_id") == "clickItem").alias("_clicks"),
-    )
-    alerts = agg.filter((F.size("uids") >= min_users) & (F.col("_clicks") == 0)).select(
-        F.col("window.end").alias("window_end"), "mid", "uids", "item_ids", "events")
-    run_to_end(alerts, os.path.join(root, "alerts"), batch_writer(out_dir))
+    clock = EventClock(os.path.join(root, "clock"), delay)
+    waiting = BatchState(os.path.join(root, "events"), "mid string, uid string, event_id string, item_id bigint, ts timestamp")
+    write = batch_writer(out_dir)
+    size_us, slide_us = duration_us(size), duration_us(slide)
+
+    def find(batch: DataFrame, batch_id: int) -> None:
+        closed, until = (F.lit(-2**63 if t is None else t // slide_us * slide_us) for t in clock.tick(batch, batch_id, F.col("ts")))
+        every = waiting.before(batch.sparkSession, batch_id).unionByName(batch.filter("is_event").drop("is_event"))
+        events = waiting.leave(every.filter(F.unix_micros("ts") + size_us > closed), batch_id)
+        alerts = coupon_abuse(events.filter(F.unix_micros("ts") < until), size, slide, min_users, materialize=False)
+        end = F.unix_micros("window_end")
+        write(alerts.filter((end > closed) & (end <= until)), batch_id)
+
+    events = decode_events(logs).select("mid", "uid", "event_id", "item_id", "ts",
+                                        (_no_heartbeat(heartbeat) & F.col("mid").isNotNull()).alias("is_event"))
+    run_to_end(events, os.path.join(root, "alerts"), find)
 
 
 def read_coupon_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
