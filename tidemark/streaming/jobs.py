@@ -402,19 +402,40 @@ def join_order_details_stream(orders: DataFrame, lines: DataFrame, out_dir: str,
                               lines_ts: str, horizon="30 minutes") -> None:
     """Order headers joined to detail lines arriving within ``horizon`` of each other.
 
-    Detail lines delivered twice within the horizon are dropped first; both
-    sides' state expires with the watermark, so it stays bounded.
+    Detail lines delivered twice within the horizon count once.  Headers and
+    distinct lines wait as tables handed from batch to batch until no partner
+    can come any more, so each batch is one join over its own and the waiting rows.
     """
-    h = f"{duration_us(horizon) // 1_000_000} seconds"
-    o = orders.withWatermark(orders_ts, h).select("o_orderkey", "o_custkey", "o_orderdate", F.col(orders_ts).alias("_ots"))
-    detail_cols = ["l_orderkey", "l_linenumber", "l_partkey", "l_quantity", "l_extendedprice"]
-    lw = lines.withWatermark(lines_ts, h).dropDuplicatesWithinWatermark([c for c in lines.columns if c != lines_ts])
-    lw = lw.select(*detail_cols, F.col(lines_ts).alias("_lts"))
-    bound = F.expr(f"_lts BETWEEN _ots - INTERVAL {duration_us(horizon) // 1_000_000} SECONDS "
-                   f"AND _ots + INTERVAL {duration_us(horizon) // 1_000_000} SECONDS")
-    j = o.join(lw, (F.col("o_orderkey") == F.col("l_orderkey")) & bound, "inner")
-    out = j.select("o_orderkey", "o_custkey", "o_orderdate", "l_linenumber", "l_partkey", "l_quantity", "l_extendedprice")
-    run_to_end(out, checkpoint, batch_writer(out_dir))
+    h = duration_us(horizon)
+    o = orders.select("o_orderkey", "o_custkey", "o_orderdate", F.col(orders_ts).alias("_ots"))
+    line_cols = [c for c in lines.columns if c != lines_ts]
+    ln = lines.select(*line_cols, F.col(lines_ts).alias("_lts"))
+    ddl = lambda df: ", ".join(f"`{c}` {t}" for c, t in df.dtypes)
+    waiting_orders = BatchState(os.path.join(checkpoint, "waiting", "orders"), f"{ddl(o)}, _old boolean")
+    waiting_lines = BatchState(os.path.join(checkpoint, "waiting", "lines"), f"{ddl(ln)}, _old_line boolean")
+    write = batch_writer(out_dir)
+
+    def waiting(state: BatchState, batch_id: int, ts: str, old: str) -> tuple[DataFrame, int | None]:
+        rows = state.before(orders.sparkSession, batch_id)
+        return rows.withColumn(old, F.lit(True)), rows.agg(F.max(F.unix_micros(ts))).first()[0]
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        old_orders, last_order = waiting(waiting_orders, batch_id, "_ots", "_old")
+        old_lines, last_line = waiting(waiting_lines, batch_id, "_lts", "_old_line")
+        # Rows come at most the horizon late, and their partners may be the horizon older still.
+        oldest = -2**63 if last_order is None or last_line is None else min(last_order, last_line) - 2 * h
+        new_orders = batch.filter("o IS NOT NULL").select("o.*").withColumn("_old", F.lit(False))
+        new_lines = batch.filter("l IS NOT NULL").select("l.*").withColumn("_old_line", F.lit(False))
+        headers = waiting_orders.leave(old_orders.unionByName(new_orders).filter(F.unix_micros("_ots") >= oldest), batch_id)
+        every = old_lines.unionByName(new_lines).filter(F.unix_micros("_lts") >= oldest).repartition("l_orderkey")
+        distinct = waiting_lines.leave(every.groupBy(*line_cols).agg(F.min("_lts").alias("_lts"), F.max("_old_line").alias("_old_line")), batch_id)
+        near = F.abs(F.unix_micros("_lts") - F.unix_micros("_ots")) <= h
+        joined = headers.join(distinct, (F.col("o_orderkey") == F.col("l_orderkey")) & near & ~(F.col("_old") & F.col("_old_line")))
+        write(joined.select("o_orderkey", "o_custkey", "o_orderdate", "l_linenumber", "l_partkey", "l_quantity", "l_extendedprice"), batch_id)
+
+    none = lambda df: F.lit(None).cast(df.schema)
+    both = o.select(F.struct("*").alias("o"), none(ln).alias("l")).unionByName(ln.select(none(o).alias("o"), F.struct("*").alias("l")))
+    run_to_end(both, checkpoint, join)
 
 
 def read_order_details(spark: SparkSession, out_dir: str) -> DataFrame:
