@@ -333,6 +333,8 @@ class SensorDigest(OrderedProcessor):
         recent = [r[0] for r in self.recent.get()] if self.recent.exists() else []
         # distinct readings: a copy with equal time and level (from the other feed) counts once
         rows = rows.drop_duplicates(["t_us", "level"], keep="first")
+        # Map state is read and written once per band, not with every reading.
+        counts = {b: self.bands.getValue((b,))[0] if self.bands.containsKey((b,)) else 0 for b in {self.band(x) for x in rows["level"].tolist()}}
         out = []
         for rid, t, level in zip(rows["reading_id"].tolist(), rows["t_us"].tolist(), rows["level"].tolist()):
             if first is None:
@@ -341,11 +343,12 @@ class SensorDigest(OrderedProcessor):
                 out.append(("timer", None, int(first + self.after_us), None, None, None, None))
                 fired = True
             b = self.band(level)
-            seen = (self.bands.getValue((b,))[0] if self.bands.containsKey((b,)) else 0) + 1
-            self.bands.updateValue((b,), (seen,))
+            counts[b] += 1
             recent = (recent + [level])[-3:]
-            out.append(("reading", int(rid), int(t), int(level), prev, float(sum(recent)) / len(recent), int(seen)))
+            out.append(("reading", int(rid), int(t), int(level), prev, float(sum(recent)) / len(recent), counts[b]))
             prev = level
+        for b, seen in counts.items():
+            self.bands.updateValue((b,), (seen,))
         if first is not None and not fired and first + self.after_us < wm_us:
             out.append(("timer", None, int(first + self.after_us), None, None, None, None))
             fired = True
