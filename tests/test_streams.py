@@ -297,3 +297,20 @@ def test_running_levels_stream_restart_equals_batch(spark, sf001, scratch):
                         lambda s: jobs.running_levels_stream(s, out, ckpt, heartbeat=F.col("feed") == "heartbeat"))
     assert rows_of_spark(jobs.read_running_aggregates(spark, out)) == rows_of_spark(sensors.sensor_running_aggregates_job(spark, sf001))
     assert rows_of_spark(jobs.read_sliding_count_windows(spark, out)) == rows_of_spark(sensors.sensor_sliding_count_windows_job(spark, sf001))
+
+
+def test_order_details_stream_joins_waiting_rows_once(spark, scratch):
+    # made-up orders and lines: partners and a repeated line come only after a restart
+    o_ddl = "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp, arrived timestamp"
+    l_ddl = "l_orderkey bigint, l_linenumber int, l_partkey bigint, l_quantity double, l_extendedprice double, arrived timestamp"
+    at = lambda m: dt.datetime(2026, 5, 1) + dt.timedelta(minutes=m)
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    line = lambda order, number, minute: (order, number, 5, 1.0, 2.0, at(minute))
+    for new_orders, new_lines in (([(1, 7, None, at(0))], [line(1, 1, 0), line(2, 1, 0)]), ([(2, 8, None, at(5))], [line(1, 1, 5), line(1, 2, 5)])):
+        spark.createDataFrame(new_orders, o_ddl).coalesce(1).write.mode("append").parquet(os.path.join(src, "o"))
+        spark.createDataFrame(new_lines, l_ddl).coalesce(1).write.mode("append").parquet(os.path.join(src, "l"))
+        o, ln = (spark.readStream.schema(ddl).parquet(os.path.join(src, d)) for ddl, d in ((o_ddl, "o"), (l_ddl, "l")))
+        jobs.join_order_details_stream(o, ln, out, ckpt, "arrived", "arrived")
+    assert sorted((r.o_orderkey, r.l_linenumber) for r in jobs.read_order_details(spark, out).collect()) == [(1, 1), (1, 2), (2, 1)]
+    # waiting rows are tables, not one state entry per line
+    assert not os.path.exists(os.path.join(ckpt, "state"))
