@@ -45,9 +45,10 @@ def coupon_abuse(events: DataFrame, size="5 minutes", slide="6 seconds", min_use
     those without a ``mid`` belong to no device and are left out.
     Every sliding window is made of ``size / slide`` panes of ``gcd(size,
     slide)``.  The events are reduced once, per pane and device (coupon
-    accounts and items, click count, event ids).  The alerting (window,
-    device) pairs are found from that pane table: distinct accounts and click
-    flags copied into their windows.  Then each alerting window is expanded
+    accounts and items, click count, event ids).  A window lies in two
+    neighbouring blocks as long as itself, so only devices with ``min_users``
+    accounts in two such blocks can alert there: their accounts and clicks
+    alone are copied into windows.  Then each alerting window is expanded
     into its panes and joined back to the pane table for its details, so the
     lists are built for alerts only.  The pane table feeds three branches; with
     ``materialize`` it is checkpointed once (to the shared checkpoint folder)
@@ -67,14 +68,20 @@ def coupon_abuse(events: DataFrame, size="5 minutes", slide="6 seconds", min_use
     )
     if materialize:
         panes = reuse(panes, durable=True)
+    # Block b holds the windows that start in it; a pane can count in those of its own block and of the one before.
+    block = F.floor(F.col("_pane") / F.lit(size_us))
+    in_blocks = F.explode(F.array(block - 1, block)).alias("_b")
+    crowded = (panes.select(in_blocks, "mid", F.explode("_uids").alias("uid")).distinct()
+               .groupBy("_b", "mid").agg(F.count(F.lit(1)).alias("_users")).filter(F.col("_users") >= min_users).select("_b", "mid"))
     last_start = F.col("_pane") - F.pmod(F.col("_pane"), F.lit(slide_us))
-    ends = F.explode(F.sequence(last_start - F.lit(size_us - slide_us) + F.lit(size_us),
-                                last_start + F.lit(size_us), F.lit(slide_us))).alias("_we")
-    enough = (panes.select("_pane", "mid", F.explode("_uids").alias("uid")).select(ends, "mid", "uid").distinct()
-              .groupBy("_we", "mid").agg(F.count(F.lit(1)).alias("_users"))
-              .filter(F.col("_users") >= min_users))
-    clicked = panes.filter(F.col("_clicks") > 0).select(ends, "mid").distinct()
-    alerts = enough.join(clicked, ["_we", "mid"], "left_anti").select("_we", "mid")
+    starts = F.filter(F.sequence(last_start - F.lit(size_us - slide_us), last_start, F.lit(slide_us)),
+                      lambda start: F.floor(start / F.lit(size_us)) == F.col("_b"))
+    # An account's coupon, or a click as a row without account.
+    marks = F.concat("_uids", F.when(F.col("_clicks") > 0, F.array(F.lit(None).cast("string"))).otherwise(F.array().cast("array<string>")))
+    held = panes.select(in_blocks, "_pane", "mid", marks.alias("_marks")).filter(F.size("_marks") > 0).join(crowded, ["_b", "mid"], "left_semi")
+    alerts = (held.select("mid", "_marks", F.explode(starts).alias("_ws")).select("_ws", "mid", F.explode("_marks").alias("uid")).distinct()
+              .groupBy("_ws", "mid").agg(F.count("uid").alias("_users"), F.count_if(F.col("uid").isNull()).alias("_clicks"))
+              .filter((F.col("_users") >= min_users) & (F.col("_clicks") == 0)).select((F.col("_ws") + F.lit(size_us)).alias("_we"), "mid"))
     # each alerting window, expanded into its panes and joined to their details
     members = alerts.select("_we", "mid", F.explode(F.sequence(F.col("_we") - F.lit(size_us), F.col("_we") - F.lit(pane_us),
                                                                 F.lit(pane_us))).alias("_pane"))

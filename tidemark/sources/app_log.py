@@ -40,7 +40,12 @@ def parse_payloads(logs: DataFrame, payload: str = "payload") -> DataFrame:
 
 def decode_events(logs: DataFrame) -> DataFrame:
     """Valid ``event`` payloads as typed rows with ``log_date`` and ``log_hour`` from ``ts`` (UTC)."""
-    p = parse_payloads(logs).filter(F.col("reason").isNull() & (F.col("msg.logType") == "event"))
+    return events_of(parse_payloads(logs))
+
+
+def events_of(parsed: DataFrame) -> DataFrame:
+    """The rows of ``decode_events`` from what ``parse_payloads`` has returned."""
+    p = parsed.filter(F.col("reason").isNull() & (F.col("msg.logType") == "event"))
     ts = F.timestamp_millis(F.col("msg.ts"))
     return p.select(
         "offset_id",

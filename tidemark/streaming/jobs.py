@@ -18,7 +18,7 @@ from tidemark.functions import duration_us
 from tidemark.plans.applogs import coupon_abuse
 from tidemark.plans.text import words
 from tidemark.session import new_work_dir, ship_package
-from tidemark.sources.app_log import decode_events, invalid_payloads
+from tidemark.sources.app_log import events_of, parse_payloads
 from tidemark.sources.tables import stream_table
 from tidemark.streaming.daily_cap import DailyClickCap
 from tidemark.streaming.processors import (ConsecutiveFailures, CountChangelog, LoginFailPairs, OrderTimeout, PaymentOutcomes, Reconcile,
@@ -354,19 +354,25 @@ def coupon_abuse_stream(logs: DataFrame, out_dir: str, quarantine_dir: str, chec
                         slide="6 seconds", min_users: int = 4, delay="1 minute", heartbeat: Column | None = None) -> None:
     """Coupon-abuse alerts from queue payloads; invalid payloads go to quarantine.
 
-    Two queries share the source: a stateless one quarantines invalid
-    payloads; the other keeps the events of open windows and looks for alerts,
-    as the batch job does, in the windows that the watermark closes.
+    Payloads are parsed once a batch.  The events of open windows are kept, and
+    alerts are looked for, as the batch job does, in the windows that the watermark closes.
     """
     root = checkpoint
-    run_to_end(invalid_payloads(logs).select("offset_id", "payload", "reason"), os.path.join(root, "quarantine"),
-               batch_writer(quarantine_dir))
+    quarantine = batch_writer(quarantine_dir)
     clock = EventClock(os.path.join(root, "clock"), delay)
     waiting = BatchState(os.path.join(root, "events"), "mid string, uid string, event_id string, item_id bigint, ts timestamp")
     write = batch_writer(out_dir)
     size_us, slide_us = duration_us(size), duration_us(slide)
 
     def find(batch: DataFrame, batch_id: int) -> None:
+        parsed = batch.persist()
+        try:
+            quarantine(parsed.filter(F.col("reason").isNotNull()).select("offset_id", "payload", "reason"), batch_id)
+            search(events_of(parsed).select("mid", "uid", "event_id", "item_id", "ts", is_event.alias("is_event")), batch_id)
+        finally:
+            parsed.unpersist()
+
+    def search(batch: DataFrame, batch_id: int) -> None:
         closed, until = (F.lit(-2**63 if t is None else t // slide_us * slide_us) for t in clock.tick(batch, batch_id, F.col("ts")))
         every = waiting.before(batch.sparkSession, batch_id).unionByName(batch.filter("is_event").drop("is_event"))
         events = waiting.leave(every.filter(F.unix_micros("ts") + size_us > closed), batch_id)
@@ -374,9 +380,10 @@ def coupon_abuse_stream(logs: DataFrame, out_dir: str, quarantine_dir: str, chec
         end = F.unix_micros("window_end")
         write(alerts.filter((end > closed) & (end <= until)), batch_id)
 
-    events = decode_events(logs).select("mid", "uid", "event_id", "item_id", "ts",
-                                        (_no_heartbeat(heartbeat) & F.col("mid").isNotNull()).alias("is_event"))
-    run_to_end(events, os.path.join(root, "alerts"), find)
+    is_event = _no_heartbeat(heartbeat) & F.col("mid").isNotNull()
+    # Only the text of invalid payloads is needed again.
+    rows = parse_payloads(logs).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    run_to_end(rows, os.path.join(root, "alerts"), find)
 
 
 def read_coupon_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
