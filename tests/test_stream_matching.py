@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests.helpers import rows_of_spark
 from tests.test_streams import FAR, replay_with_restart
 from tidemark.plans import ads, sensors, weblog
-from tidemark.sources.tables import read_table, stream_table
-from tidemark.streaming import matching, trending
+from tidemark.sources.tables import SCHEMAS, read_table, stream_table
+from tidemark.streaming import jobs, matching, trending
 
 
 def replay_readings(spark, tables, scratch, run):
@@ -119,3 +119,13 @@ def test_late_lines_count_in_windows_still_open(spark, scratch):
     assert {((r.window_end - start).total_seconds(), r.rank): (r.url, r["count"]) for r in found} == expected and len(found) == len(expected)
     aside = [(int((r.ts - start).total_seconds()), r.url) for r in trending.read_late_lines(spark, f"{scratch}/late").collect()]
     assert sorted(aside) == sorted(late) and len(late) == 7
+
+
+def test_attempts_of_unknown_outcome_are_no_failures(spark, scratch):
+    # Made-up attempts: users 1 and null fail twice, user 2 has attempts that say neither.
+    rows = [(u, "ip", kind, dt.datetime(2026, 5, 1, 0, 0, s)) for u, kind in ((1, "fail"), (None, "fail"), (2, None)) for s in (0, 1)]
+    rows.append((-1, "ip", "heartbeat", dt.datetime(2100, 1, 1)))
+    spark.createDataFrame(rows, SCHEMAS["login_log"]).coalesce(1).write.parquet(f"{scratch}/login_log.parquet")
+    jobs.consecutive_failures_stream(stream_table(spark, scratch, "login_log"), f"{scratch}/out", f"{scratch}/ckpt",
+                                     heartbeat=F.col("event_type") == "heartbeat")
+    assert {r.user_id for r in jobs.read_login_fail_pairs(spark, f"{scratch}/out").collect()} == {1, None}

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import duration_us
 from tidemark.plans.applogs import coupon_abuse
+from tidemark.plans.logins import consecutive_login_failures
 from tidemark.plans.text import words
 from tidemark.session import new_work_dir, ship_package
 from tidemark.sources.app_log import events_of, parse_payloads
 from tidemark.sources.tables import stream_table
 from tidemark.streaming.daily_cap import DailyClickCap
-from tidemark.streaming.processors import (ConsecutiveFailures, CountChangelog, LoginFailPairs, OrderTimeout, PaymentOutcomes, Reconcile,
+from tidemark.streaming.processors import (CountChangelog, LoginFailPairs, OrderTimeout, PaymentOutcomes, Reconcile,
                                           RisingAlert, RunningLevels, SensorDigest)
 from tidemark.streaming.ranking import TopPerWindow
 from tidemark.streaming.runner import (BatchState, EventClock, batch_writer, read_batch, read_batches, run_to_end, split_batch_writer,
@@ -213,12 +214,25 @@ def read_login_fail_pairs(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def consecutive_failures_stream(logins: DataFrame, out_dir: str, checkpoint: str, within="2 seconds", delay="10 seconds",
                                 heartbeat: Column | None = None) -> None:
-    """Two failed logins of a user in a row, less than ``within`` apart; a success between them breaks the pair."""
-    s = _drop_heartbeats(logins.withWatermark("ts", delay), heartbeat)
-    attempts = s.select("user_id", F.unix_micros("ts").alias("t_us"), (F.col("event_type") != "fail").cast("int").alias("passed"))
-    out = _transform(attempts, ["user_id"], ConsecutiveFailures(duration_us(within)), "user_id bigint, first_us bigint, second_us bigint")
-    flat = out.select("user_id", _micros_to_ts("first_us").alias("first_ts"), _micros_to_ts("second_us").alias("second_ts"))
-    run_to_end(flat, checkpoint, batch_writer(out_dir))
+    """Two failed logins of a user in a row, less than ``within`` apart; a success between them breaks the pair.
+
+    Attempts that a later one can still pair with are handed from batch to
+    batch; each batch is searched as the batch job does.
+    """
+    clock, within_us = EventClock(os.path.join(checkpoint, "clock"), delay), duration_us(within)
+    waiting = BatchState(os.path.join(checkpoint, "attempts"), "user_id bigint, event_type string, ts timestamp")
+    write, time = batch_writer(out_dir), F.unix_micros("ts")
+
+    def find(batch: DataFrame, batch_id: int) -> None:
+        closed, until = (F.lit(-2**62 if t is None else t) for t in clock.advance(batch, batch_id, F.col("ts")))
+        new = batch.filter(F.col("is_attempt") & (time >= closed)).drop("is_attempt")
+        old = waiting.before(batch.sparkSession, batch_id).filter(time > closed - within_us)
+        # As a struct, the users of attempts without one are equal.
+        attempts = waiting.leave(old.unionByName(new), batch_id).withColumn("user_id", F.struct("user_id"))
+        pairs = consecutive_login_failures(attempts.filter(time < until), within)
+        write(pairs.filter(F.unix_micros("second_ts") >= closed).select("user_id.user_id", "first_ts", "second_ts"), batch_id)
+
+    run_to_end(logins.select("user_id", "event_type", "ts", _no_heartbeat(heartbeat).alias("is_attempt")), checkpoint, find)
 
 
 def payment_outcomes_stream(orders: DataFrame, out_dir: str, timed_out_dir: str, checkpoint: str, within="900 seconds",

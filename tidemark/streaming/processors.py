@@ -35,34 +35,6 @@ class LoginFailPairs(OrderedProcessor):
         return out
 
 
-class ConsecutiveFailures(OrderedProcessor):
-    """Per user: adjacent attempts that both failed, less than ``within`` apart; failures come first at equal times."""
-
-    columns = ["t_us", "passed"]
-    column_types = ["bigint", "int"]
-    sort_cols = ["t_us", "passed"]
-    output_columns = ["first_us", "second_us"]
-
-    def __init__(self, within_us: int = 2 * US):
-        self.within_us = within_us
-
-    def setup(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last_fail", "t_us bigint")
-
-    def process(self, key, rows: pd.DataFrame, wm_us: int) -> list[tuple]:
-        last = self.last.get()[0] if self.last.exists() else None
-        out = []
-        for t, passed in zip(rows["t_us"].tolist(), rows["passed"].tolist()):
-            if not passed and last is not None and t - last < self.within_us:
-                out.append((int(last), int(t)))
-            last = None if passed else t
-        if last is None:
-            self.last.clear()
-        else:
-            self.last.update((int(last),))
-        return out
-
-
 class PaymentOutcomes(OrderedProcessor):
     """Per order: each create ends as ``paid`` at the first pay less than ``within`` after it, else as ``timed_out``."""
 

@@ -115,11 +115,18 @@ class EventClock:
 
     def tick(self, batch: DataFrame, batch_id: int, time: Column) -> tuple[int | None, int | None]:
         """The watermarks of the batch before and of this one; the times of this batch count from the next one on."""
+        return self._move(batch, batch_id, time)[:2]
+
+    def advance(self, batch: DataFrame, batch_id: int, time: Column) -> tuple[int | None, int | None]:
+        """The watermarks before and after this batch: rows behind the first are late, those behind the second are complete."""
+        return self._move(batch, batch_id, time)[1:]
+
+    def _move(self, batch: DataFrame, batch_id: int, time: Column) -> tuple[int | None, int | None, int | None]:
         spark = batch.sparkSession
-        largest, previous = self.marks.before(spark, batch_id).first() or (None, None)
-        now = None if largest is None else largest - self.delay_us
+        before, previous = self.marks.before(spark, batch_id).first() or (None, None)
         newest = batch.agg(F.max(F.unix_micros(time))).first()[0]
-        largest = max((t for t in (largest, newest) if t is not None), default=None)
+        largest = max((t for t in (before, newest) if t is not None), default=None)
+        now, after = (None if t is None else t - self.delay_us for t in (before, largest))
         self.marks.leave(spark.range(1).select(F.lit(largest).cast("bigint").alias("largest_us"), F.lit(now).cast("bigint").alias("watermark_us")),
                          batch_id)
-        return previous, now
+        return previous, now, after
