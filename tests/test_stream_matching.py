@@ -129,3 +129,21 @@ def test_attempts_of_unknown_outcome_are_no_failures(spark, scratch):
     jobs.consecutive_failures_stream(stream_table(spark, scratch, "login_log"), f"{scratch}/out", f"{scratch}/ckpt",
                                      heartbeat=F.col("event_type") == "heartbeat")
     assert {r.user_id for r in jobs.read_login_fail_pairs(spark, f"{scratch}/out").collect()} == {1, None}
+
+
+def test_payment_without_order_is_reconciled_over_restarts(spark, scratch):
+    # Made-up rows: the receipts come in a later run than their payments, one of them too late.
+    at = lambda minute: dt.datetime(2026, 5, 1, 0, minute)
+    run = lambda: jobs.payment_reconciliation_stream(
+        stream_table(spark, scratch, "order_log"), stream_table(spark, scratch, "receipt_log"), f"{scratch}/out", f"{scratch}/ckpt",
+        heartbeat=F.col("event_type") == "heartbeat")
+    land = lambda table, rows: spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.mode("append").parquet(f"{scratch}/{table}.parquet")
+    land("order_log", [(None, "pay", "a", at(0)), (2, "pay", "b", at(1)), (3, "pay", "a", at(2)), (4, "pay", "c", at(40))])
+    land("receipt_log", [(None, "card", at(3))])
+    run()
+    land("receipt_log", [("a", "card", at(30)), ("a", "bank", at(31)), ("b", "card", at(32))])
+    land("order_log", [(-1, "heartbeat", None, dt.datetime(2100, 1, 1))])
+    run()
+    got = Counter((r.tx_id, r.outcome, r.order_id, r.pay_channel) for r in jobs.read_reconciliation(spark, f"{scratch}/out").collect())
+    assert got == Counter([("a", "matched", None, "card"), ("a", "matched", 3, "bank"), ("b", "pay_only", 2, None),
+                           ("b", "receipt_only", None, "card"), ("c", "pay_only", 4, None), (None, "receipt_only", None, "card")])

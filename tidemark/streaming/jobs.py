@@ -21,8 +21,9 @@ from tidemark.plans.text import words
 from tidemark.session import new_work_dir, ship_package
 from tidemark.sources.app_log import events_of, parse_payloads
 from tidemark.sources.tables import stream_table
+from tidemark.streaming import pairing
 from tidemark.streaming.daily_cap import DailyClickCap
-from tidemark.streaming.processors import (CountChangelog, LoginFailPairs, OrderTimeout, PaymentOutcomes, Reconcile,
+from tidemark.streaming.processors import (CountChangelog, LoginFailPairs, OrderTimeout, PaymentOutcomes,
                                           RisingAlert, RunningLevels, SensorDigest)
 from tidemark.streaming.ranking import TopPerWindow
 from tidemark.streaming.runner import (BatchState, EventClock, batch_writer, read_batch, read_batches, run_to_end, split_batch_writer,
@@ -282,22 +283,39 @@ def read_order_status(spark: SparkSession, out_dir: str, timeout="900 seconds")
 
 def payment_reconciliation_stream(orders: DataFrame, receipts: DataFrame, out_dir: str, checkpoint: str,
                                   horizon="30 minutes", heartbeat: Column | None = None) -> None:
-    """One-to-one matching of payments and receipts in either arrival order, state expiring after ``horizon``."""
-    pays = orders.filter((F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != "")) \
-        if heartbeat is None else orders.filter(heartbeat | ((F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != "")))
-    p = pays.select("tx_id", "ts", F.lit(0).alias("is_receipt"), "order_id", F.lit(None).cast("string").alias("pay_channel"),
-                    (heartbeat if heartbeat is not None else F.lit(False)).alias("_hb"))
-    r = receipts.select("tx_id", "ts", F.lit(1).alias("is_receipt"), F.lit(None).cast("bigint").alias("order_id"),
-                        "pay_channel", F.lit(False).alias("_hb"))
-    s = p.unionByName(r).withWatermark("ts", horizon).filter(~(F.col("_hb") & F.col("ts").isNotNull()))
-    # Receipts without a transaction match nothing: they are spread over many keys.
-    spread = F.when(F.coalesce("tx_id", F.lit("")) == "", F.pmod(F.xxhash64("ts", "pay_channel"), F.lit(4096))).otherwise(0).cast("int")
-    ev = s.select("tx_id", spread.alias("spread"), F.unix_micros("ts").alias("t_us"), "is_receipt", "order_id", "pay_channel")
-    out = _transform(ev, ["tx_id", "spread"], Reconcile(duration_us(horizon)),
-                     "tx_id string, spread int, outcome string, order_id bigint, pay_us bigint, receipt_us bigint, pay_channel string")
-    flat = out.select("tx_id", "outcome", "order_id", _micros_to_ts("pay_us").alias("pay_ts"),
-                      _micros_to_ts("receipt_us").alias("receipt_ts"), "pay_channel")
-    run_to_end(flat, checkpoint, batch_writer(out_dir))
+    """One-to-one matching of payments and receipts in either arrival order.
+
+    Rows that can still find a partner within ``horizon`` are handed from batch
+    to batch.  Receipts without a transaction match nothing and are written at once.
+    """
+    is_heartbeat = F.lit(False) if heartbeat is None else F.coalesce(heartbeat, F.lit(False))
+    is_pay = (F.col("event_type") == "pay") & (F.col("tx_id") != "")
+    t_us = F.unix_micros("ts").alias("t_us")
+    pays = orders.filter(is_heartbeat | is_pay).select("tx_id", t_us, F.lit(0).alias("is_receipt"), "order_id",
+                                                       F.lit(None).cast("string").alias("pay_channel"), (~is_heartbeat).alias("is_row"))
+    recs = receipts.select("tx_id", t_us, F.lit(1).alias("is_receipt"), F.lit(None).cast("bigint").alias("order_id"), "pay_channel",
+                           F.lit(True).alias("is_row"))
+    horizon_us = duration_us(horizon)
+    clock, waiting = EventClock(os.path.join(checkpoint, "clock"), horizon), BatchState(os.path.join(checkpoint, "waiting"), pairing.ROWS)
+    write = batch_writer(out_dir)
+
+    def reconcile(batch: DataFrame, batch_id: int) -> None:
+        closed, until = (-2**62 if t is None else t for t in clock.advance(batch, batch_id, F.timestamp_micros("t_us")))
+        new = batch.filter(F.col("is_row") & (F.col("t_us") >= closed)).drop("is_row")
+        has_tx = F.coalesce(F.col("tx_id") != "", F.lit(False))
+        every = waiting.before(batch.sparkSession, batch_id).unionByName(new.filter(has_tx))
+        paired = pairing.pair_rows(every.filter(F.col("t_us") < until), horizon_us, until).persist()
+        try:
+            orphans = new.filter(~has_tx).select("tx_id", F.lit("receipt_only").alias("outcome"), "order_id", F.lit(None).cast("bigint").alias("pay_us"),
+                                                 F.col("t_us").alias("receipt_us"), "pay_channel")
+            done = paired.filter("outcome IS NOT NULL").unionByName(orphans)
+            write(done.select("tx_id", "outcome", "order_id", _micros_to_ts("pay_us").alias("pay_ts"),
+                              _micros_to_ts("receipt_us").alias("receipt_ts"), "pay_channel"), batch_id)
+            waiting.leave(pairing.as_rows(paired.filter("outcome IS NULL")).unionByName(every.filter(F.col("t_us") >= until)), batch_id)
+        finally:
+            paired.unpersist()
+
+    run_to_end(pays.unionByName(recs), checkpoint, reconcile)
 
 
 def read_reconciliation(spark: SparkSession, out_dir: str) -> DataFrame:

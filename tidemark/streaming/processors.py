@@ -212,71 +212,6 @@ class OrderTimeout(OrderedProcessor):
         return self._due
 
 
-class Reconcile(OrderedProcessor):
-    """Per transaction: pair payments and receipts one to one in time order within ``horizon``."""
-
-    columns = ["t_us", "is_receipt", "order_id", "pay_channel"]
-    column_types = ["bigint", "int", "bigint", "string"]
-    sort_cols = ["t_us", "is_receipt", "order_id", "pay_channel"]
-    output_columns = ["outcome", "order_id", "pay_us", "receipt_us", "pay_channel"]
-
-    def __init__(self, horizon_us: int = 1800 * US):
-        self.horizon_us = horizon_us
-
-    def setup(self, handle: StatefulProcessorHandle) -> None:
-        self.pays = handle.getListState("pays", "t_us bigint, order_id bigint")
-        self.receipts = handle.getListState("receipts", "t_us bigint, pay_channel string")
-        self._due = None
-
-    def process(self, key, rows: pd.DataFrame, wm_us: int) -> list[tuple]:
-        tx = key[0]
-        out = []
-        if tx is None or tx == "":
-            for t, ch in zip(rows["t_us"].tolist(), rows["pay_channel"].tolist()):
-                out.append(("receipt_only", None, None, int(t), ch))
-            return out
-        pays = [tuple(p) for p in self.pays.get()] if self.pays.exists() else []
-        recs = [tuple(r) for r in self.receipts.get()] if self.receipts.exists() else []
-
-        def expire(before):
-            nonlocal pays, recs
-            for p in [p for p in pays if p[0] < before]:
-                out.append(("pay_only", int(p[1]), int(p[0]), None, None))
-            for r in [r for r in recs if r[0] < before]:
-                out.append(("receipt_only", None, None, int(r[0]), r[1]))
-            pays = [p for p in pays if p[0] >= before]
-            recs = [r for r in recs if r[0] >= before]
-
-        for t, is_rec, oid, ch in zip(rows["t_us"].tolist(), rows["is_receipt"].tolist(),
-                                      rows["order_id"].tolist(), rows["pay_channel"].tolist()):
-            expire(t - self.horizon_us)
-            if is_rec:
-                if pays:
-                    p = pays.pop(0)
-                    out.append(("matched", int(p[1]), int(p[0]), int(t), ch))
-                else:
-                    recs.append((int(t), ch))
-            else:
-                if recs:
-                    r = recs.pop(0)
-                    out.append(("matched", int(oid), int(t), int(r[0]), r[1]))
-                else:
-                    pays.append((int(t), int(oid)))
-        expire(wm_us - self.horizon_us)
-        self.pays.clear()
-        self.receipts.clear()
-        if pays:
-            self.pays.put(pays)
-        if recs:
-            self.receipts.put(recs)
-        firsts = [x[0] for x in pays + recs]
-        self._due = min(firsts) + self.horizon_us if firsts else None
-        return out
-
-    def due_us(self):
-        return self._due
-
-
 class SensorDigest(OrderedProcessor):
     """A keyed process with value, list and map state: per distinct reading, the previous level, the
     mean of the last three levels and how often its level band was seen so far; ``after`` the first
