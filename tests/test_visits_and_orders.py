@@ -20,6 +20,20 @@ def test_the_table_function_takes_any_table(spark):
     assert sorted((r.host, r.s or 0, r.visit) for r in found) == [("a", 0, 1), ("a", 1, 1), ("a", 4, 1), ("a", 9, 2), ("b", 5, 1)]
 
 
+def test_the_table_function_takes_lists_of_times(spark):
+    visits.register_split_visits(spark)
+    spark.createDataFrame([("a", 1, [1, 3]), ("a", 2, [9, None, 12]), ("a", 3, None), ("a", 4, [13, 17]), ("b", 1, [5])],
+                          "host string, part int, at array<bigint>").createOrReplaceTempView("call_lists_made_up")
+    found = spark.sql("SELECT host, part, visit FROM split_visits('at', 3, TABLE(call_lists_made_up) PARTITION BY host ORDER BY part)").collect()
+    assert sorted(map(tuple, found)) == [("a", 1, [1, 1]), ("a", 2, [2, 2, 2]), ("a", 3, []), ("a", 4, [2, 3]), ("b", 1, [1])]
+
+
+def test_visits_go_on_from_list_to_list(spark, sf001, monkeypatch):
+    expected = rows_of_spark(visits.user_visits_job(spark, sf001))
+    monkeypatch.setattr(visits, "LIST_LENGTH", 3)
+    assert rows_of_spark(visits.user_visits_job(spark, sf001)) == expected
+
+
 def test_orders_stored_by_key_join_without_a_shuffle(spark, sf001):
     run = lambda: orders.order_summaries_job(spark, sf001, "orders_by_key_tested", "lines_by_key_tested")
     run()
