@@ -285,3 +285,17 @@ def test_repeated_keys_are_trimmed_before_they_are_copied_into_windows(spark):
     counts = tail_trimmed_window_counts(rows, "ts", "k", "10 minutes", "5 seconds", 3, [F.col("k")])
     per_window = counts.groupBy("window_end").count().agg(F.max("count")).first()[0]
     assert 3 <= per_window <= 3 * 7
+
+
+def test_keys_too_rare_to_rank_are_left_out_of_window_counts(spark):
+    from tidemark.operators.windows import tail_trimmed_window_counts, windowed_top_n
+
+    # Made-up views: items 0 to 3 are seen all the time, the others once each.
+    rows = (spark.range(8000).selectExpr("timestamp_seconds(id * 5) AS ts", "id % 4 AS k")
+            .union(spark.range(2000).selectExpr("timestamp_seconds(id * 20) AS ts", "id + 10 AS k")))
+    counts = tail_trimmed_window_counts(rows, "ts", "k", "1 hour", "5 minutes", 3, [F.col("k")])
+    # The first and the last windows hold few rows; there every item may rank.
+    inside = counts.filter("window_end > timestamp_seconds(7200) AND window_end < timestamp_seconds(32400)")
+    assert {r.k for r in inside.select("k").distinct().collect()} <= {0, 1, 2, 3}
+    top = lambda trim: sorted(map(tuple, windowed_top_n(rows, "ts", "k", "1 hour", "5 minutes", 3, trim_tail=trim).collect()))
+    assert top(True) == top(False)

@@ -134,7 +134,8 @@ def tail_trimmed_window_counts(df: DataFrame, ts: str, keys, size, slide, n: int
 
     A key's count changes only where one of its panes enters or leaves the
     window, so between two changes a whole *span* of windows shares one count.
-    Time is cut into blocks of ``size / slide`` windows.  Per block:
+    Time is cut into blocks of ``size / slide`` windows.  Keys too rare to rank
+    in a block are left out of it first (``_able_to_rank``).  Per block:
 
     1. Every pane count adds to the count where it enters and is taken off
        where it leaves; running sums give each key's spans.
@@ -153,14 +154,18 @@ def tail_trimmed_window_counts(df: DataFrame, ts: str, keys, size, slide, n: int
         raise ValueError("window size must be a whole multiple of the slide")
     width = size_us // slide_us
     amount = F.sum(col_of(weight)) if weight else F.count(F.lit(1))
-    panes = df.groupBy(F.floor(floor_to(ts, slide) / F.lit(slide_us)).alias("_p"), *keys).agg(amount.alias("_n"))
+    pane = F.coalesce(F.floor(floor_to(ts, slide) / F.lit(slide_us)), F.lit(0))
+    panes = df.filter(F.col(ts).isNotNull()).groupBy(pane.alias("_p"), *keys).agg(amount.alias("_n"))
     # Windows are numbered by their end: a pane counts in windows _p + 1 to _p + width, which lie in at most two blocks.
-    enter, leave = F.col("_p") + 1, F.col("_p") + width + 1
-    first, last = F.floor(enter / F.lit(width)), F.floor((leave - 1) / F.lit(width))
-    change = lambda block, at, n: F.struct(block.alias("_b"), (at - block * width).cast("int").alias("_at"), n.alias("_d"))
-    changes = F.when(first == last, F.array(change(first, enter, F.col("_n")))).otherwise(
-        F.array(change(first, enter, F.col("_n")), change(last, last * width, F.col("_n")), change(last, leave, -F.col("_n"))))
-    moved = (panes.select(*keys, F.inline(changes)).withColumn("_s", F.pmod(F.xxhash64(*keys), F.lit(SPREAD)))
+    first, last = F.floor((F.col("_p") + 1) / F.lit(width)), F.floor((F.col("_p") + width) / F.lit(width))
+    placed = panes.select(*keys, "_p", "_n", F.explode(F.array_distinct(F.array(first, last))).alias("_b"))
+    if width % 2 == 0:
+        placed = _able_to_rank(placed, panes, keys, width, n)
+    enter, leave = F.col("_p") + 1 - F.col("_b") * width, F.col("_p") + 1 + width - F.col("_b") * width
+    change = lambda at, n: F.struct(at.cast("int").alias("_at"), n.alias("_d"))
+    changes = F.when(enter >= 0, F.array(change(enter, F.col("_n")))).otherwise(
+        F.array(change(F.lit(0), F.col("_n")), change(leave, -F.col("_n"))))
+    moved = (placed.select(*keys, "_b", F.inline(changes)).withColumn("_s", F.pmod(F.xxhash64(*keys), F.lit(SPREAD)))
              .repartition("_b", "_s"))
     in_order = Window.partitionBy("_b", "_s", *keys).orderBy("_at")
     spans = moved.select("_b", "_s", *keys, "_at", F.sum("_d").over(in_order.rangeBetween(Window.unboundedPreceding, 0)).alias("count"),
@@ -179,6 +184,33 @@ def tail_trimmed_window_counts(df: DataFrame, ts: str, keys, size, slide, n: int
                        *keys, "count")
 
 
+def _able_to_rank(placed: DataFrame, panes: DataFrame, keys: list[str], width: int, n: int) -> DataFrame:
+    """Pane counts ``placed`` in blocks of windows, without the keys that cannot be among the first ``n`` there.
+
+    Time is also cut into cells as long as a window.  Each window of block b lies in the cells b - 1 and b and holds
+    the second half of the one or the first half of the other.  So its n-th key has at least the n-th largest
+    count of that half, and a key that ranks has half of that in one of the two cells.
+    Blocks where this would leave out nothing are passed on as they are.
+    """
+    second = F.pmod("_p", F.lit(width)) >= width // 2
+    cells = panes.groupBy(F.floor(F.col("_p") / F.lit(width)).alias("_c"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
+        F.sum(F.when(second, 0).otherwise(F.col("_n"))).alias("_early"), F.sum(F.when(second, F.col("_n")).otherwise(0)).alias("_late"))
+    half = lambda block, late, count: F.struct(block.alias("_b"), F.lit(late).alias("_h"), count.alias("_u"))
+    halves = cells.select(F.inline(F.array(half(F.col("_c"), False, F.col("_early")), half(F.col("_c") + 1, True, F.col("_late")))))
+    # Few counts differ, so a table of how many keys have each count is small.
+    reached = F.sum("_keys").over(Window.partitionBy("_b", "_h").orderBy(F.col("_u").desc()))
+    nth = (halves.groupBy("_b", "_h", "_u").agg(F.count("*").alias("_keys")).withColumn("_keys", reached).filter(F.col("_keys") >= n)
+           .groupBy("_b", "_h").agg(F.max("_u").alias("_u")))
+    least = F.broadcast(nth.groupBy("_b").agg(F.min("_u").alias("_least"), F.count("*").alias("_halves"))
+                        .filter("_halves = 2 AND _least > 2").select("_b", "_least"))
+    able = (cells.select(F.explode(F.array(F.col("_c"), F.col("_c") + 1)).alias("_b"), *[f"_k{i}" for i in range(len(keys))], "_early", "_late")
+            .join(least, "_b").filter((F.col("_early") + F.col("_late")) * 2 >= F.col("_least")).drop("_early", "_late", "_least").withColumnRenamed("_b", "_able"))
+    bounded = placed.join(least, "_b", "left")
+    same = [F.col("_b") == F.col("_able"), *[F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]]
+    kept = bounded.filter("_least IS NOT NULL").join(able, same, "left_semi")
+    return bounded.filter("_least IS NULL").unionByName(kept).drop("_least")
+
+
 def pruned_window_counts(df: DataFrame, ts: str, keys, size, slide, n: int) -> DataFrame:
     """Exact window counts of every key that can be among the top ``n`` of a sliding window.
 
