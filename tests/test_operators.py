@@ -299,3 +299,16 @@ def test_keys_too_rare_to_rank_are_left_out_of_window_counts(spark):
     assert {r.k for r in inside.select("k").distinct().collect()} <= {0, 1, 2, 3}
     top = lambda trim: sorted(map(tuple, windowed_top_n(rows, "ts", "k", "1 hour", "5 minutes", 3, trim_tail=trim).collect()))
     assert top(True) == top(False)
+
+
+def test_counted_panes_are_not_summed_again(spark):
+    from tidemark.operators.windows import tail_trimmed_window_counts
+
+    rows = spark.range(3000).selectExpr("id % 7 * (id % 5) AS k", "timestamp_seconds(1777600000 + id % 900 * 5) AS ts")
+    panes = rows.groupBy("ts", "k").agg(F.count("*").alias("n")).localCheckpoint()
+    summed, counted = (tail_trimmed_window_counts(panes, "ts", "k", "10 minutes", "5 seconds", 3, [F.col("k")], weight="n", counted=known)
+                       for known in (False, True))
+    found = sorted(map(tuple, counted.collect()))
+    assert found and found == sorted(map(tuple, summed.collect()))
+    sums = [df._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") for df in (counted, summed)]
+    assert sums[0] < sums[1]

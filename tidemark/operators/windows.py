@@ -129,7 +129,7 @@ def windowed_top_n(df: DataFrame, ts: str, keys, size, slide, n: int, tie_order:
 
 
 def tail_trimmed_window_counts(df: DataFrame, ts: str, keys, size, slide, n: int,
-                               ties: Sequence[Column], weight: str | None = None) -> DataFrame:
+                               ties: Sequence[Column], weight: str | None = None, counted: bool = False) -> DataFrame:
     """Window counts sufficient for an exact top ``n``, without copying every pane count into all its windows.
 
     A key's count changes only where one of its panes enters or leaves the
@@ -146,7 +146,8 @@ def tail_trimmed_window_counts(df: DataFrame, ts: str, keys, size, slide, n: int
 
     Keys of a block are spread over ``SPREAD`` partitions, and each partition trims its stretches before
     they are shuffled: what moves on depends on the number of windows, not of rows.
-    ``weight`` sums a column instead of counting rows.
+    ``weight`` sums a column instead of counting rows; with ``counted`` it is the
+    count of a whole pane, one row for each key in it, and nothing is summed again.
     """
     keys = _keys(keys)
     size_us, slide_us = duration_us(size), duration_us(slide)
@@ -155,7 +156,9 @@ def tail_trimmed_window_counts(df: DataFrame, ts: str, keys, size, slide, n: int
     width = size_us // slide_us
     amount = F.sum(col_of(weight)) if weight else F.count(F.lit(1))
     pane = F.coalesce(F.floor(floor_to(ts, slide) / F.lit(slide_us)), F.lit(0))
-    panes = df.filter(F.col(ts).isNotNull()).groupBy(pane.alias("_p"), *keys).agg(amount.alias("_n"))
+    timed = df.filter(F.col(ts).isNotNull())
+    panes = (timed.select(pane.alias("_p"), *keys, col_of(weight).alias("_n")) if counted
+             else timed.groupBy(pane.alias("_p"), *keys).agg(amount.alias("_n")))
     # Windows are numbered by their end: a pane counts in windows _p + 1 to _p + width, which lie in at most two blocks.
     first, last = F.floor((F.col("_p") + 1) / F.lit(width)), F.floor((F.col("_p") + width) / F.lit(width))
     placed = panes.select(*keys, "_p", "_n", F.explode(F.array_distinct(F.array(first, last))).alias("_b"))

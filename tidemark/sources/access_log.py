@@ -17,7 +17,7 @@ ACCESS_TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
 
 def split_access_log(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add the parsed fields and ``parsed``, true for lines that parse."""
-    parts = F.split(F.col(line), " ")
+    parts = F.split(F.col(line), " ", 8)  # the seven fields looked at, and the rest of the line
     ts = parse_time(F.get(parts, 3), ACCESS_TIME_FORMAT)
     return lines.select(
         F.col(line).alias("line"),

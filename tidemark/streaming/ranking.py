@@ -38,14 +38,14 @@ class TopPerWindow:
         spark = rows.sparkSession
         closed, _ = self.mark(spark, batch_id)
         until = closed if complete_us is None else max(complete_us // self.slide_us * self.slide_us, closed or 0)
-        new = rows.groupBy(floor_to("ts", self.slide).alias("pane"), *self.keys).agg(F.count("*").alias("n"))
+        new = rows.select(floor_to("ts", self.slide).alias("pane"), *self.keys, F.lit(1).cast("bigint").alias("n"))
         every = self.panes.before(spark, batch_id).unionByName(new)
         if closed is not None:
             every = every.filter(F.col("pane") + self.size_us > closed)
         panes = self.panes.leave(every.groupBy("pane", *self.keys).agg(F.sum("n").alias("n")), batch_id)
         due = panes.filter(F.col("pane") < F.lit(until)) if until is not None and until != closed else panes.limit(0)
         counts = tail_trimmed_window_counts(due.withColumn("ts", ts_from_us("pane")), "ts", self.keys, self.size, self.slide, self.n,
-                                            [F.col(k) for k in self.keys], weight="n")
+                                            [F.col(k) for k in self.keys], weight="n", counted=True)
         end = F.unix_micros("window_end")
         counts = counts.filter((end > F.lit(closed if closed is not None else -2**63)) & (end <= F.lit(until if until is not None else -2**63)))
         ranked = top_n(counts, "window_end", [F.col("count").desc(), *map(F.col, self.keys)], self.n)

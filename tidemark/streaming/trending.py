@@ -22,23 +22,25 @@ def hot_urls_stream(lines: DataFrame, out_dir: str, late_dir: str, state_dir: st
     that comes after some of its windows have closed counts in the others and
     is set aside in ``late_dir``.  ``heartbeat`` is a condition on ``url``.
     """
-    requests = split_access_log(lines).filter("parsed").select("line", "url", "ts")
+    requests = split_access_log(lines).select("line", "url", "ts", "parsed")
     top = TopPerWindow({"url": "string"}, out_dir, state_dir, size, slide, n)
     write_late = batch_writer(late_dir)
     is_heartbeat = F.lit(False) if heartbeat is None else F.coalesce(heartbeat, F.lit(False))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        closed, largest = top.mark(batch.sparkSession, batch_id)
+        missed = floor_to("ts", slide) + top.slide_us <= F.lit(closed if closed is not None else -2**63)
+        # Kept before the filter, so that each line is parsed once; its text is kept only where it is written.
+        kept = batch.select(F.when(missed, F.col("line")).alias("line"), "url", "ts", "parsed", missed.alias("missed")).persist()
         try:
-            closed, largest = top.mark(batch.sparkSession, batch_id)
-            rows = batch.filter(~is_heartbeat)
-            missed = floor_to("ts", slide) + top.slide_us <= F.lit(closed if closed is not None else -2**63)
-            write_late(rows.filter(missed), batch_id)
-            newest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+            parsed = kept.filter("parsed")
+            rows = parsed.filter(~is_heartbeat)
+            write_late(rows.filter("missed").select("line", "url", "ts"), batch_id)
+            newest = parsed.agg(F.max(F.unix_micros("ts"))).first()[0]
             largest = max((t for t in (largest, newest) if t is not None), default=None)
-            top.add(rows, None if largest is None else largest - duration_us(delay), largest, batch_id)
+            top.add(rows.select("url", "ts"), None if largest is None else largest - duration_us(delay), largest, batch_id)
         finally:
-            batch.unpersist()
+            kept.unpersist()
 
     run_to_end(requests, checkpoint, count)
 
