app_start_first_action_stream: parse payloads once and replay devices as plain rows

Symptom: app_start_first_action_stream spends most of its CPU on work that repeats for every payload and every device, not on finding first actions.
Evidence: its plan held seven JSON parses of a payload in each of the two streams, and replaying one row of a device built several pandas frames, about 2 ms in a small timing, where a call to the state takes about 0.04 ms.
Fix: payloads that are neither starts nor actions are left out above the watermark, so each stream parses a payload once; devices are replayed as sorted tuples, with fewer calls to their states.
Effect: at 1 GB of input CPU 2822 -> 2191 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.95 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11021 -> 6896 s, shuffle 2.69 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 5.83 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 2587 -> 2140 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.95 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -16,7 +16,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessorHandle
 from tidemark.functions import duration_us
 from tidemark.sources.app_log import parse_payloads
 from tidemark.streaming.jobs import _drop_heartbeats, _kept, _micros_to_ts, _transform
-from tidemark.streaming.ordered import OrderedProcessor
+from tidemark.streaming.ordered import OrderedProcessor, OrderedRows
 from tidemark.streaming.runner import batch_writer, read_batches, run_to_end
 
 
@@ -93,7 +93,7 @@ class Sessions(OrderedProcessor):
         return self._due
 
 
-class FirstActions(OrderedProcessor):
+class FirstActions(OrderedRows):
     """Per device: every start with the first action up to ``within`` after it, or with none once none can follow."""
 
     columns = ["t_us", "is_action", "offset_id", "event_id"]
@@ -108,20 +108,22 @@ class FirstActions(OrderedProcessor):
         self.waiting = handle.getListState("waiting", "start_us bigint, start_id bigint")
         self._due = None
 
-    def process(self, key, rows: pd.DataFrame, wm_us: int) -> list[tuple]:
-        waiting = [tuple(x) for x in self.waiting.get()] if self.waiting.exists() else []
+    def process(self, key, rows: list[tuple], wm_us: int) -> list[tuple]:
+        waiting = list(self.waiting.get())
+        held = bool(waiting)
         out = []
-        for t, is_action, offset, event in zip(*(rows[c].tolist() for c in self.columns)):
+        for t, is_action, offset, event in rows:
             if is_action:  # decides about every start that waits
                 out.extend((i, s, offset, event, t) if t - s <= self.within_us else (i, s, None, None, None) for s, i in waiting)
                 waiting = []
             else:
                 waiting.append((t, offset))
         out.extend((i, s, None, None, None) for s, i in waiting if s + self.within_us < wm_us)
-        waiting = [(int(s), int(i)) for s, i in waiting if s + self.within_us >= wm_us]
-        self.waiting.clear()
+        waiting = [(s, i) for s, i in waiting if s + self.within_us >= wm_us]
         if waiting:
             self.waiting.put(waiting)
+        elif held:
+            self.waiting.clear()
         self._due = min(waiting)[0] + self.within_us if waiting else None
         return out
 
@@ -202,20 +204,28 @@ def read_session_windows(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, out_dir, "sensor_id string, session_start timestamp, session_end timestamp, readings bigint").drop("batch_id")
 
 
+def starts_and_actions(starts: DataFrame, actions: DataFrame, delay, heartbeat: Column | None = None) -> DataFrame:
+    """The app starts of one stream of raw app logs and the actions of another, with their times.
+
+    Payloads that are neither get no time and are left out above the watermark.  Left out before it, they
+    would be filtered where they are parsed, and each condition would parse every payload again.
+    """
+    def decoded(logs: DataFrame, log_type: str, is_action: int) -> DataFrame:
+        counts = F.col("reason").isNull() & (F.col("msg.logType") == log_type) & F.col("msg.mid").isNotNull()
+        return parse_payloads(logs).select(F.when(counts, F.timestamp_millis("msg.ts")).alias("ts"), F.col("msg.mid").alias("mid"),
+                                           F.lit(is_action).alias("is_action"), "offset_id", F.col("msg.eventId").alias("event_id"))
+
+    both = decoded(starts, "startup", 0).unionByName(decoded(actions, "event", 1)).withWatermark("ts", delay).filter("ts IS NOT NULL")
+    return _drop_heartbeats(both, heartbeat).select("mid", F.unix_micros("ts").alias("t_us"), "is_action", "offset_id", "event_id")
+
+
 def first_actions_stream(starts: DataFrame, actions: DataFrame, out_dir: str, checkpoint: str, within="30 minutes", delay="1 minute",
                          heartbeat: Column | None = None) -> None:
     """Every app start with the device's first action up to ``within`` after it; both inputs are streams of raw app logs.
 
     A start without an action is written once the watermark rules one out.
     """
-    def decoded(logs: DataFrame, log_type: str, is_action: int) -> DataFrame:
-        rows = parse_payloads(logs).filter(F.col("reason").isNull() & (F.col("msg.logType") == log_type) & F.col("msg.mid").isNotNull())
-        return rows.select(F.timestamp_millis("msg.ts").alias("ts"), F.col("msg.mid").alias("mid"), F.lit(is_action).alias("is_action"),
-                           "offset_id", F.col("msg.eventId").alias("event_id"))
-
-    both = decoded(starts, "startup", 0).unionByName(decoded(actions, "event", 1)).withWatermark("ts", delay)
-    s = _drop_heartbeats(both, heartbeat).select("mid", F.unix_micros("ts").alias("t_us"), "is_action", "offset_id", "event_id")
-    out = _transform(s, ["mid"], FirstActions(duration_us(within)),
+    out = _transform(starts_and_actions(starts, actions, delay, heartbeat), ["mid"], FirstActions(duration_us(within)),
                      "mid string, start_id bigint, start_us bigint, action_id bigint, event_id string, action_us bigint")
     flat = out.select("start_id", "mid", _micros_to_ts("start_us").alias("start_ts"), "action_id", "event_id", _micros_to_ts("action_us").alias("action_ts"))
     run_to_end(flat, checkpoint, batch_writer(out_dir))

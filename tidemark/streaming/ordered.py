@@ -114,3 +114,61 @@ class OrderedProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class OrderedRows(OrderedProcessor):
+    """The same replay for streams of many keys that have a few rows each, such as users or orders.
+
+    There the work per key decides the cost.  ``process`` gets sorted tuples of ``columns``, since a pandas
+    frame takes far longer to build than to replay, and states are called only where needed, as each call is
+    a message to Spark.  Values are still asked for before they are read: Spark logs a warning when one is missing.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", ", ".join(f"{c} {t}" for c, t in zip(self.columns, self.column_types)))
+        self._time, self._sort_places = self.columns.index("t_us"), [self.columns.index(c) for c in self.sort_cols]
+        self.setup(handle)
+
+    def process(self, key: tuple, rows: list[tuple], wm_us: int) -> list[tuple]:
+        raise NotImplementedError
+
+    def _order(self, row: tuple) -> list[tuple]:
+        """Sorts rows by ``sort_cols``, nulls last."""
+        return [(row[i] is None, row[i]) for i in self._sort_places]
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        wm_ms = timerValues.getCurrentWatermarkInMs()
+        first = None
+        for frame in rows:
+            new = [row for row in self._tuples(frame) if row[self._time] is not None]
+            # Rows behind the watermark are late: rows after them in time may already have been replayed.
+            if wm_ms is not None and wm_ms > 0:
+                new = [row for row in new if row[self._time] >= wm_ms * 1000]
+            if new:
+                self.buffer.appendList(new)
+                first = min([row[self._time] for row in new] + ([] if first is None else [first]))
+        if first is not None:
+            at, current = first // 1000 + 1, min(self.handle.listTimers(), default=None)
+            if current is None or at < current:
+                if current is not None:
+                    self.handle.deleteTimer(current)
+                self.handle.registerTimer(at)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        wm_us = timerValues.getCurrentWatermarkInMs() * 1000
+        held = list(self.buffer.get())
+        rest = [row for row in held if row[self._time] >= wm_us]
+        if rest:
+            self.buffer.put(rest)
+        elif held:
+            self.buffer.clear()
+        out = self.process(key, sorted((row for row in held if row[self._time] < wm_us), key=self._order), wm_us)
+        # Spark removes the timer that has expired; it was the key's only one.
+        due = self._next_due(min((row[self._time] for row in rest), default=None))
+        if due is not None:
+            self.handle.registerTimer(due // 1000 + 1)
+        if out:
+            # As objects, since numbers next to missing ones would become floats and lose digits.
+            yield pd.DataFrame([(*key, *row) for row in out], columns=[*self.key_columns, *self.output_columns], dtype=object)
