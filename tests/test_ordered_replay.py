@@ -6,6 +6,7 @@ import pandas as pd
 
 from tidemark.sources.tables import stream_table
 from tidemark.streaming.matching import FirstActions, starts_and_actions
+from tidemark.streaming.processors import LoginFailPairs
 
 MINUTE = 60_000_000
 
@@ -79,3 +80,13 @@ def test_payloads_are_parsed_once_per_stream(spark, sf001, capsys):
     logs = stream_table(spark, sf001, "app_log")
     starts_and_actions(logs, logs, "1 minute").explain()
     assert capsys.readouterr().out.count("from_json(") == 2
+
+
+def test_failures_are_kept_only_while_another_can_pair():
+    states, second = States(), 1_000_000
+    first = [([(10 * second,), (10 * second,)], 0), ([], 12 * second)]
+    assert replay(LoginFailPairs(2 * second), first, states) == [(7, 10 * second, 10 * second)]
+    assert states.stored == {"last_fail": (10 * second,)}
+    second_batch = [([(12 * second,)], 12 * second), ([], 60 * second)]
+    assert replay(LoginFailPairs(2 * second), second_batch, states) == [(7, 10 * second, 12 * second)]
+    assert not states.stored and not states.timers

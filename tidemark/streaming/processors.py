login_fail_stream: replay users as plain rows and forget failures that can't pair

Symptom: login_fail_stream spends about nine tenths of its CPU in Python, and keeps the last failure of every user for good.
Evidence: over ten times sf0.1, on 3 executors of 2 cores, 57.0 of 63.6 CPU seconds were Python; most users have one failure in a batch, and each was replayed through several pandas frames.
Fix: users are replayed as sorted tuples with fewer calls to their states, and a failure is kept only while a later one can still pair with it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1316 -> 1044 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4554 -> 2605 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1254 -> 949 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -5,12 +5,12 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from tidemark.streaming.ordered import OrderedProcessor
+from tidemark.streaming.ordered import OrderedProcessor, OrderedRows
 
 US = 1_000_000
 
 
-class LoginFailPairs(OrderedProcessor):
+class LoginFailPairs(OrderedRows):
     """Per user: consecutive failures at most ``within`` apart."""
 
     columns = ["t_us"]
@@ -23,15 +23,19 @@ class LoginFailPairs(OrderedProcessor):
     def setup(self, handle: StatefulProcessorHandle) -> None:
         self.last = handle.getValueState("last_fail", "t_us bigint")
 
-    def process(self, key, rows: pd.DataFrame, wm_us: int) -> list[tuple]:
-        last = self.last.get()[0] if self.last.exists() else None
+    def process(self, key, rows: list[tuple], wm_us: int) -> list[tuple]:
+        known = self.last.exists()
+        last = self.last.get()[0] if known else None
         out = []
-        for t in rows["t_us"].tolist():
+        for (t,) in rows:
             if last is not None and t - last <= self.within_us:
-                out.append((int(last), int(t)))
+                out.append((last, t))
             last = t
-        if last is not None:
-            self.last.update((int(last),))
+        # Later rows are not before the watermark, so most failures have none to pair with and need not be kept.
+        if last is not None and last + self.within_us >= wm_us:
+            self.last.update((last,))
+        elif known:
+            self.last.clear()
         return out
 
 
