@@ -6,7 +6,7 @@ import pandas as pd
 
 from tidemark.sources.tables import stream_table
 from tidemark.streaming.matching import FirstActions, starts_and_actions
-from tidemark.streaming.processors import LoginFailPairs
+from tidemark.streaming.processors import LoginFailPairs, OrderTimeout
 
 MINUTE = 60_000_000
 
@@ -82,6 +82,19 @@ def test_payloads_are_parsed_once_per_stream(spark, sf001, capsys):
     assert capsys.readouterr().out.count("from_json(") == 2
 
 
+def test_finished_order_costs_few_state_calls():
+    states = States()
+    order = [(5 * MINUTE, 0), (6 * MINUTE, 1), (6 * MINUTE, 1)]
+    assert replay(OrderTimeout(), [(order, 0), ([], 600 * MINUTE)], states) == [(7, "paid", 5 * MINUTE, 6 * MINUTE, 1)]
+    assert states.calls <= 6 and not states.stored and not states.timers
+
+
+def test_unpaid_order_is_revised_by_a_late_payment():
+    batches = [([(0, 0)], 0), ([], 20 * MINUTE), ([(30 * MINUTE, 1)], 20 * MINUTE), ([], 40 * MINUTE)]
+    found = replay(OrderTimeout(), batches)
+    assert [r[:3] for r in found] == [(7, "unpaid", 0), (7, "paid_late", 0)] and found[1][3:] == (30 * MINUTE, 2)
+
+
 def test_failures_are_kept_only_while_another_can_pair():
     states, second = States(), 1_000_000
     first = [([(10 * second,), (10 * second,)], 0), ([], 12 * second)]

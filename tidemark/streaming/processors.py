order_status_stream: replay orders as plain rows with fewer calls to their states

Symptom: order_status_stream spends most of its CPU in Python, on orders of two events each.
Evidence: at sf0.1, on 3 executors of 2 cores, 24.8 of 29.7 CPU seconds were Python; each order was replayed through several pandas frames, and its timer was also kept in a state of its own.
Fix: orders are replayed as sorted tuples, their timers are read from Spark, and states that were never written are not cleared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2172 -> 1488 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 8554 -> 4447 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 2332 -> 1328 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -154,7 +154,7 @@ class RisingAlert(OrderedProcessor):
         return self._deadline
 
 
-class OrderTimeout(OrderedProcessor):
+class OrderTimeout(OrderedRows):
     """Per order: report ``unpaid`` at the deadline and revise to ``paid_late`` within the retention period."""
 
     columns = ["t_us", "is_pay"]
@@ -175,10 +175,11 @@ class OrderTimeout(OrderedProcessor):
         out.append((status, create, pay, rev + 1))
         return rev + 1
 
-    def process(self, key, rows: pd.DataFrame, wm_us: int) -> list[tuple]:
-        create, pay, unpaid_sent, rev, first = self.state.get() if self.state.exists() else (None, None, False, 0, None)
+    def process(self, key, rows: list[tuple], wm_us: int) -> list[tuple]:
+        known = self.state.exists()
+        create, pay, unpaid_sent, rev, first = self.state.get() if known else (None, None, False, 0, None)
         out = []
-        for t, is_pay in zip(rows["t_us"].tolist(), rows["is_pay"].tolist()):
+        for t, is_pay in rows:
             first = t if first is None else first
             if create is not None and pay is None and not unpaid_sent and t > create + self.timeout_us:
                 rev = self._emit(out, "unpaid", create, None, rev)
@@ -204,7 +205,8 @@ class OrderTimeout(OrderedProcessor):
         anchor = create if create is not None else pay
         expire = anchor + self.timeout_us + self.retention_us
         if expire < wm_us:
-            self.state.clear()
+            if known:
+                self.state.clear()
             self._due = None
         else:
             self.state.update((create, pay, bool(unpaid_sent), int(rev), first))
